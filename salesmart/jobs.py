@@ -14,7 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import clean as clean_ops
+from salesmart.operators import quality
 from salesmart.operators.enrich import SALES_COLUMNS
+from salesmart.plans import checks
 from salesmart.plans.model import DEFAULT_AS_OF, SalesModel
 from salesmart.sources import sinks
 from salesmart.sources.raw import RawTables, source_load_report
@@ -175,3 +178,123 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).customer_history
+
+
+# market basket
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).product_pairs
+
+
+def product_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).product_associations
+
+
+def category_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).category_associations
+
+
+def frequent_product_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).frequent_product_itemsets
+
+
+# operations and trends
+def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).shipping_performance
+
+
+def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).discount_impact
+
+
+def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).order_status_summary
+
+
+def territory_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).territory_yearly_growth
+
+
+def category_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).category_revenue_trend
+
+
+def category_abc_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).category_abc_mix
+
+
+def weekday_season_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).weekday_season_revenue
+
+
+def order_line_quarantine(spark: SparkSession, source_dir: str,
+                          target: str | None = None) -> DataFrame:
+    """Publish rejected raw lines with their reason to a quarantine table and
+    return it; the accepted lines are ``clean_order_lines``."""
+    raw = RawTables.load(spark, source_dir).order_detail
+    _, rejected = clean_ops.quarantine_order_lines(raw)
+    return sinks.publish_table(rejected, target or sinks.default_target(spark),
+                               "order_line_quarantine")
+
+
+# checks
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.not_null_violations(_model(spark, source_dir))
+
+
+def duplicate_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.duplicate_line_check(_model(spark, source_dir).sales)
+
+
+def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.accepted_values_check(_model(spark, source_dir))
+
+
+def orphan_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.orphan_order_check(_model(spark, source_dir))
+
+
+def orphan_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.orphan_line_check(_model(spark, source_dir))
+
+
+def negative_line_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_line_totals(_model(spark, source_dir).sales)
+
+
+def future_order_date_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return quality.check_no_future_dates(m.sales, m.as_of)
+
+
+def negative_clv_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_lifetime_value(_model(spark, source_dir).customer_lifetime_value)
+
+
+def lift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_lift(_model(spark, source_dir).product_associations)
+
+
+def period_revenue_floor_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_period_total(_model(spark, source_dir).sales,
+                                      checks.ASSERTION_YEAR, checks.ASSERTION_FLOOR)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return quality.reconcile_revenue(m.sales, m.monthly_sales)
+
+
+def cross_mart_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return checks.cross_mart_revenue_check(m.sales, {
+        "sales_transactions": m.sales,
+        "monthly_sales": m.monthly_sales,
+        "sales_performance": m.sales_performance,
+        "order_value_mix": m.order_value_mix,
+        "product_sales_summary": m.product_sales_summary,
+        "customer_lifetime_value": m.customer_lifetime_value,
+    })
+
+
+def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.staging_quality_report(_model(spark, source_dir))

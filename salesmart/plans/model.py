@@ -14,8 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import (clean, customers, dimensions, enrich, facts, performance,
-                                 products)
+from salesmart.operators import (basket, clean, customers, dimensions, enrich, facts,
+                                 operations, performance, products)
 from salesmart.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -195,3 +195,50 @@ class SalesModel:
     @cached_property
     def customer_history(self) -> DataFrame:
         return customers.customer_history(self.raw.customer)
+
+    # market basket
+    @cached_property
+    def product_pairs(self) -> DataFrame:
+        return basket.product_pairs(self.sales, self.as_of)
+
+    @cached_property
+    def product_associations(self) -> DataFrame:
+        return basket.product_associations(self.sales, self.product_dimension, self.as_of)
+
+    @cached_property
+    def category_associations(self) -> DataFrame:
+        return basket.category_associations(self.sales, self.product_dimension, self.as_of)
+
+    @cached_property
+    def frequent_product_itemsets(self) -> DataFrame:
+        return basket.frequent_itemsets(self.sales, self.as_of)
+
+    # operations and trends
+    @cached_property
+    def shipping_performance(self) -> DataFrame:
+        return operations.shipping_performance(self.enriched_orders)
+
+    @cached_property
+    def discount_impact(self) -> DataFrame:
+        return operations.discount_impact(self.lines, self.enriched_orders)
+
+    @cached_property
+    def order_status_summary(self) -> DataFrame:
+        return operations.order_status_summary(self.enriched_orders)
+
+    @cached_property
+    def territory_yearly_growth(self) -> DataFrame:
+        return operations.territory_yearly_growth(self.sales)
+
+    @cached_property
+    def category_revenue_trend(self) -> DataFrame:
+        return operations.category_revenue_trend(self.product_monthly_trend,
+                                                 self.product_dimension)
+
+    @cached_property
+    def category_abc_mix(self) -> DataFrame:
+        return operations.category_abc_mix(self.product_portfolio, self.product_dimension)
+
+    @cached_property
+    def weekday_season_revenue(self) -> DataFrame:
+        return operations.weekday_season_revenue(self.sales, self.calendar_dimension)
