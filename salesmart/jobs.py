@@ -14,13 +14,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import approx
 from salesmart.operators import clean as clean_ops
 from salesmart.operators import quality
 from salesmart.operators.enrich import SALES_COLUMNS
-from salesmart.plans import checks
+from salesmart.plans import checks, incremental, refresh
 from salesmart.plans.model import DEFAULT_AS_OF, SalesModel
 from salesmart.sources import sinks
 from salesmart.sources.raw import RawTables, source_load_report
+from salesmart.streaming.sales_stream import StreamingFact, upsert_order_stream
 
 
 def _model(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SalesModel:
@@ -298,3 +300,99 @@ def cross_mart_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.staging_quality_report(_model(spark, source_dir))
+
+
+def mart_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart column rules over marts built from the raw tables."""
+    m = _model(spark, source_dir)
+    return checks.mart_quality_report({name: build(m) for name, build in
+                                       [("sales_transactions", lambda x: x.sales),
+                                        *refresh.MART_BUILDERS.items()]})
+
+
+def sql_assertion_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _model(spark, source_dir)
+    return checks.sql_assertion_suite(checks.assertion_results(
+        m, m.sales, m.monthly_sales, m.customer_lifetime_value, m.product_associations,
+        m.product_lifecycle))
+
+
+# refreshes
+def daily_mart_refresh(spark: SparkSession, source_dir: str,
+                       target: str | None = None) -> DataFrame:
+    """Rebuild and publish all fourteen marts; (mart_name, row_count)."""
+    return refresh.daily_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+
+
+def gated_mart_refresh(spark: SparkSession, source_dir: str,
+                       target: str | None = None) -> DataFrame:
+    """Build-test-proceed refresh; (layer, status, failed_rules)."""
+    return refresh.gated_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+
+
+def mart_refresh_restart(spark: SparkSession, source_dir: str,
+                         target: str | None = None) -> DataFrame:
+    """Rerun of the daily refresh into a target that may hold leftovers of a
+    stopped attempt.  Unpublished versions are never read, so the rerun
+    publishes exactly one complete version per mart."""
+    return refresh.daily_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+
+
+def order_header_merge(spark: SparkSession, source_dir: str,
+                       target: str | None = None) -> DataFrame:
+    """Upsert header versions, batch by landing year, into a current-orders
+    table and return it."""
+    headers = RawTables.load(spark, source_dir).order_header
+    root = incremental.new_state_root(spark, target, "order_header_merge")
+    return incremental.merge_order_headers(spark, headers, root)
+
+
+INCREMENTAL_CUTOFF = dt.datetime(2024, 6, 30)
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str,
+                             target: str | None = None) -> DataFrame:
+    """Build the fact from rows landed up to the cutoff, then refresh it with
+    the rows landed after; returns the refreshed fact."""
+    raw = RawTables.load(spark, source_dir).by_name()
+    root = incremental.new_state_root(spark, target, "incremental_fact")
+    return incremental.incremental_fact_refresh(spark, raw, INCREMENTAL_CUTOFF, root)
+
+
+# streaming
+def streaming_order_upsert(spark: SparkSession, source_dir: str,
+                           target: str | None = None) -> DataFrame:
+    root = incremental.new_state_root(spark, target, "streaming_order_upsert")
+    return upsert_order_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
+
+
+def _streamed_fact(spark: SparkSession, source_dir: str, target: str | None,
+                   name: str) -> StreamingFact:
+    root = incremental.new_state_root(spark, target, name)
+    job = StreamingFact(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
+    job.run()
+    return job
+
+
+def streaming_sales_fact_append(spark: SparkSession, source_dir: str,
+                                target: str | None = None) -> DataFrame:
+    return _streamed_fact(spark, source_dir, target, "streaming_sales_fact").fact()
+
+
+def streaming_daily_channel_revenue(spark: SparkSession, source_dir: str,
+                                    target: str | None = None) -> DataFrame:
+    return _streamed_fact(spark, source_dir, target,
+                          "streaming_daily_channel").daily_channel_revenue()
+
+
+# approximate
+def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_monthly_distinct_customers(_model(spark, source_dir).sales)
+
+
+def approx_quantity_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_quantity_percentiles(_model(spark, source_dir).product_sales_summary)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(_model(spark, source_dir).sales)
