@@ -201,3 +201,20 @@ def frequent_itemsets(sales: DataFrame, as_of: dt.date, months: int = 12,
         F.size("items").cast("int").alias("itemset_size"),
         F.col("freq").alias("order_count"),
         (F.col("freq") / F.lit(n_orders)).alias("support"))
+
+
+# DuckDB statement of what ``product_pairs`` returns for as_of 2024-12-31, by
+# brute force over all pairs of distinct products within an order.
+def _pairs_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(""", items AS (
+  SELECT DISTINCT order_id, product_id FROM enrich_sales WHERE order_date >= DATE '2023-12-31'),
+n AS (SELECT count(DISTINCT order_id) AS n_orders FROM enrich_sales
+      WHERE order_date >= DATE '2023-12-31')
+SELECT a.product_id AS product_a_key, b.product_id AS product_b_key,
+  count(*) AS co_occurrence_count, count(*) / max(n.n_orders) AS support
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id, n
+GROUP BY 1, 2 HAVING count(*) >= 5""").replace("\n, items", ", items")
+
+
+PRODUCT_PAIRS_SQL = _pairs_sql()

@@ -238,3 +238,108 @@ def clean_categories(raw: DataFrame) -> DataFrame:
                 "Standard Priority").alias("business_priority"),
         )
     )
+
+
+# DuckDB statements of what the staging functions return, over the raw tables
+# registered as views under their own names; the test suite checks the
+# DataFrame results against them.
+CLEAN_CUSTOMERS_SQL = """
+SELECT customer_id, person_id, store_id, territory_id, account_number, modified_date
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_date DESC) AS rn
+      FROM sales_customer WHERE customer_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+CLEAN_ORDERS_SQL = """
+SELECT order_id, revision_number, CAST(order_date AS DATE) AS order_date,
+       CAST(due_date AS DATE) AS due_date, CAST(ship_date AS DATE) AS ship_date, status,
+       is_online, order_number, purchase_order_number, account_number, customer_id,
+       salesperson_id, territory_id, sub_total, tax_amount, freight, total_due, comment,
+       modified_date
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                   ORDER BY revision_number DESC, modified_date DESC) AS rn
+      FROM sales_order_header WHERE order_id IS NOT NULL) t
+WHERE rn = 1 AND order_date IS NOT NULL
+"""
+
+CLEAN_ORDER_LINES_SQL = """
+SELECT *,
+  CAST(round(unit_price * (1 - discount), 4) AS DECIMAL(19,4)) AS effective_unit_price,
+  CAST(round(unit_price * discount, 4) AS DECIMAL(19,4)) AS discount_amount,
+  CAST(round(discount * 100, 2) AS DECIMAL(7,2)) AS discount_percentage,
+  CASE WHEN order_quantity >= 50 THEN 'High Volume (50+)'
+       WHEN order_quantity >= 10 THEN 'Medium Volume (10-50)'
+       WHEN order_quantity >= 5 THEN 'Low Volume (5-10)'
+       ELSE 'Unit Sales (1-4)' END AS quantity_category,
+  CASE WHEN line_total >= 5000 THEN 'High Revenue (5K+)'
+       WHEN line_total >= 1000 THEN 'Medium Revenue (1K-5K)'
+       WHEN line_total >= 100 THEN 'Low Revenue (100-1K)'
+       ELSE 'Micro Revenue (<100)' END AS line_revenue_category,
+  coalesce(abs(line_total - order_quantity * unit_price * (1 - discount)) <= 0.01, false)
+    AS is_line_total_accurate,
+  CASE WHEN discount > 0 THEN 'Discounted' ELSE 'Full Price' END AS discount_status,
+  CASE WHEN discount >= 0.3 THEN 'High Discount (30%+)'
+       WHEN discount >= 0.1 THEN 'Medium Discount (10-30%)'
+       WHEN discount > 0 THEN 'Low Discount (0-10%)'
+       ELSE 'No Discount' END AS discount_tier
+FROM (SELECT DISTINCT * FROM sales_order_detail
+      WHERE line_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL
+        AND order_quantity > 0 AND unit_price > 0) d
+"""
+
+CLEAN_TERRITORIES_SQL = """
+SELECT *,
+  CASE WHEN sales_ytd > sales_last_year THEN 'Growing'
+       WHEN sales_ytd < sales_last_year THEN 'Declining'
+       WHEN sales_ytd = sales_last_year THEN 'Stable' ELSE 'Unknown' END AS performance_trend,
+  CASE WHEN sales_ytd >= 10000000 THEN 'Large Territory (10M+)'
+       WHEN sales_ytd >= 5000000 THEN 'Medium Territory (5M-10M)'
+       WHEN sales_ytd >= 1000000 THEN 'Small Territory (1M-5M)'
+       ELSE 'Micro Territory (<1M)' END AS territory_size,
+  CASE WHEN country_code IN ('US', 'CA') THEN 'North America'
+       WHEN country_code IN ('GB', 'FR', 'DE') THEN 'Europe'
+       WHEN country_code IN ('AU', 'JP') THEN 'Asia Pacific' ELSE 'Other' END AS region,
+  CASE WHEN sales_last_year > 0 THEN CAST(round(CAST(100 * (sales_ytd - sales_last_year)
+       / sales_last_year AS DECIMAL(30,8)), 2) AS DOUBLE) END AS growth_percentage,
+  CASE WHEN sales_ytd > 0 AND cost_ytd > 0 THEN CAST(round(CAST(100 * (sales_ytd - cost_ytd)
+       / sales_ytd AS DECIMAL(30,8)), 2) AS DOUBLE) END AS profit_margin_percentage
+FROM sales_territory WHERE territory_id IS NOT NULL
+"""
+
+CLEAN_PRODUCTS_SQL = """
+SELECT product_id, product_name, product_number, make_flag, finished_goods_flag, color,
+  standard_cost, list_price, size, size_unit, weight_unit, weight, subcategory_id, model_id,
+  CAST(sell_start_date AS DATE) AS sell_start_date, CAST(sell_end_date AS DATE) AS sell_end_date,
+  CAST(discontinued_date AS DATE) AS discontinued_date, modified_date,
+  CASE WHEN sell_end_date IS NULL AND discontinued_date IS NULL THEN 'Active'
+       WHEN sell_end_date IS NOT NULL THEN 'Discontinued - End of Sales'
+       ELSE 'Discontinued' END AS product_status,
+  CASE WHEN list_price = 0 THEN 'No List Price' WHEN list_price >= 1000 THEN 'Premium (1000+)'
+       WHEN list_price >= 100 THEN 'Mid-Range (100-1000)' WHEN list_price >= 10 THEN 'Budget (10-100)'
+       ELSE 'Low Cost (<10)' END AS price_category,
+  CASE WHEN list_price > 0 AND standard_cost > 0 THEN CAST(round(CAST(100 * (list_price
+       - standard_cost) / list_price AS DECIMAL(30,8)), 2) AS DOUBLE) END AS gross_margin_percentage,
+  CASE WHEN list_price > 0 AND standard_cost > 0 THEN list_price - standard_cost END
+    AS gross_margin_amount,
+  CASE WHEN make_flag THEN 'Manufactured' ELSE 'Purchased' END AS product_type,
+  CASE WHEN finished_goods_flag THEN 'Finished Goods' ELSE 'Component/Raw Material' END
+    AS product_category_type,
+  CASE WHEN color IS NOT NULL THEN 'Colored' ELSE 'No Color' END AS color_status,
+  CASE WHEN size IS NOT NULL THEN 'Sized' ELSE 'No Size' END AS size_status,
+  CASE WHEN weight IS NOT NULL THEN 'Weighted' ELSE 'No Weight' END AS weight_status
+FROM product_master WHERE product_id IS NOT NULL
+"""
+
+CLEAN_CATEGORIES_SQL = """
+SELECT category_id, category_name, modified_date,
+  CASE WHEN upper(category_name) LIKE '%BIKE%' THEN 'Bikes'
+       WHEN upper(category_name) LIKE '%COMPONENT%' THEN 'Components'
+       WHEN upper(category_name) LIKE '%CLOTHING%' THEN 'Clothing'
+       WHEN upper(category_name) LIKE '%ACCESSORY%' OR upper(category_name) LIKE '%ACCESSORIES%'
+         THEN 'Accessories'
+       ELSE 'Other' END AS category_type,
+  CASE WHEN upper(category_name) LIKE '%BIKE%' THEN 'High Priority'
+       WHEN upper(category_name) LIKE '%COMPONENT%' THEN 'Medium Priority'
+       ELSE 'Standard Priority' END AS business_priority
+FROM product_category WHERE category_id IS NOT NULL AND category_name IS NOT NULL
+"""

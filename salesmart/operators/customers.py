@@ -128,3 +128,29 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         F.col("modified_date").alias("valid_from"),
         F.lead("modified_date").over(per_customer).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+# DuckDB statement of what ``customer_lifetime_value`` returns for as_of 2024-12-31.
+def _clv_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged("""
+, per_customer AS (
+  SELECT customer_id AS customer_key, min(order_date) AS first_purchase_date,
+    max(order_date) AS last_purchase_date, count(DISTINCT order_id) AS total_orders,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS lifetime_revenue, avg(line_total) AS avg_order_value,
+    CAST(max(order_date) - min(order_date) AS INTEGER) AS customer_lifespan_days
+  FROM enrich_sales WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT p.*,
+  CASE WHEN lifetime_revenue >= 10000 THEN 'VIP' WHEN lifetime_revenue >= 5000 THEN 'Premium'
+       WHEN lifetime_revenue >= 1000 THEN 'Regular' ELSE 'Basic' END AS customer_segment,
+  CASE WHEN customer_lifespan_days = 0 THEN CAST(lifetime_revenue AS DOUBLE)
+       ELSE CAST(lifetime_revenue AS DOUBLE) / (customer_lifespan_days / 30.0) END AS monthly_value,
+  CAST(ntile(10) OVER (ORDER BY lifetime_revenue DESC NULLS LAST, customer_key) AS INTEGER)
+    AS clv_decile,
+  c.customer_id, c.account_number, c.customer_type, c.business_segment, c.account_status,
+  c.territory_status, DATE '2024-12-31' AS updated_at
+FROM per_customer p LEFT JOIN classify_customers c ON p.customer_key = c.customer_id""").replace(
+        "\n, per_customer", ", per_customer")
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = _clv_sql()

@@ -188,3 +188,71 @@ def product_pricing_profile(products: DataFrame, subcategories: DataFrame,
             "No Pricing Data").alias("pricing_completeness"),
         margin_band(F.col("gross_margin_percentage")).alias("margin_category"),
     )
+
+
+# DuckDB statements of what the enrichment functions return (see clean.py).
+def _staged(sql: str) -> str:
+    from salesmart.operators import clean
+    return f"""
+WITH clean_customers AS ({clean.CLEAN_CUSTOMERS_SQL}),
+clean_orders AS ({clean.CLEAN_ORDERS_SQL}),
+clean_order_lines AS ({clean.CLEAN_ORDER_LINES_SQL}),
+clean_territories AS ({clean.CLEAN_TERRITORIES_SQL}),
+clean_products AS ({clean.CLEAN_PRODUCTS_SQL}),
+classify_customers AS ({CLASSIFY_CUSTOMERS_BODY}),
+enrich_orders AS ({ENRICH_ORDERS_BODY}),
+enrich_sales AS ({ENRICH_SALES_BODY})
+{sql}"""
+
+
+CLASSIFY_CUSTOMERS_BODY = """
+SELECT *,
+  CASE WHEN person_id IS NOT NULL AND store_id IS NULL THEN 'Individual'
+       WHEN store_id IS NOT NULL AND person_id IS NULL THEN 'Store/Business'
+       WHEN person_id IS NOT NULL AND store_id IS NOT NULL THEN 'Store Contact'
+       ELSE 'Unknown' END AS customer_type,
+  CASE WHEN person_id IS NOT NULL THEN 'B2C' WHEN store_id IS NOT NULL THEN 'B2B'
+       ELSE 'Unknown' END AS business_segment,
+  CASE WHEN account_number IS NOT NULL THEN 'Has Account Number'
+       ELSE 'No Account Number' END AS account_status,
+  CASE WHEN territory_id IS NOT NULL THEN 'Assigned Territory'
+       ELSE 'No Territory' END AS territory_status
+FROM clean_customers
+"""
+
+ENRICH_ORDERS_BODY = """
+SELECT *, CAST(year(order_date) AS INTEGER) AS order_year,
+  CAST(month(order_date) AS INTEGER) AS order_month,
+  CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+  CAST(dayofweek(order_date) + 1 AS INTEGER) AS order_day_of_week,
+  strftime(order_date, '%Y-%m') AS order_year_month,
+  CASE status WHEN 1 THEN 'In Process' WHEN 2 THEN 'Approved' WHEN 3 THEN 'Backordered'
+    WHEN 4 THEN 'Rejected' WHEN 5 THEN 'Shipped' WHEN 6 THEN 'Cancelled'
+    ELSE 'Unknown' END AS status_description,
+  CASE WHEN is_online THEN 'Online' ELSE 'Offline' END AS sales_channel,
+  coalesce(status IN (5, 6), false) AS is_order_completed,
+  CAST(ship_date - order_date AS INTEGER) AS days_to_ship,
+  ship_date <= due_date AS is_on_time_delivery,
+  CASE WHEN total_due >= 10000 THEN 'High Value (10K+)'
+       WHEN total_due >= 1000 THEN 'Medium Value (1K-10K)'
+       WHEN total_due >= 100 THEN 'Low Value (100-1K)'
+       ELSE 'Micro Value (<100)' END AS revenue_category
+FROM clean_orders
+"""
+
+ENRICH_SALES_BODY = """
+SELECT l.order_id, l.line_id, o.customer_id, l.product_id, o.salesperson_id, o.territory_id,
+  o.order_date, o.order_year, o.order_month, o.order_quarter, o.sales_channel,
+  o.revenue_category AS order_revenue_category, l.line_revenue_category, l.quantity_category,
+  l.order_quantity, l.line_total, o.total_due AS order_total_due, c.customer_type,
+  t.territory_name, t.region, p.product_name, p.subcategory_id
+FROM clean_order_lines l
+JOIN enrich_orders o ON l.order_id = o.order_id
+LEFT JOIN classify_customers c ON o.customer_id = c.customer_id
+LEFT JOIN clean_territories t ON o.territory_id = t.territory_id
+LEFT JOIN clean_products p ON l.product_id = p.product_id
+"""
+
+CLASSIFY_CUSTOMERS_SQL = _staged("SELECT * FROM classify_customers")
+ENRICH_ORDERS_SQL = _staged("SELECT * FROM enrich_orders")
+ENRICH_SALES_SQL = _staged("SELECT * FROM enrich_sales")

@@ -87,3 +87,21 @@ def territory_quarterly(sales: DataFrame) -> DataFrame:
         "revenue_share_in_region": pct(F.col("total_revenue"),
                                        F.sum("total_revenue").over(region)),
     })
+
+
+# DuckDB statement of what ``monthly_sales`` returns over the raw tables.
+def _monthly_sales_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged("""
+SELECT order_year, order_month, territory_name, region, sales_channel, customer_type,
+  order_revenue_category, count(DISTINCT order_id) AS total_orders,
+  count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products,
+  count(*) AS total_line_items, CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+  avg(line_total) AS avg_line_value, CAST(sum(order_total_due) AS DECIMAL(38,4)) AS total_order_value,
+  avg(order_total_due) AS avg_order_value
+FROM enrich_sales
+GROUP BY order_year, order_month, territory_name, region, sales_channel, customer_type,
+  order_revenue_category""")
+
+
+MONTHLY_SALES_SQL = _monthly_sales_sql()

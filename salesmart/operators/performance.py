@@ -281,3 +281,54 @@ def channel_performance(sales: DataFrame, as_of: dt.date, months: int = 24) -> D
                     "Low Frequency").alias("purchase_frequency_segment"),
         F.lit(as_of).alias("updated_at"),
     )
+
+
+# DuckDB statements of what the trailing-window marts return for as_of 2024-12-31.
+def _window_sql(select: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(f""", recent AS (SELECT * FROM enrich_sales WHERE order_date >= DATE '2022-12-31')
+{select}""").replace("\n, recent", ", recent")
+
+
+TERRITORY_ROI_SQL = _window_sql("""
+, agg AS (
+  SELECT territory_id AS territory_key, territory_name, region AS country_region,
+    count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue, avg(line_total) AS avg_order_value,
+    count(DISTINCT salesperson_id) AS active_salespeople,
+    CAST(sum(line_total) AS DOUBLE) / nullif(count(DISTINCT salesperson_id), 0)
+      AS revenue_per_salesperson
+  FROM recent WHERE territory_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *,
+  CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+  CAST(rank() OVER (ORDER BY revenue_per_salesperson DESC NULLS LAST) AS INTEGER) AS efficiency_rank,
+  CAST(rank() OVER (ORDER BY avg_order_value DESC NULLS LAST) AS INTEGER) AS aov_rank,
+  CASE WHEN revenue_per_salesperson >= 500000 THEN 'High ROI'
+       WHEN revenue_per_salesperson >= 250000 THEN 'Medium ROI'
+       WHEN revenue_per_salesperson >= 100000 THEN 'Low ROI' ELSE 'Very Low ROI' END AS roi_category,
+  CAST(ntile(4) OVER (ORDER BY total_revenue DESC NULLS LAST, territory_key) AS INTEGER)
+    AS performance_quartile,
+  DATE '2024-12-31' AS updated_at
+FROM agg""".replace("\n, agg", ", agg"))
+
+CHANNEL_PERFORMANCE_SQL = _window_sql("""
+, agg AS (
+  SELECT CASE sales_channel WHEN 'Online' THEN 'Online' WHEN 'Offline' THEN 'Reseller'
+    ELSE 'Other' END AS channel_type,
+    count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue, avg(line_total) AS avg_order_value,
+    CAST(sum(order_quantity) AS BIGINT) AS total_units_sold
+  FROM recent GROUP BY 1),
+ratios AS (
+  SELECT *, CAST(total_revenue AS DOUBLE) / nullif(unique_customers, 0) AS revenue_per_customer,
+    CAST(total_orders AS DOUBLE) / nullif(unique_customers, 0) AS orders_per_customer FROM agg)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, channel_type) AS INTEGER)
+    AS channel_key, *,
+  CASE WHEN revenue_per_customer >= 2000 THEN 'High Value'
+       WHEN revenue_per_customer >= 1000 THEN 'Medium Value' ELSE 'Low Value' END
+    AS customer_value_segment,
+  CASE WHEN orders_per_customer >= 3 THEN 'High Frequency'
+       WHEN orders_per_customer >= 2 THEN 'Medium Frequency' ELSE 'Low Frequency' END
+    AS purchase_frequency_segment,
+  DATE '2024-12-31' AS updated_at
+FROM ratios""".replace("\n, agg", ", agg"))

@@ -200,3 +200,38 @@ def product_lifecycle(trend: DataFrame, products: DataFrame, as_of: dt.date) ->
             "performance_category", "product_name", "category_name", "subcategory_id",
             F.lit(as_of).alias("updated_at"))
     )
+
+
+# DuckDB statements of what the product summary and ABC classes return.
+def _summary_sql(select: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(f""", product_sales_summary AS (
+  SELECT product_id, product_name, subcategory_id,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+    CAST(sum(order_quantity) AS BIGINT) AS total_quantity_sold,
+    count(DISTINCT order_id) AS total_orders, count(*) AS total_line_items,
+    count(DISTINCT customer_id) AS unique_customers,
+    count(DISTINCT territory_name) AS territories_sold, avg(line_total) AS avg_line_value,
+    min(line_total) AS min_line_value, max(line_total) AS max_line_value,
+    avg(order_quantity) AS avg_quantity_per_order, min(order_date) AS first_sale_date,
+    max(order_date) AS last_sale_date, count(DISTINCT order_year) AS years_active,
+    count(DISTINCT order_month) AS months_active
+  FROM enrich_sales GROUP BY product_id, product_name, subcategory_id)
+{select}""").replace("\n, product_sales_summary", ", product_sales_summary")
+
+
+PRODUCT_SALES_SUMMARY_SQL = _summary_sql("SELECT * FROM product_sales_summary")
+
+ABC_CLASSIFICATION_SQL = _summary_sql("""
+, ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+    percent_rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS revenue_percentile,
+    CAST(round(CAST(100 * total_revenue / nullif(sum(total_revenue) OVER (), 0)
+      AS DECIMAL(30,8)), 2) AS DOUBLE) AS revenue_share_pct,
+    CAST(round(CAST(100 * sum(total_revenue) OVER (ORDER BY total_revenue DESC NULLS LAST
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / nullif(sum(total_revenue) OVER (), 0)
+      AS DECIMAL(30,8)), 2) AS DOUBLE) AS cumulative_revenue_pct
+  FROM product_sales_summary)
+SELECT *, CASE WHEN cumulative_revenue_pct <= 80 THEN 'A'
+               WHEN cumulative_revenue_pct <= 95 THEN 'B' ELSE 'C' END AS abc_category
+FROM ranked""".replace("\n, ranked", ", ranked"))
