@@ -26,12 +26,17 @@ def source_path(location: str, name: str) -> str:
 
 
 def load_source(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read raw table ``name`` under ``location`` with its declared schema."""
+    """Read raw table ``name`` under ``location`` with its declared schema.
+
+    Extra stored columns are ignored; a missing or retyped declared column
+    raises ``SchemaMismatch`` before any data is read.
+    """
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}; known: {sorted(RAW_TABLES)}")
     declared = RAW_TABLES[name]
     path = source_path(location, name)
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(path)
+    stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
@@ -42,7 +47,9 @@ def load_source(spark: SparkSession, name: str, location: str) -> DataFrame:
                 f"expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
+    # The stored types equal the declared ones, so projecting the declared
+    # columns gives exactly the declared schema without a second listing.
+    return df.select(*[field.name for field in declared.fields])
 
 
 @dataclass(frozen=True)
