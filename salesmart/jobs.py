@@ -396,3 +396,15 @@ def approx_quantity_percentiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_top_products(_model(spark, source_dir).sales)
+
+
+# learned scores
+def customer_churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn probability per customer, learned from the six months before the
+    run date."""
+    return _model(spark, source_dir).customer_churn_scoring
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product for the three months after the run date's month."""
+    return _model(spark, source_dir).product_demand_forecast

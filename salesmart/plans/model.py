@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (basket, clean, customers, dimensions, enrich, facts,
-                                 operations, performance, products)
+                                 operations, performance, predictive, products)
 from salesmart.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -242,3 +242,12 @@ class SalesModel:
     @cached_property
     def weekday_season_revenue(self) -> DataFrame:
         return operations.weekday_season_revenue(self.sales, self.calendar_dimension)
+
+    # learned scores
+    @cached_property
+    def customer_churn_scoring(self) -> DataFrame:
+        return predictive.customer_churn_scoring(self.sales, self.as_of)
+
+    @cached_property
+    def product_demand_forecast(self) -> DataFrame:
+        return predictive.product_demand_forecast(self.product_monthly_trend, self.as_of)
