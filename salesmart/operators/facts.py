@@ -105,3 +105,40 @@ GROUP BY order_year, order_month, territory_name, region, sales_channel, custome
 
 
 MONTHLY_SALES_SQL = _monthly_sales_sql()
+
+
+def _r2_sql(num: str, den: str) -> str:
+    """DuckDB text of r2(num / den), NULL when den is 0."""
+    return f"CAST(round(CAST(({num}) / nullif({den}, 0) AS DECIMAL(30,8)), 2) AS DOUBLE)"
+
+
+SPLITS_SQL = """
+  CAST(sum(CASE WHEN customer_type = 'Individual' THEN line_total ELSE 0 END) AS DECIMAL(38,6))
+    AS b2c_revenue,
+  CAST(sum(CASE WHEN customer_type IN ('Store/Business', 'Store Contact') THEN line_total ELSE 0
+    END) AS DECIMAL(38,6)) AS b2b_revenue,
+  CAST(sum(CASE WHEN sales_channel = 'Online' THEN line_total ELSE 0 END) AS DECIMAL(38,6))
+    AS online_revenue,
+  CAST(sum(CASE WHEN sales_channel = 'Offline' THEN line_total ELSE 0 END) AS DECIMAL(38,6))
+    AS offline_revenue"""
+
+
+def _territory_quarterly_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    region = "PARTITION BY region, order_year, order_quarter"
+    return _staged(f""", agg AS (
+  SELECT territory_name, region, order_year, order_quarter, sales_channel,
+    count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    count(DISTINCT product_id) AS unique_products, count(*) AS total_line_items,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+    CAST(sum(order_total_due) AS DECIMAL(38,4)) AS total_order_value, {SPLITS_SQL}
+  FROM enrich_sales WHERE territory_name IS NOT NULL GROUP BY 1, 2, 3, 4, 5)
+SELECT *,
+  CAST(rank() OVER ({region} ORDER BY total_revenue DESC NULLS LAST) AS INTEGER)
+    AS revenue_rank_in_region,
+  {_r2_sql("100 * total_revenue", f"sum(total_revenue) OVER ({region})")}
+    AS revenue_share_in_region
+FROM agg""")
+
+
+TERRITORY_QUARTERLY_SQL = _territory_quarterly_sql()

@@ -332,3 +332,64 @@ SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, channel_t
     AS purchase_frequency_segment,
   DATE '2024-12-31' AS updated_at
 FROM ratios""".replace("\n, agg", ", agg"))
+
+
+def _period_sql(measures: str, select: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(f""", agg AS (
+  SELECT order_year, order_month, order_quarter, territory_name, region, sales_channel,
+    customer_type, {measures}
+  FROM enrich_sales GROUP BY 1, 2, 3, 4, 5, 6, 7)
+{select}""")
+
+
+def _sales_performance_sql() -> str:
+    from salesmart.operators.facts import SPLITS_SQL, _r2_sql
+    band = "count(DISTINCT CASE WHEN order_revenue_category = '{}' THEN customer_id END)"
+    measures = f"""count(DISTINCT order_id) AS total_orders,
+    count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products,
+    count(*) AS total_line_items, CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+    avg(line_total) AS avg_line_value, CAST(sum(order_total_due) AS DECIMAL(38,4))
+    AS total_order_value, avg(order_total_due) AS avg_order_value,
+    CAST(sum(order_quantity) AS BIGINT) AS total_quantity_sold,
+    min(line_total) AS min_line_value, max(line_total) AS max_line_value,
+    {band.format(HIGH)} AS high_value_customers, {band.format(MEDIUM)} AS medium_value_customers,
+    {band.format(LOW)} AS low_value_customers, {SPLITS_SQL}"""
+    select = f"""SELECT *,
+  {_r2_sql("100 * online_revenue", "total_revenue")} AS online_revenue_pct,
+  {_r2_sql("100 * offline_revenue", "total_revenue")} AS offline_revenue_pct,
+  {_r2_sql("100 * b2c_revenue", "total_revenue")} AS b2c_revenue_pct,
+  {_r2_sql("100 * b2b_revenue", "total_revenue")} AS b2b_revenue_pct,
+  {_r2_sql("total_revenue", "total_orders")} AS revenue_per_order,
+  {_r2_sql("total_revenue", "unique_customers")} AS revenue_per_customer,
+  {_r2_sql("total_quantity_sold", "total_orders")} AS avg_items_per_order
+FROM agg"""
+    return _period_sql(measures, select)
+
+
+def _order_value_mix_body() -> tuple[str, str]:
+    from salesmart.operators.facts import _r2_sql
+    band = "count(DISTINCT CASE WHEN order_revenue_category = '{}' THEN order_id END)"
+    measures = f"""count(DISTINCT order_id) AS total_orders,
+    count(DISTINCT customer_id) AS unique_customers, count(DISTINCT product_id) AS unique_products,
+    count(*) AS total_line_items, CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+    CAST(sum(order_total_due) AS DECIMAL(38,4)) AS total_order_value,
+    avg(order_total_due) AS avg_order_value, avg(line_total) AS avg_line_revenue,
+    CAST(sum(order_quantity) AS BIGINT) AS total_quantity,
+    {band.format(HIGH)} AS high_value_orders, {band.format(MEDIUM)} AS medium_value_orders,
+    {band.format(LOW)} AS low_value_orders, {band.format(MICRO)} AS micro_value_orders"""
+    select = f"""SELECT *,
+  {_r2_sql("100 * high_value_orders", "total_orders")} AS high_value_orders_pct,
+  {_r2_sql("100 * medium_value_orders", "total_orders")} AS medium_value_orders_pct,
+  {_r2_sql("100 * low_value_orders", "total_orders")} AS low_value_orders_pct,
+  {_r2_sql("100 * micro_value_orders", "total_orders")} AS micro_value_orders_pct,
+  {_r2_sql("total_orders", "unique_customers")} AS orders_per_customer,
+  {_r2_sql("total_revenue", "total_orders")} AS revenue_per_order,
+  {_r2_sql("total_revenue", "unique_customers")} AS revenue_per_customer,
+  {_r2_sql("total_quantity", "total_orders")} AS avg_items_per_order
+FROM agg"""
+    return measures, select
+
+
+SALES_PERFORMANCE_SQL = _sales_performance_sql()
+ORDER_VALUE_MIX_SQL = _period_sql(*_order_value_mix_body())
