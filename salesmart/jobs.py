@@ -25,8 +25,17 @@ from salesmart.sources.raw import RawTables, source_load_report
 from salesmart.streaming.sales_stream import StreamingFact, upsert_order_stream
 
 
+_MODELS: dict[tuple[int, dt.date], SalesModel] = {}
+
+
 def _model(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SalesModel:
-    return SalesModel.from_folder(spark, source_dir, as_of)
+    """The model over ``source_dir``; jobs run in one application share its
+    analyzed plans as long as the raw tables are unchanged."""
+    raw = RawTables.load(spark, source_dir)
+    key = (id(raw), as_of)
+    if key not in _MODELS:
+        _MODELS[key] = SalesModel(raw, as_of)
+    return _MODELS[key]
 
 
 # sources

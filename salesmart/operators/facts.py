@@ -9,11 +9,11 @@ line-weighted figure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.exprs import double_mean, pct
+from salesmart.functions.exprs import pct
 
 MONEY_SUM = T.DecimalType(38, 6)
 DUE_SUM = T.DecimalType(38, 4)
@@ -22,37 +22,96 @@ B2C_TYPES = ("Individual",)
 B2B_TYPES = ("Store/Business", "Store Contact")
 
 
-def base_measures(with_means: bool = True) -> list[Column]:
-    """Counts and revenue shared by the rollups, in output order."""
-    out = [
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count(F.lit(1)).alias("total_line_items"),
-        F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"),
-    ]
-    if with_means:
-        out.append(double_mean(F.col("line_total")).alias("avg_line_value"))
-    out.append(F.sum("order_total_due").cast(DUE_SUM).alias("total_order_value"))
-    if with_means:
-        out.append(double_mean(F.col("order_total_due")).alias("avg_order_value"))
-    return out
+ORDER_LEVEL = ["customer_id", "customer_type", "sales_channel", "order_revenue_category",
+               "order_total_due"]
 
 
-def _split(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col("line_total")).otherwise(F.lit(0))).cast(MONEY_SUM)
+def segment_measures(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Every rollup measure per ``keys``, computed without replicating lines.
 
+    ``keys`` must be attributes of the order (date parts, territory, channel,
+    customer type, value band), as they are in every rollup.  Spark answers
+    several distinct counts in one aggregate by copying each input row once
+    per distinct column; here the lines are instead reduced in three
+    map-side-combined steps:
 
-def revenue_splits() -> list[Column]:
-    """Customer-type and channel revenue splits, 0 when no line matches."""
-    ct, ch = F.col("customer_type"), F.col("sales_channel")
-    return [
-        _split(ct.isin(*B2C_TYPES)).alias("b2c_revenue"),
-        _split(ct.isin(*B2B_TYPES)).alias("b2b_revenue"),
-        _split(ch == "Online").alias("online_revenue"),
-        _split(ch == "Offline").alias("offline_revenue"),
-    ]
+    1. order grain: one row per order (its lines' count, revenue, quantity,
+       extremes and revenue splits);
+    2. customer grain: one row per (keys, customer), so distinct customers
+       and customers per value band become plain counts;
+    3. segment grain: sums of the above.
 
+    Distinct products are the one line-level distinct count; they come from a
+    separate (keys, product) aggregate joined back with NULL-safe keys.
+    Order totals are weighted by the order's line count, which keeps the
+    line-weighted ``total_order_value`` and ``avg_order_value``.
+    """
+    extra = [c for c in ORDER_LEVEL if c not in keys]
+    ct, ch = F.col("customer_type"), F.col("sales_channel")
+    rev = F.col("_revenue")
+    band = F.col("order_revenue_category")
+    orders = sales.groupBy("order_id", *keys, *extra).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("line_total").alias("_revenue"),
+        F.count("line_total").alias("_revenue_n"),
+        F.sum("order_quantity").alias("_qty"),
+        F.min("line_total").alias("_min"),
+        F.max("line_total").alias("_max"),
+    ).withColumns({
+        "_due_lines": F.col("order_total_due") * F.col("_lines"),
+        "_due_n": F.when(F.col("order_total_due").isNotNull(), F.col("_lines")),
+        "_b2c": F.when(ct.isin(*B2C_TYPES), rev).otherwise(F.lit(0)),
+        "_b2b": F.when(ct.isin(*B2B_TYPES), rev).otherwise(F.lit(0)),
+        "_online": F.when(ch == "Online", rev).otherwise(F.lit(0)),
+        "_offline": F.when(ch == "Offline", rev).otherwise(F.lit(0)),
+    })
+    band_flags = {f"_{name}": band == label for name, label in ORDER_BANDS}
+    summed = ["_lines", "_revenue", "_revenue_n", "_qty", "_due_lines", "_due_n", "_b2c",
+              "_b2b", "_online", "_offline"]
+    customers = orders.groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        *[F.sum(c).alias(c) for c in summed],
+        F.min("_min").alias("_min"), F.max("_max").alias("_max"),
+        *[F.count_if(flag).alias(f"{name}_orders") for name, flag in band_flags.items()],
+    )
+    known = F.col("customer_id").isNotNull()
+    segments = customers.groupBy(*keys).agg(
+        F.sum("_orders").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
+        F.sum("_lines").alias("total_line_items"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.try_divide(F.sum("_revenue").cast("double"), F.sum("_revenue_n")).alias("avg_line_value"),
+        F.sum("_due_lines").cast(DUE_SUM).alias("total_order_value"),
+        F.try_divide(F.sum("_due_lines").cast("double"), F.sum("_due_n")).alias("avg_order_value"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.min("_min").alias("min_line_value"),
+        F.max("_max").alias("max_line_value"),
+        *[F.count_if(known & (F.col(f"{name}_orders") > 0)).alias(f"{name[1:]}_customers")
+          for name in band_flags],
+        *[F.sum(f"{name}_orders").cast("bigint").alias(f"{name[1:]}_orders")
+          for name in band_flags],
+        *[F.sum(f"_{s}").cast(MONEY_SUM).alias(f"{s}_revenue")
+          for s in ("b2c", "b2b", "online", "offline")],
+    )
+    products = sales.groupBy(*keys).agg(F.count_distinct("product_id").alias("unique_products"))
+    s, p = segments.alias("s"), products.alias("p")
+    cond = None
+    for k in keys:
+        c = F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}"))
+        cond = c if cond is None else cond & c
+    return s.join(p, cond, "left").select("s.*", F.col("p.unique_products"))
+
+
+ORDER_BANDS = [  # column stem -> order value label
+    ("high_value", "High Value (10K+)"),
+    ("medium_value", "Medium Value (1K-10K)"),
+    ("low_value", "Low Value (100-1K)"),
+    ("micro_value", "Micro Value (<100)"),
+]
+
+BASE_COLUMNS = ["total_orders", "unique_customers", "unique_products", "total_line_items",
+                "total_revenue", "avg_line_value", "total_order_value", "avg_order_value"]
+SPLIT_COLUMNS = ["b2c_revenue", "b2b_revenue", "online_revenue", "offline_revenue"]
 
 MONTHLY_KEYS = ["order_year", "order_month", "territory_name", "region", "sales_channel",
                 "customer_type", "order_revenue_category"]
@@ -63,7 +122,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
     NULL key values form their own group.
     """
-    return sales.groupBy(*MONTHLY_KEYS).agg(*base_measures())
+    return segment_measures(sales, MONTHLY_KEYS).select(*MONTHLY_KEYS, *BASE_COLUMNS)
 
 
 QUARTERLY_KEYS = ["territory_name", "region", "order_year", "order_quarter", "sales_channel"]
@@ -76,11 +135,9 @@ def territory_quarterly(sales: DataFrame) -> DataFrame:
     The region window holds one row per territory and channel of a quarter,
     a set bounded by the territory list, so it stays small at any data size.
     """
-    agg = (
-        sales.where(F.col("territory_name").isNotNull())
-        .groupBy(*QUARTERLY_KEYS)
-        .agg(*base_measures(with_means=False), *revenue_splits())
-    )
+    base = [c for c in BASE_COLUMNS if not c.startswith("avg_")]
+    agg = segment_measures(sales.where(F.col("territory_name").isNotNull()),
+                           QUARTERLY_KEYS).select(*QUARTERLY_KEYS, *base, *SPLIT_COLUMNS)
     region = Window.partitionBy("region", "order_year", "order_quarter")
     return agg.withColumns({
         "revenue_rank_in_region": F.rank().over(region.orderBy(F.desc("total_revenue"))),

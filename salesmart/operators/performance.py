@@ -13,12 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.exprs import (as_exact, first_match, growth_pct, pct, round_double,
                                        rounded_ratio)
 from salesmart.operators.enrich import ORDER_VALUE_BANDS, ORDER_VALUE_DEFAULT
-from salesmart.operators.facts import MONEY_SUM, base_measures, revenue_splits
+from salesmart.operators.facts import (BASE_COLUMNS, MONEY_SUM, SPLIT_COLUMNS,
+                                       segment_measures)
 
 SEGMENT = ["territory_name", "region", "sales_channel", "customer_type"]
 PERIOD_KEYS = ["order_year", "order_month", "order_quarter", *SEGMENT]
@@ -27,10 +27,6 @@ HIGH, MEDIUM, LOW = (label for _, label in ORDER_VALUE_BANDS)
 MICRO = ORDER_VALUE_DEFAULT
 
 
-def _distinct_when(label: str, col: str) -> F.Column:
-    return F.count_distinct(F.when(F.col("order_revenue_category") == label, F.col(col)))
-
-
 def sales_performance(sales: DataFrame) -> DataFrame:
     """Monthly segment KPIs: base measures, value-band customers, revenue mix
     and efficiency ratios.
@@ -38,16 +34,11 @@ def sales_performance(sales: DataFrame) -> DataFrame:
     Because channel and customer type are grouping keys, the channel and
     customer-type mix percentages of a row are only ever 0, 100 or NULL.
     """
-    agg = sales.groupBy(*PERIOD_KEYS).agg(
-        *base_measures(),
-        F.sum("order_quantity").cast("bigint").alias("total_quantity_sold"),
-        F.min("line_total").alias("min_line_value"),
-        F.max("line_total").alias("max_line_value"),
-        _distinct_when(HIGH, "customer_id").alias("high_value_customers"),
-        _distinct_when(MEDIUM, "customer_id").alias("medium_value_customers"),
-        _distinct_when(LOW, "customer_id").alias("low_value_customers"),
-        *revenue_splits(),
-    )
+    agg = segment_measures(sales, PERIOD_KEYS).select(
+        *PERIOD_KEYS, *BASE_COLUMNS,
+        F.col("total_quantity").alias("total_quantity_sold"), "min_line_value",
+        "max_line_value", "high_value_customers", "medium_value_customers",
+        "low_value_customers", *SPLIT_COLUMNS)
     rev = F.col("total_revenue")
     return agg.withColumns({
         "online_revenue_pct": pct(F.col("online_revenue"), rev),
@@ -64,21 +55,11 @@ def sales_performance(sales: DataFrame) -> DataFrame:
 def order_value_mix(sales: DataFrame) -> DataFrame:
     """Monthly segment totals, efficiency ratios and the count and share of
     orders in each order value band."""
-    agg = sales.groupBy(*PERIOD_KEYS).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count(F.lit(1)).alias("total_line_items"),
-        F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"),
-        F.sum("order_total_due").cast(T.DecimalType(38, 4)).alias("total_order_value"),
-        F.avg("order_total_due").cast("double").alias("avg_order_value"),
-        F.avg("line_total").cast("double").alias("avg_line_revenue"),
-        F.sum("order_quantity").cast("bigint").alias("total_quantity"),
-        _distinct_when(HIGH, "order_id").alias("high_value_orders"),
-        _distinct_when(MEDIUM, "order_id").alias("medium_value_orders"),
-        _distinct_when(LOW, "order_id").alias("low_value_orders"),
-        _distinct_when(MICRO, "order_id").alias("micro_value_orders"),
-    )
+    agg = segment_measures(sales, PERIOD_KEYS).select(
+        *PERIOD_KEYS, "total_orders", "unique_customers", "unique_products",
+        "total_line_items", "total_revenue", "total_order_value", "avg_order_value",
+        F.col("avg_line_value").alias("avg_line_revenue"), "total_quantity",
+        "high_value_orders", "medium_value_orders", "low_value_orders", "micro_value_orders")
     orders = as_exact("total_orders")
     rev = F.col("total_revenue")
     return agg.withColumns({
