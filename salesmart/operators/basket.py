@@ -218,3 +218,46 @@ GROUP BY 1, 2 HAVING count(*) >= 5""").replace("\n, items", ", items")
 
 
 PRODUCT_PAIRS_SQL = _pairs_sql()
+
+
+def _rules_sql(item: str, source: str, select: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(f""", window_lines AS (
+  SELECT * FROM {source} WHERE order_date >= DATE '2023-12-31'),
+items AS (SELECT DISTINCT order_id, {item} AS item FROM window_lines WHERE {item} IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n_orders FROM window_lines),
+counts AS (SELECT item, count(*) AS n_item FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.item AS item_a, b.item AS item_b, count(*) AS n_pair
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.item < b.item
+  GROUP BY 1, 2 HAVING count(*) >= 5),
+rules AS (
+  SELECT p.*, ca.n_item AS n_a, cb.n_item AS n_b, n.n_orders,
+    CAST(p.n_pair AS DOUBLE) / n.n_orders AS support,
+    CAST(p.n_pair AS DOUBLE) / ca.n_item AS confidence_a_to_b,
+    CAST(p.n_pair AS DOUBLE) / cb.n_item AS confidence_b_to_a,
+    CAST(p.n_pair AS DOUBLE) * n.n_orders / (CAST(ca.n_item AS DOUBLE) * cb.n_item) AS lift
+  FROM pairs p JOIN counts ca ON p.item_a = ca.item JOIN counts cb ON p.item_b = cb.item, n)
+{select}""")
+
+
+CATEGORY_ASSOCIATIONS_SQL = _rules_sql(
+    "category_name",
+    "(SELECT e.*, p.category_name FROM enrich_sales e "
+    "LEFT JOIN product_categories p ON e.product_id = p.product_id)",
+    """SELECT item_a AS category_a, item_b AS category_b, n_pair AS co_occurrence_count, support,
+  confidence_a_to_b, confidence_b_to_a, lift FROM rules""")
+
+PRODUCT_ASSOCIATIONS_SQL = _rules_sql("product_id", "enrich_sales", """, kept AS (
+  SELECT * FROM rules WHERE CAST(n_pair AS HUGEINT) * n_orders > CAST(n_a AS HUGEINT) * n_b)
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, item_a, item_b) AS INTEGER) AS association_key,
+  item_a AS product_a_key, item_b AS product_b_key, n_pair AS co_occurrence_count, support,
+  confidence_a_to_b, confidence_b_to_a, lift,
+  CASE WHEN lift >= 2 THEN 'Strong Association' WHEN lift >= 1.5 THEN 'Moderate Association'
+       WHEN lift >= 1.1 THEN 'Weak Association' ELSE 'No Association' END
+    AS association_strength,
+  pa.product_name AS product_a_name, pa.category_name AS product_a_category,
+  pb.product_name AS product_b_name, pb.category_name AS product_b_category,
+  DATE '2024-12-31' AS updated_at
+FROM kept LEFT JOIN product_categories pa ON kept.item_a = pa.product_id
+LEFT JOIN product_categories pb ON kept.item_b = pb.product_id""")

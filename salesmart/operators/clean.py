@@ -343,3 +343,22 @@ SELECT category_id, category_name, modified_date,
        ELSE 'Standard Priority' END AS business_priority
 FROM product_category WHERE category_id IS NOT NULL AND category_name IS NOT NULL
 """
+
+ORDER_LINE_QUARANTINE_SQL = """
+SELECT line_id, order_id, product_id, order_quantity, unit_price, line_total,
+  CASE WHEN line_id IS NULL THEN 'null_line_id' WHEN order_id IS NULL THEN 'null_order_id'
+       WHEN product_id IS NULL THEN 'null_product_id'
+       WHEN order_quantity IS NULL OR order_quantity <= 0 THEN 'non_positive_quantity'
+       ELSE 'non_positive_price' END AS reason
+FROM (SELECT DISTINCT * FROM sales_order_detail) d
+WHERE line_id IS NULL OR order_id IS NULL OR product_id IS NULL OR order_quantity IS NULL
+  OR order_quantity <= 0 OR unit_price IS NULL OR unit_price <= 0
+"""
+
+CURRENT_ORDERS_SQL = """
+SELECT * EXCLUDE (rn)
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                   ORDER BY revision_number DESC, modified_date DESC) AS rn
+      FROM sales_order_header WHERE order_id IS NOT NULL) t
+WHERE rn = 1
+"""

@@ -154,3 +154,45 @@ FROM per_customer p LEFT JOIN classify_customers c ON p.customer_key = c.custome
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = _clv_sql()
+
+CLV_BY_TERRITORY_SQL = "\n, clv AS (SELECT p.*,".join(
+    CUSTOMER_LIFETIME_VALUE_SQL.rsplit("\nSELECT p.*,", 1)) + """)
+SELECT t.territory_name, t.region, clv.customer_segment, count(*) AS customers,
+  CAST(sum(clv.lifetime_revenue) AS DECIMAL(38,6)) AS lifetime_revenue,
+  avg(clv.monthly_value) AS avg_monthly_value
+FROM clv LEFT JOIN classify_customers c ON clv.customer_key = c.customer_id
+LEFT JOIN clean_territories t ON c.territory_id = t.territory_id
+GROUP BY 1, 2, 3"""
+
+
+def _cohort_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(""", active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS active_month
+  FROM enrich_sales WHERE customer_id IS NOT NULL),
+tagged AS (
+  SELECT *, min(active_month) OVER (PARTITION BY customer_id) AS cohort_month FROM active),
+shaped AS (
+  SELECT *, CAST(date_diff('month', cohort_month, active_month) AS INTEGER) AS months_since
+  FROM tagged),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM shaped WHERE months_since = 0
+          GROUP BY 1)
+SELECT s.cohort_month, s.months_since, z.cohort_size, count(*) AS active_customers,
+  CAST(round(CAST(100 * count(*) / z.cohort_size AS DECIMAL(30,8)), 2) AS DOUBLE)
+    AS retention_pct
+FROM shaped s JOIN sizes z ON s.cohort_month = z.cohort_month
+GROUP BY 1, 2, 3""")
+
+
+CUSTOMER_COHORT_RETENTION_SQL = _cohort_sql()
+
+CUSTOMER_HISTORY_SQL = """
+WITH versions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, modified_date) AS rn
+                 FROM sales_customer WHERE customer_id IS NOT NULL) t WHERE rn = 1)
+SELECT customer_id, person_id, store_id, territory_id, account_number,
+  modified_date AS valid_from,
+  lead(modified_date) OVER (PARTITION BY customer_id ORDER BY modified_date) AS valid_to,
+  lead(modified_date) OVER (PARTITION BY customer_id ORDER BY modified_date) IS NULL
+    AS is_current
+FROM versions"""

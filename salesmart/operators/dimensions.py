@@ -82,3 +82,44 @@ def calendar_dimension(spark: SparkSession, start: dt.date = CALENDAR_START,
             flag(F.dayofmonth(d) > 15).alias("is_second_half_month"),
         )
     )
+
+
+# DuckDB statements of what the dimensions return over the raw tables.
+def _dimension_sql(sql: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(sql)
+
+
+def _flag(cond: str) -> str:
+    return f"CAST(CASE WHEN {cond} THEN 1 ELSE 0 END AS INTEGER)"
+
+
+CUSTOMER_DIMENSION_SQL = _dimension_sql(f"""
+SELECT customer_id, person_id, store_id, territory_id, account_number, customer_type,
+  business_segment, account_status, territory_status,
+  {_flag("person_id IS NOT NULL")} AS is_individual,
+  {_flag("store_id IS NOT NULL")} AS is_business,
+  {_flag("account_number IS NOT NULL")} AS has_account_number,
+  {_flag("territory_id IS NOT NULL")} AS has_territory
+FROM classify_customers""")
+
+PRODUCT_DIMENSION_SQL = _dimension_sql(f"""
+SELECT product_id, product_name, product_number, color, size, weight, list_price,
+  standard_cost, subcategory_id, category_id, category_name, product_status, price_category,
+  {_flag("make_flag")} AS is_manufactured, {_flag("finished_goods_flag")} AS is_finished_goods,
+  {_flag("sell_end_date IS NULL")} AS is_active, {_flag("standard_cost > 0")} AS has_standard_cost,
+  {_flag("list_price > 0")} AS has_list_price
+FROM product_categories""")
+
+CALENDAR_DIMENSION_SQL = f"""
+SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year,
+  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+  CAST(quarter(d) AS INTEGER) AS quarter, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+  CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+  strftime(d, '%Y-%m') AS year_month, strftime(d, '%Y') || '-Q' || quarter(d) AS year_quarter,
+  dayname(d) AS day_name, monthname(d) AS month_name,
+  {_flag("dayofweek(d) IN (0, 6)")} AS is_weekend, {_flag("dayofweek(d) BETWEEN 1 AND 5")} AS is_weekday,
+  {_flag("month(d) IN (12, 1, 2)")} AS is_winter, {_flag("month(d) IN (3, 4, 5)")} AS is_spring,
+  {_flag("month(d) IN (6, 7, 8)")} AS is_summer, {_flag("month(d) IN (9, 10, 11)")} AS is_fall,
+  {_flag("day(d) <= 15")} AS is_first_half_month, {_flag("day(d) > 15")} AS is_second_half_month
+FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)"""

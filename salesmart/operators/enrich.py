@@ -199,12 +199,22 @@ clean_orders AS ({clean.CLEAN_ORDERS_SQL}),
 clean_order_lines AS ({clean.CLEAN_ORDER_LINES_SQL}),
 clean_territories AS ({clean.CLEAN_TERRITORIES_SQL}),
 clean_products AS ({clean.CLEAN_PRODUCTS_SQL}),
+clean_categories AS ({clean.CLEAN_CATEGORIES_SQL}),
+product_categories AS ({PRODUCT_CATEGORIES_BODY}),
 classify_customers AS ({CLASSIFY_CUSTOMERS_BODY}),
 enrich_orders AS ({ENRICH_ORDERS_BODY}),
 enrich_sales AS ({ENRICH_SALES_BODY})
 {sql}"""
 
 
+PRODUCT_CATEGORIES_BODY = """
+SELECT p.*, s.category_id, c.category_name, c.category_type
+FROM clean_products p
+LEFT JOIN (SELECT * FROM product_subcategory WHERE subcategory_id IS NOT NULL) s
+  ON p.subcategory_id = s.subcategory_id
+LEFT JOIN clean_categories c ON s.category_id = c.category_id
+"""
+
 CLASSIFY_CUSTOMERS_BODY = """
 SELECT *,
   CASE WHEN person_id IS NOT NULL AND store_id IS NULL THEN 'Individual'
@@ -256,3 +266,32 @@ LEFT JOIN clean_products p ON l.product_id = p.product_id
 CLASSIFY_CUSTOMERS_SQL = _staged("SELECT * FROM classify_customers")
 ENRICH_ORDERS_SQL = _staged("SELECT * FROM enrich_orders")
 ENRICH_SALES_SQL = _staged("SELECT * FROM enrich_sales")
+
+
+def _margin_sql(col: str) -> str:
+    return f"""CASE WHEN {col} >= 50 THEN 'High Margin (50%+)'
+       WHEN {col} >= 30 THEN 'Medium Margin (30-50%)'
+       WHEN {col} >= 10 THEN 'Low Margin (10-30%)'
+       WHEN {col} > 0 THEN 'Minimal Margin (0-10%)' ELSE 'No Margin Data' END"""
+
+
+PRODUCT_HIERARCHY_SQL = _staged(f"""
+SELECT product_id, product_name, product_number, subcategory_id, category_id, category_name,
+  category_type, list_price, standard_cost, gross_margin_percentage, product_status,
+  {_margin_sql("gross_margin_percentage")} AS margin_tier,
+  CASE WHEN product_status = 'Active' AND list_price > 0 THEN 'Available'
+       WHEN product_status = 'Active' AND list_price = 0 THEN 'Active - No Price'
+       ELSE 'Discontinued' END AS availability_status
+FROM product_categories""")
+
+PRODUCT_PRICING_PROFILE_SQL = _staged(f"""
+SELECT product_id, product_name, product_number, make_flag, finished_goods_flag, color,
+  standard_cost, list_price, size, size_unit, weight_unit, weight, subcategory_id, model_id,
+  sell_start_date, sell_end_date, discontinued_date, modified_date, gross_margin_percentage,
+  category_id, category_name,
+  CASE WHEN list_price > 0 AND standard_cost > 0 THEN 'Has Complete Pricing'
+       WHEN list_price > 0 THEN 'Has List Price Only'
+       WHEN standard_cost > 0 THEN 'Has Cost Only' ELSE 'No Pricing Data' END
+    AS pricing_completeness,
+  {_margin_sql("gross_margin_percentage")} AS margin_category
+FROM product_categories""")

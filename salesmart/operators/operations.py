@@ -133,3 +133,86 @@ def weekday_season_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
              F.count_distinct("order_id").alias("total_orders"),
              F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"))
     )
+
+
+# DuckDB statements of what the reports return over the raw tables.
+def _report_sql(sql: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(sql)
+
+
+SHIPPING_PERFORMANCE_SQL = _report_sql("""
+SELECT order_year, order_month, sales_channel, count(*) AS orders,
+  count(*) FILTER (WHERE ship_date IS NOT NULL) AS shipped_orders,
+  avg(CASE WHEN ship_date IS NOT NULL THEN days_to_ship END) AS avg_days_to_ship,
+  count(*) FILTER (WHERE is_on_time_delivery) AS on_time_orders,
+  CAST(round(CAST(100 * count(*) FILTER (WHERE is_on_time_delivery)
+    / nullif(count(*) FILTER (WHERE ship_date IS NOT NULL), 0) AS DECIMAL(30,8)), 2) AS DOUBLE)
+    AS on_time_pct
+FROM enrich_orders GROUP BY 1, 2, 3""")
+
+DISCOUNT_IMPACT_SQL = _report_sql("""
+SELECT o.order_year, l.discount_tier, count(*) AS line_count,
+  CAST(sum(l.order_quantity) AS BIGINT) AS units,
+  CAST(sum(l.order_quantity * l.unit_price) AS DECIMAL(38,6)) AS gross_amount,
+  CAST(sum(l.order_quantity * l.unit_price * l.discount) AS DECIMAL(38,8)) AS discount_given,
+  CAST(sum(l.line_total) AS DECIMAL(38,6)) AS net_revenue
+FROM clean_order_lines l JOIN enrich_orders o ON l.order_id = o.order_id GROUP BY 1, 2""")
+
+ORDER_STATUS_SUMMARY_SQL = _report_sql("""
+SELECT order_year, status_description, count(*) AS orders,
+  count(*) FILTER (WHERE is_order_completed) AS completed_orders,
+  CAST(sum(total_due) AS DECIMAL(38,4)) AS total_due_sum,
+  count(*) FILTER (WHERE sales_channel = 'Online') AS online_orders
+FROM enrich_orders GROUP BY 1, 2""")
+
+TERRITORY_YEARLY_GROWTH_SQL = _report_sql(""", yearly AS (
+  SELECT territory_id, territory_name, region, order_year,
+    CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue,
+    count(DISTINCT order_id) AS total_orders
+  FROM enrich_sales WHERE territory_id IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT y.*, p.total_revenue AS prev_year_revenue,
+  CASE WHEN p.total_revenue > 0 THEN CAST(round(CAST(100 * (y.total_revenue - p.total_revenue)
+    / p.total_revenue AS DECIMAL(30,8)), 2) AS DOUBLE) END AS yoy_growth_pct
+FROM yearly y LEFT JOIN yearly p
+  ON y.territory_id = p.territory_id AND p.order_year = y.order_year - 1""")
+
+CATEGORY_REVENUE_TREND_SQL = _report_sql(""", monthly AS (
+  SELECT p.category_name, CAST(date_trunc('month', e.order_date) AS DATE) AS year_month,
+    CAST(sum(e.line_total) AS DECIMAL(38,6)) AS monthly_revenue,
+    CAST(sum(e.order_quantity) AS BIGINT) AS monthly_units
+  FROM enrich_sales e LEFT JOIN product_categories p ON e.product_id = p.product_id
+  GROUP BY 1, 2)
+SELECT m.*, p.monthly_revenue AS prev_month_revenue,
+  CASE WHEN p.monthly_revenue > 0 THEN CAST(round(CAST(100 * (m.monthly_revenue
+    - p.monthly_revenue) / p.monthly_revenue AS DECIMAL(30,8)), 2) AS DOUBLE) END
+    AS mom_growth_pct
+FROM monthly m LEFT JOIN monthly p ON m.category_name IS NOT DISTINCT FROM p.category_name
+  AND p.year_month = CAST(m.year_month - INTERVAL 1 MONTH AS DATE)""")
+
+WEEKDAY_SEASON_REVENUE_SQL = _report_sql("""
+SELECT order_year, CAST(CASE WHEN dayofweek(order_date) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER)
+    AS is_weekend,
+  CASE WHEN month(order_date) IN (12, 1, 2) THEN 'winter'
+       WHEN month(order_date) IN (3, 4, 5) THEN 'spring'
+       WHEN month(order_date) IN (6, 7, 8) THEN 'summer' ELSE 'fall' END AS season,
+  count(*) AS line_count, count(DISTINCT order_id) AS total_orders,
+  CAST(sum(line_total) AS DECIMAL(38,6)) AS total_revenue
+FROM enrich_sales WHERE order_date BETWEEN DATE '2000-01-01' AND DATE '2030-12-31'
+GROUP BY 1, 2, 3""")
+
+
+def _category_abc_mix_sql() -> str:
+    from salesmart.operators.products import ABC_CLASSIFICATION_SQL
+    head, tail = ABC_CLASSIFICATION_SQL.rsplit("\nSELECT *, CASE", 1)
+    return head + "\n, abc AS (SELECT *, CASE" + tail + """),
+mix AS (
+  SELECT p.category_name, abc.abc_category, count(*) AS product_count,
+    CAST(sum(abc.total_revenue) AS DECIMAL(38,6)) AS total_revenue
+  FROM abc LEFT JOIN product_categories p ON abc.product_id = p.product_id GROUP BY 1, 2)
+SELECT *, CAST(round(CAST(100 * total_revenue / nullif(sum(total_revenue) OVER (), 0)
+  AS DECIMAL(30,8)), 2) AS DOUBLE) AS revenue_share_pct
+FROM mix"""
+
+
+CATEGORY_ABC_MIX_SQL = _category_abc_mix_sql()

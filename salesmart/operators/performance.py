@@ -374,3 +374,85 @@ FROM agg"""
 
 SALES_PERFORMANCE_SQL = _sales_performance_sql()
 ORDER_VALUE_MIX_SQL = _period_sql(*_order_value_mix_body())
+
+
+def _growth_cte() -> str:
+    from salesmart.operators.facts import _r2_sql
+    seg = "PARTITION BY territory_name, region, sales_channel, customer_type " \
+          "ORDER BY order_year, order_month"
+    avg3 = f"avg(total_revenue) OVER ({seg} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
+    return f"""
+, lagged AS (
+  SELECT *, lag(total_revenue) OVER ({seg}) AS prev_month_revenue,
+    lag(total_orders) OVER ({seg}) AS prev_month_orders,
+    lag(unique_customers) OVER ({seg}) AS prev_month_customers,
+    {avg3} AS revenue_3m_avg,
+    avg(total_orders) OVER ({seg} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS orders_3m_avg
+  FROM mix),
+growth AS (
+  SELECT *,
+    CASE WHEN prev_month_revenue > 0 THEN {_r2_sql("100 * (total_revenue - prev_month_revenue)",
+                                                   "prev_month_revenue")} END AS revenue_growth_pct,
+    CASE WHEN prev_month_orders > 0 THEN {_r2_sql("100 * (total_orders - prev_month_orders)",
+                                                  "prev_month_orders")} END AS orders_growth_pct,
+    CASE WHEN prev_month_customers > 0 THEN {_r2_sql(
+        "100 * (unique_customers - prev_month_customers)", "prev_month_customers")} END
+      AS customers_growth_pct,
+    CASE WHEN revenue_3m_avg > 0 THEN {_r2_sql("100 * (total_revenue - revenue_3m_avg)",
+                                               "revenue_3m_avg")} END AS revenue_vs_3m_avg_pct
+  FROM lagged),
+ranked AS (
+  SELECT *,
+    CAST(rank() OVER (PARTITION BY order_year, order_month ORDER BY total_revenue DESC NULLS LAST)
+      AS INTEGER) AS revenue_rank_in_month,
+    CAST(rank() OVER (PARTITION BY order_year, order_quarter
+      ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank_in_quarter,
+    percent_rank() OVER (PARTITION BY order_year, order_month
+      ORDER BY total_revenue ASC NULLS FIRST) AS revenue_percentile_in_month,
+    {_r2_sql("100 * total_revenue", "sum(total_revenue) OVER (PARTITION BY order_year, order_month)")}
+      AS revenue_share_in_month
+  FROM growth)"""
+
+
+def _mix_sql(select: str) -> str:
+    measures, mix_select = _order_value_mix_body()
+    return _period_sql(measures, f""", mix AS ({mix_select}){_growth_cte()}
+{select}""")
+
+
+_KEYS_SQL = ("order_year, order_month, order_quarter, territory_name, region, sales_channel, "
+             "customer_type")
+
+SALES_GROWTH_SQL = _mix_sql(f"""SELECT {_KEYS_SQL}, total_revenue, total_orders, unique_customers,
+  prev_month_revenue, prev_month_orders, prev_month_customers, revenue_3m_avg, orders_3m_avg,
+  revenue_growth_pct, orders_growth_pct, customers_growth_pct, revenue_vs_3m_avg_pct
+FROM growth""")
+
+PERIOD_RANKINGS_SQL = _mix_sql(f"""SELECT {_KEYS_SQL}, total_revenue, total_orders, unique_customers,
+  revenue_growth_pct, revenue_rank_in_month, revenue_rank_in_quarter,
+  revenue_percentile_in_month, revenue_share_in_month
+FROM ranked""")
+
+SALES_SCORECARD_SQL = _mix_sql(f""", scored AS (
+  SELECT *, coalesce(revenue_growth_pct, 0) AS g,
+    percent_rank() OVER (ORDER BY orders_per_customer ASC NULLS FIRST) AS p_opc,
+    percent_rank() OVER (ORDER BY revenue_per_customer ASC NULLS FIRST) AS p_rpc
+  FROM ranked)
+SELECT {_KEYS_SQL}, total_revenue, total_orders, unique_customers, orders_per_customer,
+  revenue_per_customer, revenue_growth_pct, revenue_rank_in_month, revenue_rank_in_quarter,
+  revenue_percentile_in_month, revenue_share_in_month,
+  CASE WHEN revenue_percentile_in_month >= 0.8 THEN 'Top Performer'
+       WHEN revenue_percentile_in_month >= 0.6 THEN 'High Performer'
+       WHEN revenue_percentile_in_month >= 0.4 THEN 'Average Performer'
+       WHEN revenue_percentile_in_month >= 0.2 THEN 'Below Average' ELSE 'Poor Performer' END
+    AS performance_category,
+  CASE WHEN revenue_growth_pct IS NULL THEN 'No Data' WHEN revenue_growth_pct > 10 THEN 'High Growth'
+       WHEN revenue_growth_pct > 0 THEN 'Positive Growth'
+       WHEN revenue_growth_pct > -10 THEN 'Slight Decline' ELSE 'Significant Decline' END
+    AS growth_trend,
+  CAST(round(CAST(0.4 * revenue_percentile_in_month + 0.003 * g + 0.2 * p_opc + 10 * p_rpc
+    AS DECIMAL(30,8)), 2) AS DOUBLE) AS performance_score,
+  CAST(round(CAST(100 * (0.4 * revenue_percentile_in_month
+    + 0.3 * least(greatest(g / 100, 0), 1) + 0.2 * p_opc + 0.1 * p_rpc) AS DECIMAL(30,8)), 2)
+    AS DOUBLE) AS performance_score_100
+FROM scored""")

@@ -235,3 +235,94 @@ ABC_CLASSIFICATION_SQL = _summary_sql("""
 SELECT *, CASE WHEN cumulative_revenue_pct <= 80 THEN 'A'
                WHEN cumulative_revenue_pct <= 95 THEN 'B' ELSE 'C' END AS abc_category
 FROM ranked""".replace("\n, ranked", ", ranked"))
+
+PRODUCT_MONTHLY_TREND_BODY = """
+SELECT product_id AS product_key, CAST(date_trunc('month', order_date) AS DATE) AS year_month,
+  CAST(sum(order_quantity) AS BIGINT) AS monthly_units,
+  CAST(sum(line_total) AS DECIMAL(38,6)) AS monthly_revenue,
+  count(DISTINCT customer_id) AS unique_customers
+FROM enrich_sales GROUP BY 1, 2"""
+
+PRODUCT_MONTHLY_TREND_SQL = _summary_sql(
+    f", trend AS ({PRODUCT_MONTHLY_TREND_BODY})\nSELECT * FROM trend".replace("\n, trend", ", trend"))
+
+PERCENTILE_TIERS_SQL = _summary_sql("""
+, cuts AS (
+  SELECT quantile_cont(total_quantity_sold, 0.8) AS q80,
+    quantile_cont(total_quantity_sold, 0.5) AS q50, quantile_cont(total_orders, 0.8) AS f80,
+    quantile_cont(total_orders, 0.5) AS f50 FROM product_sales_summary)
+SELECT product_id, product_name, subcategory_id, total_quantity_sold, total_orders,
+  CASE WHEN total_quantity_sold >= q80 THEN 'High Volume'
+       WHEN total_quantity_sold >= q50 THEN 'Medium Volume' ELSE 'Low Volume' END
+    AS volume_category,
+  CASE WHEN total_orders >= f80 THEN 'High Frequency'
+       WHEN total_orders >= f50 THEN 'Medium Frequency' ELSE 'Low Frequency' END
+    AS frequency_category
+FROM product_sales_summary, cuts""".replace("\n, cuts", ", cuts"))
+
+
+def _portfolio_sql() -> str:
+    abc = ABC_CLASSIFICATION_SQL[ABC_CLASSIFICATION_SQL.index(", ranked AS ("):]
+    abc_body = abc[len(", ranked AS ("):]
+    ranked_cte, final_select = abc_body.split("\nSELECT *, CASE", 1)
+    tiers = PERCENTILE_TIERS_SQL[PERCENTILE_TIERS_SQL.index(", cuts AS ("):]
+    cuts_cte, tiers_select = tiers[len(", cuts AS ("):].split("\nSELECT ", 1)
+
+    def p(c: str) -> str:
+        return f"percent_rank() OVER (ORDER BY {c} DESC NULLS LAST)"
+
+    return _summary_sql(f""", ranked AS ({ranked_cte}
+, abc AS (SELECT *, CASE{final_select}),
+cuts AS ({cuts_cte}
+, tiers AS (SELECT {tiers_select}),
+joined AS (
+  SELECT abc.*, t.volume_category, t.frequency_category,
+    {p("abc.total_revenue")} AS pr, {p("abc.total_quantity_sold")} AS pq,
+    {p("abc.total_orders")} AS po, {p("abc.unique_customers")} AS pc,
+    CAST(DATE '2024-12-31' - abc.last_sale_date AS INTEGER) AS days
+  FROM abc LEFT JOIN tiers t ON abc.product_id = t.product_id)
+SELECT product_id, product_name, subcategory_id, total_revenue, total_quantity_sold,
+  total_orders, total_line_items, unique_customers, territories_sold, avg_line_value,
+  min_line_value, max_line_value, avg_quantity_per_order, first_sale_date, last_sale_date,
+  years_active, months_active, revenue_rank, revenue_percentile, revenue_share_pct,
+  cumulative_revenue_pct, abc_category, volume_category, frequency_category,
+  CASE WHEN abc_category = 'A' AND volume_category = 'High Volume' THEN 'Star Product'
+       WHEN abc_category = 'A' AND volume_category = 'Low Volume' THEN 'Cash Cow'
+       WHEN abc_category = 'C' AND volume_category = 'High Volume' THEN 'Problem Child'
+       WHEN abc_category = 'C' AND volume_category = 'Low Volume' THEN 'Dog'
+       ELSE 'Regular Product' END AS product_strategy,
+  days AS days_since_last_sale,
+  CASE WHEN days <= 30 THEN 'Active' WHEN days <= 90 THEN 'Slow Moving'
+       WHEN days <= 365 THEN 'Dormant' ELSE 'Inactive' END AS product_status,
+  CAST(round(CAST(0.4 * pr + 0.3 * pq + 0.2 * po + 10 * pc AS DECIMAL(30,8)), 2) AS DOUBLE)
+    AS importance_score,
+  CAST(round(CAST(100 * (1 - (0.4 * pr + 0.3 * pq + 0.2 * po + 0.1 * pc)) AS DECIMAL(30,8)), 2)
+    AS DOUBLE) AS importance_score_100
+FROM joined""".replace("\n, ranked", ", ranked"))
+
+
+PRODUCT_PORTFOLIO_SQL = _portfolio_sql()
+
+PRODUCT_LIFECYCLE_SQL = _summary_sql(f""", trend AS ({PRODUCT_MONTHLY_TREND_BODY}),
+agg AS (
+  SELECT product_key, min(year_month) AS launch_month, max(year_month) AS last_sale_month,
+    count(*) AS active_months, CAST(sum(monthly_units) AS BIGINT) AS total_units_sold,
+    CAST(sum(monthly_revenue) AS DECIMAL(38,6)) AS total_revenue,
+    avg(monthly_units) AS avg_monthly_units,
+    avg(CASE WHEN year_month >= DATE '2024-06-30' THEN monthly_units END) AS recent_avg_units,
+    avg(CASE WHEN year_month >= DATE '2023-12-31' AND year_month < DATE '2024-06-30'
+        THEN monthly_units END) AS previous_avg_units
+  FROM trend GROUP BY product_key)
+SELECT a.product_key, launch_month, last_sale_month, active_months, total_units_sold,
+  total_revenue, avg_monthly_units, recent_avg_units, previous_avg_units,
+  CASE WHEN recent_avg_units * 5 > previous_avg_units * 6 THEN 'Crescimento'
+       WHEN recent_avg_units * 5 > previous_avg_units * 4 THEN 'Maturidade'
+       WHEN recent_avg_units > 0 THEN 'Declínio' ELSE 'Descontinuado' END AS lifecycle_stage,
+  CAST(ntile(5) OVER (ORDER BY total_revenue DESC NULLS LAST, a.product_key) AS INTEGER)
+    AS revenue_quintile,
+  CASE WHEN total_revenue >= 100000 THEN 'Top Performer'
+       WHEN total_revenue >= 50000 THEN 'Good Performer'
+       WHEN total_revenue >= 10000 THEN 'Average Performer' ELSE 'Low Performer' END
+    AS performance_category,
+  p.product_name, p.category_name, p.subcategory_id, DATE '2024-12-31' AS updated_at
+FROM agg a LEFT JOIN product_categories p ON a.product_key = p.product_id""")

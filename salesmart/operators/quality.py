@@ -219,3 +219,66 @@ def accepted_values_report(tables: dict[str, DataFrame], rules: list[Rule]) -> D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of what the single checks return over the raw tables.
+def _check_sql(sql: str) -> str:
+    from salesmart.operators.enrich import _staged
+    return _staged(sql)
+
+
+ORPHAN_ORDER_CHECK_SQL = _check_sql("""
+SELECT order_id, customer_id FROM enrich_orders o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = o.customer_id)""")
+
+ORPHAN_LINE_CHECK_SQL = _check_sql("""
+SELECT line_id, order_id FROM clean_order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM enrich_orders o WHERE o.order_id = l.order_id)""")
+
+DUPLICATE_LINE_CHECK_SQL = _check_sql("""
+SELECT line_id, count(*) AS duplicate_count FROM enrich_sales
+WHERE line_id IS NOT NULL GROUP BY line_id HAVING count(*) > 1""")
+
+NEGATIVE_LINE_TOTAL_CHECK_SQL = _check_sql("""
+SELECT order_id, line_id, line_total FROM enrich_sales WHERE line_total < 0""")
+
+FUTURE_ORDER_DATE_CHECK_SQL = _check_sql("""
+SELECT order_id, line_id, order_date, DATE '2024-12-31' AS as_of_date FROM enrich_sales
+WHERE order_date > DATE '2024-12-31'""")
+
+NOT_NULL_VIOLATIONS_SQL = _check_sql("""
+SELECT 'enrich_orders' AS table_name, 'customer_id' AS column_name, order_id AS row_key
+FROM enrich_orders WHERE customer_id IS NULL
+UNION ALL SELECT 'enrich_orders', 'total_due', order_id FROM enrich_orders WHERE total_due IS NULL
+UNION ALL SELECT 'clean_order_lines', 'line_total', line_id FROM clean_order_lines
+  WHERE line_total IS NULL
+UNION ALL SELECT 'clean_products', 'product_name', product_id FROM clean_products
+  WHERE product_name IS NULL
+UNION ALL SELECT 'clean_territories', 'territory_name', territory_id FROM clean_territories
+  WHERE territory_name IS NULL""")
+
+PERIOD_REVENUE_FLOOR_CHECK_SQL = _check_sql("""
+, total AS (SELECT CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,6)) AS total_revenue
+            FROM enrich_sales WHERE order_year = 2011)
+SELECT CAST(2011 AS INTEGER) AS order_year, total_revenue FROM total
+WHERE total_revenue < 1000000""".replace("\n, total", ", total", 1))
+
+REVENUE_RECONCILIATION_SQL = _check_sql("""
+, tx AS (SELECT order_year, order_month, sales_channel,
+           CAST(sum(line_total) AS DECIMAL(38,6)) AS transaction_revenue
+         FROM enrich_sales GROUP BY 1, 2, 3),
+mo AS (SELECT order_year, order_month, sales_channel,
+         CAST(sum(line_total) AS DECIMAL(38,6)) AS monthly_revenue
+       FROM enrich_sales GROUP BY 1, 2, 3)
+SELECT coalesce(tx.order_year, mo.order_year) AS order_year,
+  coalesce(tx.order_month, mo.order_month) AS order_month,
+  CASE WHEN tx.order_year IS NOT NULL THEN tx.sales_channel ELSE mo.sales_channel END
+    AS sales_channel,
+  transaction_revenue, monthly_revenue,
+  CAST(transaction_revenue - monthly_revenue AS DECIMAL(38,6)) AS difference
+FROM tx FULL OUTER JOIN mo ON tx.order_year IS NOT DISTINCT FROM mo.order_year
+  AND tx.order_month IS NOT DISTINCT FROM mo.order_month
+  AND tx.sales_channel IS NOT DISTINCT FROM mo.sales_channel
+WHERE tx.order_year IS NULL OR mo.order_year IS NULL
+  OR abs(transaction_revenue - monthly_revenue) > 0.01""".replace("\n, tx", ", tx", 1))

@@ -136,3 +136,10 @@ def source_load_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statement of what ``source_load_report`` returns for the raw folder.
+RAW_SOURCE_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {schema.fields[0].name} IS NULL) AS null_key_rows FROM {name}"
+    for name, schema in RAW_TABLES.items())
