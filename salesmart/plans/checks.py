@@ -243,3 +243,110 @@ def cross_mart_revenue_check(sales: DataFrame, marts: dict[str, DataFrame]) -> D
         out = out.unionByName(p)
     return out.withColumn("matches", F.coalesce(
         F.col("total_revenue") == F.col("expected_revenue"), F.lit(False)))
+
+
+# DuckDB statements of the reports above, composed from the statements of
+# the marts they read.
+def _values(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _accepted_values_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    from salesmart.operators.products import PRODUCT_LIFECYCLE_SQL
+    parts = []
+    for r in ACCEPTED_VALUE_RULES:
+        source = (f"({PRODUCT_LIFECYCLE_SQL}) lc" if r.table == "product_lifecycle"
+                  else r.table)
+        parts.append(
+            f"SELECT '{r.table}' AS table_name, '{r.column}' AS column_name, "
+            f"CAST({r.column} AS VARCHAR) AS bad_value, count(*) AS row_count FROM {source} "
+            f"WHERE {r.column} IS NOT NULL AND {r.column} NOT IN ({_values(r.values)}) "
+            f"GROUP BY 1, 2, 3")
+    return _staged("\n" + "\nUNION ALL\n".join(parts))
+
+
+def _staging_report_sql() -> str:
+    from salesmart.operators.enrich import _staged
+    parts = []
+    for r in STAGING_RULES:
+        head = f"SELECT '{r.table}' AS table_name, '{r.rule}' AS rule, '{r.column}' AS column_name, "
+        if r.rule == "not_null":
+            parts.append(head + f"count(*) FILTER (WHERE {r.column} IS NULL) AS failures "
+                                f"FROM {r.table}")
+        elif r.rule == "unique":
+            parts.append(head + f"(SELECT count(*) FROM (SELECT {r.column} FROM {r.table} "
+                                f"WHERE {r.column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+                                " AS failures")
+        else:
+            parts.append(head + f"count(*) AS failures FROM {r.table} c WHERE {r.column} IS NOT "
+                                f"NULL AND NOT EXISTS (SELECT 1 FROM {r.parent} p "
+                                f"WHERE p.{r.parent_key} = c.{r.column})")
+    return _staged("\n" + "\nUNION ALL\n".join(parts))
+
+
+ACCEPTED_VALUES_CHECK_SQL = _accepted_values_sql()
+STAGING_QUALITY_REPORT_SQL = _staging_report_sql()
+
+
+def _mart_check_sqls() -> dict[str, str]:
+    from salesmart.operators.basket import PRODUCT_ASSOCIATIONS_SQL
+    from salesmart.operators.customers import CUSTOMER_LIFETIME_VALUE_SQL
+    from salesmart.operators.enrich import ENRICH_SALES_SQL
+    from salesmart.operators.facts import MONTHLY_SALES_SQL
+    from salesmart.operators.performance import ORDER_VALUE_MIX_SQL, SALES_PERFORMANCE_SQL
+    from salesmart.operators.products import PRODUCT_LIFECYCLE_SQL, PRODUCT_SALES_SUMMARY_SQL
+    from salesmart.operators.quality import (DUPLICATE_LINE_CHECK_SQL,
+                                             FUTURE_ORDER_DATE_CHECK_SQL,
+                                             NEGATIVE_LINE_TOTAL_CHECK_SQL,
+                                             PERIOD_REVENUE_FLOOR_CHECK_SQL,
+                                             REVENUE_RECONCILIATION_SQL)
+    negative_clv = (f"SELECT customer_key, lifetime_revenue FROM ({CUSTOMER_LIFETIME_VALUE_SQL}) "
+                    "clv WHERE lifetime_revenue < 0")
+    lift = (f"SELECT association_key, product_a_key, product_b_key, lift "
+            f"FROM ({PRODUCT_ASSOCIATIONS_SQL}) r WHERE lift <= 1")
+    stages = f"SELECT * FROM ({PRODUCT_LIFECYCLE_SQL}) lc WHERE lifecycle_stage NOT IN " \
+             f"({_values(LIFECYCLE_STAGES)})"
+    assertions = {
+        "no_duplicate_transactions": DUPLICATE_LINE_CHECK_SQL,
+        "positive_line_totals": NEGATIVE_LINE_TOTAL_CHECK_SQL,
+        "order_dates_not_future": FUTURE_ORDER_DATE_CHECK_SQL,
+        "positive_clv": negative_clv,
+        "valid_lift_values": lift,
+        "sales_2011_total": PERIOD_REVENUE_FLOOR_CHECK_SQL,
+        "revenue_consistency": REVENUE_RECONCILIATION_SQL,
+        "valid_lifecycle_stages": stages,
+    }
+    suite = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS assertion, (SELECT count(*) FROM ({sql}) v) AS violations"
+        for name, sql in assertions.items())
+    marts = {
+        "sales_transactions": ("line_total", ENRICH_SALES_SQL),
+        "monthly_sales": ("total_revenue", MONTHLY_SALES_SQL),
+        "sales_performance": ("total_revenue", SALES_PERFORMANCE_SQL),
+        "order_value_mix": ("total_revenue", ORDER_VALUE_MIX_SQL),
+        "product_sales_summary": ("total_revenue", PRODUCT_SALES_SUMMARY_SQL),
+        "customer_lifetime_value": ("lifetime_revenue", CUSTOMER_LIFETIME_VALUE_SQL),
+    }
+    fact = f"({ENRICH_SALES_SQL}) f"
+    cross = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart_name, "
+        f"(SELECT CAST(sum({col}) AS DECIMAL(38,6)) FROM ({sql}) m) AS total_revenue, "
+        f"(SELECT CAST(sum(line_total) AS DECIMAL(38,6)) FROM {fact}"
+        f"{' WHERE customer_id IS NOT NULL' if name == 'customer_lifetime_value' else ''})"
+        " AS expected_revenue"
+        for name, (col, sql) in marts.items())
+    return {
+        "negative_clv_check": negative_clv,
+        "lift_check": lift,
+        "sql_assertion_suite": f"SELECT *, violations = 0 AS passed FROM ({suite}) s",
+        "cross_mart_revenue_check": (f"SELECT *, coalesce(total_revenue = expected_revenue, "
+                                     f"false) AS matches FROM ({cross}) c"),
+    }
+
+
+_MART_CHECKS = _mart_check_sqls()
+NEGATIVE_CLV_CHECK_SQL = _MART_CHECKS["negative_clv_check"]
+LIFT_CHECK_SQL = _MART_CHECKS["lift_check"]
+SQL_ASSERTION_SUITE_SQL = _MART_CHECKS["sql_assertion_suite"]
+CROSS_MART_REVENUE_CHECK_SQL = _MART_CHECKS["cross_mart_revenue_check"]
