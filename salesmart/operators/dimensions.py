@@ -24,13 +24,13 @@ def customer_dimension(classified: DataFrame) -> DataFrame:
 
 
 def product_dimension(products: DataFrame, subcategories: DataFrame,
-                      categories: DataFrame) -> DataFrame:
+                      categories: DataFrame, link: str = "subcategory") -> DataFrame:
     """Product attributes, category through the subcategory table, five flags.
 
     ``is_active`` looks at the sell-end date only; the discontinued date that
     ``product_status`` also uses is deliberately ignored here.
     """
-    return with_category(products, subcategories, categories).select(
+    return with_category(products, subcategories, categories, link).select(
         "product_id", "product_name", "product_number", "color", "size", "weight",
         "list_price", "standard_cost", "subcategory_id", "category_id", "category_name",
         "product_status", "price_category",

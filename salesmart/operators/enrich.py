@@ -136,12 +136,28 @@ def _category_lookup(subcategories: DataFrame, categories: DataFrame) -> DataFra
     )
 
 
+CATEGORY_LINKS = ("subcategory", "direct")
+
+
 def with_category(products: DataFrame, subcategories: DataFrame,
-                  categories: DataFrame) -> DataFrame:
-    """Products with ``category_id``, ``category_name`` and ``category_type``
-    reached through the subcategory table.  One row per product."""
-    lookup = _category_lookup(subcategories, categories)
-    return products.join(lookup, "subcategory_id", "left")
+                  categories: DataFrame, link: str = "subcategory") -> DataFrame:
+    """Products with ``category_id``, ``category_name`` and ``category_type``.
+    One row per product.
+
+    ``link="subcategory"`` (the default) follows the product's subcategory to
+    its category.  ``link="direct"`` reproduces the older lookup that matched
+    a product's subcategory id against category ids, for comparing marts
+    built before the subcategory table was used; its names are only right
+    where the two id ranges happen to coincide.
+    """
+    if link == "subcategory":
+        return products.join(_category_lookup(subcategories, categories), "subcategory_id", "left")
+    if link == "direct":
+        cats = categories.select(F.col("category_id").alias("_cat"), "category_name",
+                                 "category_type")
+        return (products.join(cats, products["subcategory_id"] == cats["_cat"], "left")
+                .withColumnRenamed("_cat", "category_id"))
+    raise ValueError(f"link must be one of {CATEGORY_LINKS}, not {link!r}")
 
 
 def margin_band(margin_pct: F.Column) -> F.Column:
@@ -152,10 +168,10 @@ def margin_band(margin_pct: F.Column) -> F.Column:
 
 
 def product_hierarchy(products: DataFrame, subcategories: DataFrame,
-                      categories: DataFrame) -> DataFrame:
+                      categories: DataFrame, link: str = "subcategory") -> DataFrame:
     """Products with their category, margin tier and availability."""
     status, lp = F.col("product_status"), F.col("list_price")
-    return with_category(products, subcategories, categories).select(
+    return with_category(products, subcategories, categories, link).select(
         "product_id", "product_name", "product_number", "subcategory_id", "category_id",
         "category_name", "category_type", "list_price", "standard_cost",
         "gross_margin_percentage", "product_status",
@@ -176,10 +192,10 @@ PRODUCT_BASE_COLUMNS = [
 
 
 def product_pricing_profile(products: DataFrame, subcategories: DataFrame,
-                            categories: DataFrame) -> DataFrame:
+                            categories: DataFrame, link: str = "subcategory") -> DataFrame:
     """Product attributes with category, pricing completeness and margin band."""
     lp, cost = F.col("list_price"), F.col("standard_cost")
-    return with_category(products, subcategories, categories).select(
+    return with_category(products, subcategories, categories, link).select(
         *PRODUCT_BASE_COLUMNS, "gross_margin_percentage", "category_id", "category_name",
         first_match(
             [((lp > 0) & (cost > 0), "Has Complete Pricing"),

@@ -218,3 +218,19 @@ def test_scorecard_scores_stay_in_range(spark):
     scores = [r.performance_score_100 for r in card.collect()]
     assert scores and all(0 <= s <= 100 for s in scores)
     assert card.where(F.col("total_revenue").cast(MONEY_SUM) < 0).count() == 0
+
+
+def test_category_links(spark):
+    from salesmart.operators.enrich import with_category
+    products = spark.createDataFrame([(1, 10), (2, 2), (3, None)],
+                                     "product_id bigint, subcategory_id bigint")
+    subs = spark.createDataFrame([(10, 2), (2, 99)], "subcategory_id bigint, category_id bigint")
+    cats = spark.createDataFrame([(2, "Bikes", "Bikes")],
+                                 "category_id bigint, category_name string, category_type string")
+    via_sub = {r.product_id: r.category_name for r in with_category(products, subs, cats).collect()}
+    assert via_sub == {1: "Bikes", 2: None, 3: None}
+    direct = {r.product_id: r.category_name
+              for r in with_category(products, subs, cats, link="direct").collect()}
+    assert direct == {1: None, 2: "Bikes", 3: None}
+    with pytest.raises(ValueError):
+        with_category(products, subs, cats, link="other")
