@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.exprs import first_match
+from salesmart.functions.joins import bounded_broadcast
 from salesmart.functions.ranking import global_row_number
 from salesmart.operators.performance import trailing_window
 
@@ -133,7 +134,7 @@ def product_associations(sales: DataFrame, products: DataFrame, as_of: dt.date,
         F.col("n_pair").alias("co_occurrence_count"), "support", "confidence_a_to_b",
         "confidence_b_to_a", "lift", association_strength(F.col("lift"))
         .alias("association_strength"))
-    dims = products.select("product_id", "product_name", "category_name")
+    dims = bounded_broadcast(products.select("product_id", "product_name", "category_name"))
     named = (
         named.join(dims.select(F.col("product_id").alias("product_a_key"),
                                F.col("product_name").alias("product_a_name"),
@@ -161,7 +162,7 @@ def category_associations(sales: DataFrame, products: DataFrame, as_of: dt.date,
     but N still counts every window order.  No lift filter.
     """
     window = basket_window(sales, as_of, months)
-    categorized = window.join(products.select("product_id", "category_name"),
+    categorized = window.join(bounded_broadcast(products.select("product_id", "category_name")),
                               "product_id", "left")
     items = basket_items(categorized, "category_name")
     counts = item_counts(items)

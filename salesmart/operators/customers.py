@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.exprs import first_match, pct, as_exact
+from salesmart.functions.joins import bounded_broadcast
 from salesmart.functions.ranking import global_row_number, ntile_of
 from salesmart.operators.facts import MONEY_SUM
 
@@ -72,7 +73,7 @@ def clv_by_territory(clv: DataFrame, customers: DataFrame, territories: DataFram
     """Customers, lifetime revenue and mean monthly value per home territory
     and value segment.  The territory is the customer's current one."""
     home = customers.select(F.col("customer_id").alias("customer_key"), "territory_id")
-    names = territories.select("territory_id", "territory_name", "region")
+    names = bounded_broadcast(territories.select("territory_id", "territory_name", "region"))
     return (
         clv.select("customer_key", "customer_segment", "lifetime_revenue", "monthly_value")
         .join(home, "customer_key", "left")

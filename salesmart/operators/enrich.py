@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.exprs import first_match
+from salesmart.functions.joins import bounded_broadcast
 
 ORDER_VALUE_BANDS = [  # order total due lower bound -> order value label
     (10000, "High Value (10K+)"),
@@ -98,8 +99,12 @@ def enrich_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     Orders are joined to their customer and territory first, since orders are
     several times fewer than lines and one large reseller owns many of them;
     the lines then meet their order on ``order_id``, which both sides are
-    already partitioned by.  Missing dimension rows give NULL attributes.  The
-    territory is the order's, not the customer's.
+    already partitioned by.  Territories and products are broadcast after a
+    size check, so their hot keys never meet in one task; customers grow with
+    the business and join by shuffle, with adaptive execution splitting the
+    partition of a customer that owns a large share of orders.  Missing
+    dimension rows give NULL attributes.  The territory is the order's, not
+    the customer's.
     """
     order_side = (
         orders.select(
@@ -108,7 +113,7 @@ def enrich_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame,
             F.col("revenue_category").alias("order_revenue_category"),
             F.col("total_due").alias("order_total_due"))
         .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
-        .join(territories.select("territory_id", "territory_name", "region"),
+        .join(bounded_broadcast(territories.select("territory_id", "territory_name", "region")),
               "territory_id", "left")
     )
     line_side = lines.select(
@@ -116,7 +121,7 @@ def enrich_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame,
         "line_revenue_category", "quantity_category")
     return (
         line_side.join(order_side, "order_id", "inner")
-        .join(products.select("product_id", "product_name", "subcategory_id"),
+        .join(bounded_broadcast(products.select("product_id", "product_name", "subcategory_id")),
               "product_id", "left")
         .select(*SALES_COLUMNS)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.exprs import as_exact, first_match, growth_pct, pct
+from salesmart.functions.joins import bounded_broadcast
 from salesmart.operators.facts import MONEY_SUM
 
 
@@ -83,7 +84,8 @@ def territory_yearly_growth(sales: DataFrame) -> DataFrame:
 def category_revenue_trend(trend: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue and units per category with growth over the category's
     previous calendar month."""
-    cats = products.select(F.col("product_id").alias("product_key"), "category_name")
+    cats = bounded_broadcast(
+        products.select(F.col("product_id").alias("product_key"), "category_name"))
     monthly = (
         trend.join(cats, "product_key", "left")
         .groupBy("category_name", "year_month")
