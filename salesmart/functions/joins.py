@@ -27,3 +27,32 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key holding at least this share of the rows is joined on its own.
+HOT_KEY_SHARE = 0.01
+
+
+def skew_split_left_join(big: DataFrame, lookup: DataFrame, key: str,
+                         hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+    """``big LEFT JOIN lookup USING (key)`` with hot keys joined apart.
+
+    Keys holding at least ``hot_share`` of ``big``'s rows are found with one
+    map-side-combined count; there can be at most ``1 / hot_share`` of them,
+    so their lookup rows form a table of proven size that is broadcast to the
+    tasks reading those rows.  All other rows (NULL keys included) take the
+    ordinary shuffled join, in which no key is large any more.  ``lookup``
+    must hold at most one row per key.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = big.count()
+    if total == 0:
+        return big.join(lookup, key, "left")
+    hot = [r[key] for r in counts.where(F.col("count") >= hot_share * total)
+           .select(key).collect()]
+    if not hot:
+        return big.join(lookup, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_rows = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
+    cold_rows = big.where(F.col(key).isNull() | ~is_hot).join(lookup, key, "left")
+    return hot_rows.unionByName(cold_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.exprs import first_match
-from salesmart.functions.joins import bounded_broadcast
+from salesmart.functions.joins import bounded_broadcast, skew_split_left_join
 
 ORDER_VALUE_BANDS = [  # order total due lower bound -> order value label
     (10000, "High Value (10K+)"),
@@ -101,18 +101,20 @@ def enrich_sales(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     the lines then meet their order on ``order_id``, which both sides are
     already partitioned by.  Territories and products are broadcast after a
     size check, so their hot keys never meet in one task; customers grow with
-    the business and join by shuffle, with adaptive execution splitting the
-    partition of a customer that owns a large share of orders.  Missing
+    the business and join by shuffle, except the few customers that own a
+    large share of orders, whose rows are joined apart against a broadcast of
+    just those customers.  Missing
     dimension rows give NULL attributes.  The territory is the order's, not
     the customer's.
     """
+    order_cols = orders.select(
+        "order_id", "customer_id", "salesperson_id", "territory_id", "order_date",
+        "order_year", "order_month", "order_quarter", "sales_channel",
+        F.col("revenue_category").alias("order_revenue_category"),
+        F.col("total_due").alias("order_total_due"))
     order_side = (
-        orders.select(
-            "order_id", "customer_id", "salesperson_id", "territory_id", "order_date",
-            "order_year", "order_month", "order_quarter", "sales_channel",
-            F.col("revenue_category").alias("order_revenue_category"),
-            F.col("total_due").alias("order_total_due"))
-        .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
+        skew_split_left_join(order_cols, customers.select("customer_id", "customer_type"),
+                             "customer_id")
         .join(bounded_broadcast(territories.select("territory_id", "territory_name", "region")),
               "territory_id", "left")
     )

@@ -234,3 +234,17 @@ def test_category_links(spark):
     assert direct == {1: None, 2: "Bikes", 3: None}
     with pytest.raises(ValueError):
         with_category(products, subs, cats, link="other")
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from salesmart.functions.joins import skew_split_left_join
+    # One customer holds half of the orders; some orders have no or unknown customer.
+    orders = spark.createDataFrame(
+        [(i, 7 if i % 2 == 0 else (None if i % 7 == 0 else i % 50)) for i in range(1, 2001)],
+        "order_id bigint, customer_id bigint")
+    customers = spark.createDataFrame([(c, f"t{c % 3}") for c in range(0, 40)],
+                                      "customer_id bigint, customer_type string")
+    got = skew_split_left_join(orders, customers, "customer_id")
+    expected = orders.join(customers, "customer_id", "left")
+    assert sorted(map(repr, got.collect())) == sorted(
+        map(repr, expected.select(*got.columns).collect()))
