@@ -37,19 +37,21 @@ def skew_split_left_join(big: DataFrame, lookup: DataFrame, key: str,
                          hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """``big LEFT JOIN lookup USING (key)`` with hot keys joined apart.
 
-    Keys holding at least ``hot_share`` of ``big``'s rows are found with one
-    map-side-combined count; there can be at most ``1 / hot_share`` of them,
-    so their lookup rows form a table of proven size that is broadcast to the
-    tasks reading those rows.  All other rows (NULL keys included) take the
+    Keys holding at least ``hot_share`` of ``big``'s rows are found in one
+    pass with a frequent-items sketch merged across tasks (its estimates only
+    pick which keys to split; the join itself is exact).  There can be at
+    most ``1 / hot_share`` such keys, so their lookup rows form a table of
+    proven size that is broadcast to the tasks reading those rows.  All other rows (NULL keys included) take the
     ordinary shuffled join, in which no key is large any more.  ``lookup``
     must hold at most one row per key.
     """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = big.count()
-    if total == 0:
-        return big.join(lookup, key, "left")
-    hot = [r[key] for r in counts.where(F.col("count") >= hot_share * total)
-           .select(key).collect()]
+    tracked = max(1000, int(10 / hot_share))
+    stats = big.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k({key}, {int(1 / hot_share) + 1}, {tracked})").alias("top"),
+    ).first()
+    hot = [t["item"] for t in (stats["top"] or [])
+           if t["item"] is not None and t["count"] >= hot_share * stats["n"]]
     if not hot:
         return big.join(lookup, key, "left")
     is_hot = F.col(key).isin(hot)
