@@ -96,10 +96,27 @@ def _assertions_over(model: SalesModel, marts: dict[str, DataFrame]) -> DataFram
     return checks.sql_assertion_suite(results)
 
 
+def publish_layer_views(model: SalesModel, layer: str) -> None:
+    """Expose a layer's results as temporary views under their names; the
+    staging and intermediate layers are views, never stored."""
+    views = {
+        "staging": {"clean_customers": model.customers, "clean_orders": model.orders,
+                    "clean_order_lines": model.lines, "clean_territories": model.territories,
+                    "clean_products": model.products, "clean_categories": model.categories},
+        "intermediate": {"classify_customers": model.classified_customers,
+                         "enrich_orders": model.enriched_orders,
+                         "enrich_sales": model.enriched_sales},
+    }[layer]
+    for name, df in views.items():
+        sinks.publish_view(df, name)
+
+
 def daily_refresh(model: SalesModel, target: str) -> DataFrame:
     """Rebuild and publish every mart, store the check results (warning mode)
     and return (mart_name, row_count) per mart."""
     spark = model.spark
+    publish_layer_views(model, "staging")
+    publish_layer_views(model, "intermediate")
     paths, _ = build_marts(model, target, publish=True)
     marts = _stored_marts(spark, paths)
     sinks.publish_table(checks.staging_quality_report(model), target, "staging_quality_report")
@@ -119,15 +136,13 @@ def gated_refresh(model: SalesModel, target: str) -> DataFrame:
     spark = model.spark
     outcome: dict[str, tuple[str, int]] = {}
 
+    publish_layer_views(model, "staging")
     staging_failures = (checks.staging_quality_report(model)
                         .where(F.col("failures") > 0).count())
     outcome["staging"] = ("passed" if staging_failures == 0 else "failed", staging_failures)
 
     if outcome["staging"][0] == "passed":
-        # Intermediate results are views: building them means resolving their plans.
-        resolved = [df.schema for df in (model.classified_customers, model.enriched_orders,
-                                         model.enriched_sales)]
-        assert all(resolved)
+        publish_layer_views(model, "intermediate")
         outcome["intermediate"] = ("passed", 0)
 
     if outcome.get("intermediate", ("",))[0] == "passed":
