@@ -50,11 +50,6 @@ def round_double(c: Column, places: int) -> Column:
     return F.round(c.cast(T.DecimalType(30, 8)), places).cast("double")
 
 
-def exact_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a decimal; NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(num, den)
-
-
 def pct(num: Column, den: Column, places: int = 2) -> Column:
     """r2(100 * num / den) computed on exact decimals; NULL when den is 0."""
     return round_half_up(F.try_divide(num * F.lit(100), den), places)
@@ -74,8 +69,3 @@ def growth_pct(value: Column, base: Column, places: int = 2) -> Column:
 def flag(cond: Column) -> Column:
     """1 when ``cond`` holds, else 0 (NULL gives 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
-def double_mean(c: Column) -> Column:
-    """Mean of a decimal column returned as a double."""
-    return F.avg(c).cast("double")

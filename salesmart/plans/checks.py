@@ -206,8 +206,9 @@ def assertion_results(m: SalesModel, sales: DataFrame, monthly: DataFrame, clv:
         "valid_lift_values": q.check_lift(associations),
         "sales_2011_total": q.check_period_total(sales, ASSERTION_YEAR, ASSERTION_FLOOR),
         "revenue_consistency": q.reconcile_revenue(sales, monthly),
-        "valid_lifecycle_stages": q.check_accepted_values(
-            lifecycle, "lifecycle_stage", list(lifecycle_rule[0].values)),
+        # One row per bad value, as the lifecycle rule of the accepted-values report.
+        "valid_lifecycle_stages": q.accepted_values_report(
+            {"product_lifecycle": lifecycle}, lifecycle_rule),
     }
 
 
@@ -305,8 +306,8 @@ def _mart_check_sqls() -> dict[str, str]:
                     "clv WHERE lifetime_revenue < 0")
     lift = (f"SELECT association_key, product_a_key, product_b_key, lift "
             f"FROM ({PRODUCT_ASSOCIATIONS_SQL}) r WHERE lift <= 1")
-    stages = f"SELECT * FROM ({PRODUCT_LIFECYCLE_SQL}) lc WHERE lifecycle_stage NOT IN " \
-             f"({_values(LIFECYCLE_STAGES)})"
+    stages = f"SELECT DISTINCT lifecycle_stage FROM ({PRODUCT_LIFECYCLE_SQL}) lc " \
+             f"WHERE lifecycle_stage NOT IN ({_values(LIFECYCLE_STAGES)})"
     assertions = {
         "no_duplicate_transactions": DUPLICATE_LINE_CHECK_SQL,
         "positive_line_totals": NEGATIVE_LINE_TOTAL_CHECK_SQL,
