@@ -37,10 +37,12 @@ def basket_window(sales: DataFrame, as_of: dt.date, months: int = 12) -> DataFra
     return trailing_window(sales, as_of, months)
 
 
-def order_total(window_lines: DataFrame) -> DataFrame:
-    """One row, ``n_orders``: distinct orders in the window, single-item ones
-    included."""
-    return window_lines.agg(F.count_distinct("order_id").alias("n_orders"))
+def order_total(window_lines: DataFrame) -> int:
+    """Distinct orders in the window, single-item ones included.
+
+    A single number, computed once and attached to pair rows as a literal.
+    """
+    return window_lines.agg(F.count_distinct("order_id")).first()[0]
 
 
 def basket_items(window_lines: DataFrame, item: str) -> DataFrame:
@@ -86,19 +88,20 @@ def product_pairs(sales: DataFrame, as_of: dt.date, months: int = 12,
     window = basket_window(sales, as_of, months)
     items = basket_items(window, "product_id")
     pairs = pair_counts(items, item_counts(items), min_count)
-    return pairs.crossJoin(F.broadcast(order_total(window))).select(
+    n_orders = F.lit(order_total(window)).cast("bigint")
+    return pairs.select(
         F.col("item_a").alias("product_a_key"), F.col("item_b").alias("product_b_key"),
         F.col("n_pair").alias("co_occurrence_count"),
-        (F.col("n_pair") / F.col("n_orders")).alias("support"))
+        (F.col("n_pair") / n_orders).alias("support"))
 
 
-def _rules(pairs: DataFrame, counts: DataFrame, total: DataFrame) -> DataFrame:
+def _rules(pairs: DataFrame, counts: DataFrame, total: int) -> DataFrame:
     """Pairs with n(a), n(b), N, confidence both ways and lift."""
     a = counts.select(F.col("item").alias("item_a"), F.col("n_item").alias("n_a"))
     b = counts.select(F.col("item").alias("item_b"), F.col("n_item").alias("n_b"))
-    joined = (pairs.join(a, "item_a").join(b, "item_b")
-              .crossJoin(F.broadcast(total)))
-    n_ab, n_a, n_b, n = (F.col(c) for c in ("n_pair", "n_a", "n_b", "n_orders"))
+    joined = pairs.join(a, "item_a").join(b, "item_b")
+    n_ab, n_a, n_b = (F.col(c) for c in ("n_pair", "n_a", "n_b"))
+    n = F.lit(total).cast("bigint")
     return joined.withColumns({
         "support": n_ab / n,
         "confidence_a_to_b": n_ab / n_a,

@@ -1,15 +1,15 @@
 """Staging layer: cleanse each raw table and derive row-level labels.
 
 Every function takes the raw DataFrame and returns a lazy DataFrame; nothing
-is collected.  Deduplication keeps the latest version of a record with one
-``max_by`` aggregate per key, which Spark pre-aggregates on the map side.
+is collected.  Deduplication keeps the latest version of a record with a
+row-number window per key, so unread columns are pruned from the scan.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,16 +20,17 @@ def _latest_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order_by`` tuple.
 
     Rows tied on the whole ordering are identical by the source's promise, so
-    whichever one ``max_by`` keeps is the same row.
+    whichever one is numbered first is the same row.  A row-number window
+    (rather than an aggregate over a struct of every column) lets Catalyst
+    prune the columns no consumer reads, such as long free-text comments.
     """
-    cols = df.columns
-    ordering = F.struct(*[F.col(c) for c in order_by])
-    latest = (
+    latest_first = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order_by])
+    return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
+        .withColumn("_version_rank", F.row_number().over(latest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
     )
-    return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

@@ -65,23 +65,23 @@ def abc_classification(summary: DataFrame, cuts: tuple[float, float] = (80, 95))
 def percentile_tiers(summary: DataFrame, cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
     """Volume and order-frequency tiers against exact interpolated percentiles.
 
-    The four cut points come from one exact ``percentile`` aggregate and are
-    attached to every product through a one-row broadcast.
+    The four cut points come from one exact ``percentile`` aggregate over the
+    product summary and are attached to every product as literals.
     """
     high, mid = cuts
     points = summary.agg(
-        F.percentile("total_quantity_sold", high).alias("_q_high"),
-        F.percentile("total_quantity_sold", mid).alias("_q_mid"),
-        F.percentile("total_orders", high).alias("_f_high"),
-        F.percentile("total_orders", mid).alias("_f_mid"),
-    )
+        F.percentile("total_quantity_sold", high),
+        F.percentile("total_quantity_sold", mid),
+        F.percentile("total_orders", high),
+        F.percentile("total_orders", mid),
+    ).first()
+    q_high, q_mid, f_high, f_mid = (F.lit(v).cast("double") for v in points)
     q, o = F.col("total_quantity_sold"), F.col("total_orders")
-    return summary.crossJoin(F.broadcast(points)).select(
+    return summary.select(
         "product_id", "product_name", "subcategory_id", "total_quantity_sold", "total_orders",
-        first_match([(q >= F.col("_q_high"), "High Volume"), (q >= F.col("_q_mid"), "Medium Volume")],
+        first_match([(q >= q_high, "High Volume"), (q >= q_mid, "Medium Volume")],
                     "Low Volume").alias("volume_category"),
-        first_match([(o >= F.col("_f_high"), "High Frequency"),
-                     (o >= F.col("_f_mid"), "Medium Frequency")],
+        first_match([(o >= f_high, "High Frequency"), (o >= f_mid, "Medium Frequency")],
                     "Low Frequency").alias("frequency_category"),
     )
 

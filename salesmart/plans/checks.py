@@ -227,18 +227,19 @@ def cross_mart_revenue_check(sales: DataFrame, marts: dict[str, DataFrame]) -> D
     """Revenue per mart against the fact's total (lines with a customer for
     the lifetime-value mart); ``matches`` is exact equality."""
     money = "decimal(38,6)"
-    expected_all = sales.agg(F.sum("line_total").cast(money).alias("expected_revenue"))
-    expected_cust = sales.where(F.col("customer_id").isNotNull()).agg(
-        F.sum("line_total").cast(money).alias("expected_revenue"))
+    expected = sales.agg(
+        F.sum("line_total").cast(money),
+        F.sum(F.when(F.col("customer_id").isNotNull(), F.col("line_total"))).cast(money),
+    ).first()
     revenue_col = {"sales_transactions": "line_total", "customer_lifetime_value":
                    "lifetime_revenue"}
     parts = []
     for name, df in marts.items():
         col = revenue_col.get(name, "total_revenue")
-        total = df.agg(F.sum(col).cast(money).alias("total_revenue"))
-        expected = expected_cust if name == "customer_lifetime_value" else expected_all
-        parts.append(total.crossJoin(expected).select(
-            F.lit(name).alias("mart_name"), "total_revenue", "expected_revenue"))
+        value = expected[1] if name == "customer_lifetime_value" else expected[0]
+        parts.append(df.agg(F.sum(col).cast(money).alias("total_revenue")).select(
+            F.lit(name).alias("mart_name"), "total_revenue",
+            F.lit(value).cast(money).alias("expected_revenue")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
