@@ -65,17 +65,16 @@ def abc_classification(summary: DataFrame, cuts: tuple[float, float] = (80, 95))
 def percentile_tiers(summary: DataFrame, cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
     """Volume and order-frequency tiers against exact interpolated percentiles.
 
-    The four cut points come from one exact ``percentile`` aggregate over the
-    product summary and are attached to every product as literals.
+    The four cut points are exact ``percentile`` aggregates over the whole
+    product summary, evaluated as window aggregates so the summary is
+    computed once; the set is bounded by the product catalog.
     """
     high, mid = cuts
-    points = summary.agg(
-        F.percentile("total_quantity_sold", high),
-        F.percentile("total_quantity_sold", mid),
-        F.percentile("total_orders", high),
-        F.percentile("total_orders", mid),
-    ).first()
-    q_high, q_mid, f_high, f_mid = (F.lit(v).cast("double") for v in points)
+    everything = Window.partitionBy()
+    q_high = F.percentile("total_quantity_sold", high).over(everything)
+    q_mid = F.percentile("total_quantity_sold", mid).over(everything)
+    f_high = F.percentile("total_orders", high).over(everything)
+    f_mid = F.percentile("total_orders", mid).over(everything)
     q, o = F.col("total_quantity_sold"), F.col("total_orders")
     return summary.select(
         "product_id", "product_name", "subcategory_id", "total_quantity_sold", "total_orders",
