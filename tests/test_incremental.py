@@ -105,3 +105,46 @@ def test_gated_refresh_stops_at_failed_staging(spark, tiny):
     assert out["staging"][0] == "failed" and out["staging"][1] > 0
     assert out["intermediate"] == ("skipped", 0) and out["marts"] == ("skipped", 0)
     assert sinks.read_published(spark, target, "monthly_sales") is None
+
+
+def _clean_copy(spark, source: str) -> str:
+    """The tiny tables with every row that breaks a staging rule removed."""
+    raw = RawTables.read(spark, source)
+    folder = _scratch()
+    customers = raw.customer.where(F.col("customer_id").isNotNull())
+    single = customers.groupBy("customer_id").count().where("count = 1").select("customer_id")
+    customers = customers.join(single, "customer_id", "left_semi")
+    model = SalesModel(raw)
+    good_orders = (model.enriched_orders
+                   .where(F.col("customer_id").isNotNull() & F.col("total_due").isNotNull())
+                   .join(single, "customer_id", "left_semi").select("order_id"))
+    headers = raw.order_header.join(good_orders, "order_id", "left_semi")
+    lines = (raw.order_detail.dropDuplicates()
+             .where("line_id IS NOT NULL AND product_id IS NOT NULL AND order_quantity > 0 "
+                    "AND unit_price > 0 AND line_total IS NOT NULL")
+             .join(good_orders, "order_id", "left_semi"))
+    once = lines.groupBy("line_id").count().where("count = 1").select("line_id")
+    lines = lines.join(once, "line_id", "left_semi")
+    numbers = raw.product.groupBy("product_number").count().where("count = 1")
+    products = (raw.product.where(F.col("product_name").isNotNull())
+                .join(numbers.select("product_number"), "product_number", "left_semi"))
+    tables = {"sales_order_header": headers, "sales_order_detail": lines,
+              "sales_customer": customers,
+              "sales_territory": raw.territory.where(F.col("territory_name").isNotNull()),
+              "product_master": products, "product_subcategory": raw.subcategory,
+              "product_category": raw.category.where(F.col("category_name").isNotNull())}
+    for name, df in tables.items():
+        df.select(*RawTables.read(spark, source).by_name()[name].columns).write.parquet(
+            f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_gated_refresh_tests_marts_before_publishing(spark, tiny):
+    source = _clean_copy(spark, tiny)
+    target = _scratch()
+    out = {r.layer: (r.status, r.failed_rules)
+           for r in jobs.gated_mart_refresh(spark, source, target).collect()}
+    assert out["staging"] == ("passed", 0) and out["intermediate"] == ("passed", 0)
+    # No sales in 2011, so the yearly revenue floor fails and nothing is published.
+    assert out["marts"][0] == "failed" and out["marts"][1] >= 1
+    assert sinks.read_published(spark, target, "sales_transactions") is None
