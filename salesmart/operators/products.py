@@ -62,12 +62,13 @@ def abc_classification(summary: DataFrame, cuts: tuple[float, float] = (80, 95))
         "abc_category", first_match([(cum <= a_cut, "A"), (cum <= b_cut, "B")], "C"))
 
 
-def percentile_tiers(summary: DataFrame, cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
-    """Volume and order-frequency tiers against exact interpolated percentiles.
+def tier_columns(cuts: tuple[float, float] = (0.8, 0.5)) -> dict[str, F.Column]:
+    """``volume_category`` and ``frequency_category`` against exact
+    interpolated percentiles of all rows.
 
-    The four cut points are exact ``percentile`` aggregates over the whole
-    product summary, evaluated as window aggregates so the summary is
-    computed once; the set is bounded by the product catalog.
+    The four cut points are exact ``percentile`` aggregates evaluated as
+    window aggregates over the whole product set (bounded by the catalog), so
+    the rows they rank are computed once.
     """
     high, mid = cuts
     everything = Window.partitionBy()
@@ -76,25 +77,33 @@ def percentile_tiers(summary: DataFrame, cuts: tuple[float, float] = (0.8, 0.5))
     f_high = F.percentile("total_orders", high).over(everything)
     f_mid = F.percentile("total_orders", mid).over(everything)
     q, o = F.col("total_quantity_sold"), F.col("total_orders")
-    return summary.select(
+    return {
+        "volume_category": first_match(
+            [(q >= q_high, "High Volume"), (q >= q_mid, "Medium Volume")], "Low Volume"),
+        "frequency_category": first_match(
+            [(o >= f_high, "High Frequency"), (o >= f_mid, "Medium Frequency")],
+            "Low Frequency"),
+    }
+
+
+def percentile_tiers(summary: DataFrame, cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
+    """Volume and order-frequency tiers against exact interpolated percentiles."""
+    return summary.withColumns(tier_columns(cuts)).select(
         "product_id", "product_name", "subcategory_id", "total_quantity_sold", "total_orders",
-        first_match([(q >= q_high, "High Volume"), (q >= q_mid, "Medium Volume")],
-                    "Low Volume").alias("volume_category"),
-        first_match([(o >= f_high, "High Frequency"), (o >= f_mid, "Medium Frequency")],
-                    "Low Frequency").alias("frequency_category"),
-    )
+        "volume_category", "frequency_category")
 
 
-def product_portfolio(classified: DataFrame, tiers: DataFrame, as_of: dt.date) -> DataFrame:
+def product_portfolio(classified: DataFrame, as_of: dt.date,
+                      cuts: tuple[float, float] = (0.8, 0.5)) -> DataFrame:
     """Strategy quadrant, recency status and importance scores per product.
 
-    ``importance_score`` keeps the historical weighting (descending percent
-    ranks, so the leader scores 0, and a last term weighted 10);
-    ``importance_score_100`` is 100 x (1 - the ranks weighted 0.4, 0.3, 0.2,
-    0.1), so the leader scores 100.
+    ``classified`` is the ABC classification; volume and frequency tiers are
+    computed on the same rows.  ``importance_score`` keeps the historical
+    weighting (descending percent ranks, so the leader scores 0, and a last
+    term weighted 10); ``importance_score_100`` is 100 x (1 - the ranks
+    weighted 0.4, 0.3, 0.2, 0.1), so the leader scores 100.
     """
-    joined = classified.join(
-        tiers.select("product_id", "volume_category", "frequency_category"), "product_id", "left")
+    joined = classified.withColumns(tier_columns(cuts))
     everything = Window.partitionBy()
 
     def p(c: str) -> F.Column:

@@ -165,8 +165,7 @@ class SalesModel:
 
     @cached_property
     def product_portfolio(self) -> DataFrame:
-        return products.product_portfolio(self.abc_classification, self.percentile_tiers,
-                                          self.as_of)
+        return products.product_portfolio(self.abc_classification, self.as_of)
 
     @cached_property
     def product_monthly_trend(self) -> DataFrame:
