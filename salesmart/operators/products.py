@@ -21,22 +21,42 @@ SUMMARY_KEYS = ["product_id", "product_name", "subcategory_id"]
 def product_sales_summary(sales: DataFrame) -> DataFrame:
     """Per-product revenue, units, orders, reach, line statistics and first and
     last sale.  ``months_active`` counts distinct month numbers, so it stops at
-    12; ``avg_quantity_per_order`` is the mean quantity per line."""
-    return sales.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"),
-        F.sum("order_quantity").cast("bigint").alias("total_quantity_sold"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_line_items"),
+    12; ``avg_quantity_per_order`` is the mean quantity per line.
+
+    Lines are first reduced to one row per (product, order) together with the
+    order's customer, territory and date, reusing the star join's order-id
+    partitioning.  Distinct orders are then a row count and distinct
+    customers the only distinct aggregate; territories, years and months come
+    from sets bounded by the territory list and the calendar.  This avoids
+    Spark's plan for many distinct counts, which copies every line once per
+    distinct column.
+    """
+    order_level = ["order_id", "customer_id", "territory_name", "order_date", "order_year",
+                   "order_month"]
+    per_order = sales.groupBy(*SUMMARY_KEYS, *order_level).agg(
+        F.sum("line_total").alias("_revenue"),
+        F.count("line_total").alias("_revenue_n"),
+        F.sum("order_quantity").alias("_qty"),
+        F.count("order_quantity").alias("_qty_n"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.min("line_total").alias("_min"),
+        F.max("line_total").alias("_max"),
+    )
+    return per_order.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum("_qty").cast("bigint").alias("total_quantity_sold"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("_lines").cast("bigint").alias("total_line_items"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("territory_name").alias("territories_sold"),
-        F.avg("line_total").cast("double").alias("avg_line_value"),
-        F.min("line_total").alias("min_line_value"),
-        F.max("line_total").alias("max_line_value"),
-        F.avg("order_quantity").cast("double").alias("avg_quantity_per_order"),
+        F.size(F.collect_set("territory_name")).cast("bigint").alias("territories_sold"),
+        F.try_divide(F.sum("_revenue").cast("double"), F.sum("_revenue_n")).alias("avg_line_value"),
+        F.min("_min").alias("min_line_value"),
+        F.max("_max").alias("max_line_value"),
+        F.try_divide(F.sum("_qty").cast("double"), F.sum("_qty_n")).alias("avg_quantity_per_order"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_year").alias("years_active"),
-        F.count_distinct("order_month").alias("months_active"),
+        F.size(F.collect_set("order_year")).cast("bigint").alias("years_active"),
+        F.size(F.collect_set("order_month")).cast("bigint").alias("months_active"),
     )
 
 
