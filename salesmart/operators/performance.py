@@ -185,18 +185,30 @@ def trailing_window(sales: DataFrame, as_of: dt.date, months: int) -> DataFrame:
 
 def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:
     """Territory revenue per salesperson over the trailing window, three ranks,
-    ROI class and revenue quartile.  No cost enters the ROI class."""
-    agg = (
+    ROI class and revenue quartile.  No cost enters the ROI class.
+
+    Lines are reduced to orders first (territory, customer and salesperson
+    are order attributes), so distinct orders become a row count.
+    """
+    keys = [F.col("territory_id").alias("territory_key"), "territory_name",
+            F.col("region").alias("country_region")]
+    per_order = (
         trailing_window(sales, as_of, months)
         .where(F.col("territory_id").isNotNull())
-        .groupBy(F.col("territory_id").alias("territory_key"), "territory_name",
-                 F.col("region").alias("country_region"))
+        .groupBy(*keys, "order_id", "customer_id", "salesperson_id")
+        .agg(F.sum("line_total").alias("_revenue"), F.count("line_total").alias("_revenue_n"))
+    )
+    # Salespeople per territory are bounded by the sales staff, so a set
+    # replaces a second distinct count.
+    agg = (
+        per_order.groupBy("territory_key", "territory_name", "country_region")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count(F.lit(1)).alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"),
-            F.avg("line_total").cast("double").alias("avg_order_value"),
-            F.count_distinct("salesperson_id").alias("active_salespeople"),
+            F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+            F.try_divide(F.sum("_revenue").cast("double"), F.sum("_revenue_n"))
+            .alias("avg_order_value"),
+            F.size(F.collect_set("salesperson_id")).cast("bigint").alias("active_salespeople"),
         )
         .withColumn("revenue_per_salesperson",
                     F.try_divide(F.col("total_revenue"),
@@ -228,16 +240,19 @@ def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFra
 def channel_performance(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:
     """Online against reseller totals over the trailing window, with customer
     value and purchase frequency segments."""
-    agg = (
+    per_order = (
         trailing_window(sales, as_of, months)
-        .groupBy("sales_channel")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum("line_total").cast(MONEY_SUM).alias("total_revenue"),
-            F.avg("line_total").cast("double").alias("avg_order_value"),
-            F.sum("order_quantity").cast("bigint").alias("total_units_sold"),
-        )
+        .groupBy("sales_channel", "order_id", "customer_id")
+        .agg(F.sum("line_total").alias("_revenue"), F.count("line_total").alias("_revenue_n"),
+             F.sum("order_quantity").alias("_qty"))
+    )
+    agg = per_order.groupBy("sales_channel").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.try_divide(F.sum("_revenue").cast("double"), F.sum("_revenue_n"))
+        .alias("avg_order_value"),
+        F.sum("_qty").cast("bigint").alias("total_units_sold"),
     )
     customers = as_exact("unique_customers")
     rpc = F.try_divide(F.col("total_revenue"), customers).cast("double")
