@@ -148,3 +148,16 @@ def test_gated_refresh_tests_marts_before_publishing(spark, tiny):
     # No sales in 2011, so the yearly revenue floor fails and nothing is published.
     assert out["marts"][0] == "failed" and out["marts"][1] >= 1
     assert sinks.read_published(spark, target, "sales_transactions") is None
+
+
+def test_mart_quality_report_covers_every_rule(spark, tiny):
+    from salesmart.plans import checks
+    report = jobs.mart_quality_report(spark, tiny)
+    rows = report.collect()
+    assert report.columns == ["table_name", "rule", "column_name", "failures"]
+    assert len(rows) == len(checks.MART_RULES)
+    # Every label the marts produce is one of their accepted values.
+    assert all(r.failures == 0 for r in rows if r.rule == "accepted_values")
+    # Keys the marts promise to be unique are unique.
+    assert all(r.failures == 0 for r in rows
+               if r.rule == "unique" and r.table_name != "sales_transactions")
