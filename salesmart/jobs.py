@@ -46,60 +46,74 @@ def raw_source_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # staging
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current row per customer id, NULL ids dropped."""
     return _model(spark, source_dir).customers
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of each order with dates as dates; undated orders dropped."""
     return _model(spark, source_dir).orders
 
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid distinct order lines with price, discount, volume and revenue bands."""
     return _model(spark, source_dir).lines
 
 
 def clean_territories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Territories with trend, size band, world region, growth and margin %."""
     return _model(spark, source_dir).territories
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with status, price band, gross margin and presence labels."""
     return _model(spark, source_dir).products
 
 
 def clean_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories typed and prioritised by keywords in their names."""
     return _model(spark, source_dir).categories
 
 
 # intermediate
 def classify_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with type, B2B/B2C segment, account and territory status."""
     return _model(spark, source_dir).classified_customers
 
 
 def enrich_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with calendar parts, status name, channel, shipping time and value band."""
     return _model(spark, source_dir).enriched_orders
 
 
 def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The line-grain star join of lines, orders, customers, territories and products."""
     return _model(spark, source_dir).enriched_sales
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with category, margin tier and availability."""
     return _model(spark, source_dir).product_hierarchy
 
 
 def product_pricing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product attributes with category, pricing completeness and margin band."""
     return _model(spark, source_dir).product_pricing_profile
 
 
 # dimensions and facts
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classified customers with four 0/1 presence flags."""
     return _model(spark, source_dir).customer_dimension
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product attributes, category and five 0/1 flags."""
     return _model(spark, source_dir).product_dimension
 
 
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per day from 2000-01-01 to 2030-12-31 with parts and flags."""
     return _model(spark, source_dir).calendar_dimension
 
 
@@ -113,127 +127,157 @@ def sales_transactions(spark: SparkSession, source_dir: str,
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and revenue per month, segment and order value band."""
     return _model(spark, source_dir).monthly_sales
 
 
 def territory_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly territory and channel totals with splits, rank and share in region."""
     return _model(spark, source_dir).territory_quarterly
 
 
 # sales performance
 def sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly segment KPIs, value-band customers, revenue mix and ratios."""
     return _model(spark, source_dir).sales_performance
 
 
 def order_value_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly segment totals with the count and share of orders per value band."""
     return _model(spark, source_dir).order_value_mix
 
 
 def sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth on the previous month present and against a three-row average."""
     return _model(spark, source_dir).sales_growth
 
 
 def period_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank, percentile and share of each segment row in its month and quarter."""
     return _model(spark, source_dir).period_rankings
 
 
 def sales_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Performance class, growth trend and weighted scores per segment month."""
     return _model(spark, source_dir).sales_scorecard
 
 
 def territory_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing 24-month revenue per salesperson, ranks, ROI class and quartile."""
     return _model(spark, source_dir).territory_roi
 
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing 24-month online against reseller totals with segments."""
     return _model(spark, source_dir).channel_performance
 
 
 # products
 def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-product revenue, units, orders, reach and first and last sale."""
     return _model(spark, source_dir).product_sales_summary
 
 
 def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pareto ABC classes with rank, share and cumulative share."""
     return _model(spark, source_dir).abc_classification
 
 
 def percentile_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and frequency tiers against exact percentiles."""
     return _model(spark, source_dir).percentile_tiers
 
 
 def product_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strategy quadrant, recency status and importance scores per product."""
     return _model(spark, source_dir).product_portfolio
 
 
 def product_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and buyers per product and month."""
     return _model(spark, source_dir).product_monthly_trend
 
 
 def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifecycle stage, revenue quintile and performance class per product."""
     return _model(spark, source_dir).product_lifecycle
 
 
 # customers
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime revenue, lifespan, monthly value, segment and decile."""
     return _model(spark, source_dir).customer_lifetime_value
 
 
 def clv_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, lifetime revenue and monthly value per home territory and segment."""
     return _model(spark, source_dir).clv_by_territory
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per first-purchase month still buying in later months."""
     return _model(spark, source_dir).customer_cohort_retention
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of customer versions with validity intervals."""
     return _model(spark, source_dir).customer_history
 
 
 # market basket
 def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing 12-month co-occurrence count and support of product pairs."""
     return _model(spark, source_dir).product_pairs
 
 
 def product_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair rules with confidence, lift above 1, strength and names."""
     return _model(spark, source_dir).product_associations
 
 
 def category_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support, confidence and lift of category pairs."""
     return _model(spark, source_dir).category_associations
 
 
 def frequent_product_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets of any size in enough trailing 12-month orders."""
     return _model(spark, source_dir).frequent_product_itemsets
 
 
 # operations and trends
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly shipping speed and on-time share per channel."""
     return _model(spark, source_dir).shipping_performance
 
 
 def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly gross sales, discount given and net revenue per discount tier."""
     return _model(spark, source_dir).discount_impact
 
 
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly orders and order value per status."""
     return _model(spark, source_dir).order_status_summary
 
 
 def territory_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly territory revenue against the previous calendar year."""
     return _model(spark, source_dir).territory_yearly_growth
 
 
 def category_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category revenue against the previous calendar month."""
     return _model(spark, source_dir).category_revenue_trend
 
 
 def category_abc_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products and revenue per category and ABC class."""
     return _model(spark, source_dir).category_abc_mix
 
 
 def weekday_season_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue on weekdays against weekends and by season."""
     return _model(spark, source_dir).weekday_season_revenue
 
 
@@ -249,53 +293,65 @@ def order_line_quarantine(spark: SparkSession, source_dir: str,
 
 # checks
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking the staging not-null rules, with their keys."""
     return checks.not_null_violations(_model(spark, source_dir))
 
 
 def duplicate_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line ids stored more than once in the sales fact."""
     return checks.duplicate_line_check(_model(spark, source_dir).sales)
 
 
 def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels outside their accepted lists, per rule."""
     return checks.accepted_values_check(_model(spark, source_dir))
 
 
 def orphan_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose customer is not among the staged customers."""
     return checks.orphan_order_check(_model(spark, source_dir))
 
 
 def orphan_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order is not among the staged orders."""
     return checks.orphan_line_check(_model(spark, source_dir))
 
 
 def negative_line_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines with a negative line total."""
     return quality.check_line_totals(_model(spark, source_dir).sales)
 
 
 def future_order_date_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines dated after the run date."""
     m = _model(spark, source_dir)
     return quality.check_no_future_dates(m.sales, m.as_of)
 
 
 def negative_clv_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with negative lifetime revenue."""
     return quality.check_lifetime_value(_model(spark, source_dir).customer_lifetime_value)
 
 
 def lift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Association rules whose lift is not above 1."""
     return quality.check_lift(_model(spark, source_dir).product_associations)
 
 
 def period_revenue_floor_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2011 revenue total when it is below the floor."""
     return quality.check_period_total(_model(spark, source_dir).sales,
                                       checks.ASSERTION_YEAR, checks.ASSERTION_FLOOR)
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months and channels where line and rollup revenue disagree."""
     m = _model(spark, source_dir)
     return quality.reconcile_revenue(m.sales, m.monthly_sales)
 
 
 def cross_mart_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue totals of the fact and the marts built from it."""
     m = _model(spark, source_dir)
     return checks.cross_mart_revenue_check(m.sales, {
         "sales_transactions": m.sales,
@@ -308,6 +364,7 @@ def cross_mart_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per staging column rule."""
     return checks.staging_quality_report(_model(spark, source_dir))
 
 
@@ -320,6 +377,7 @@ def mart_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sql_assertion_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per data assertion, with pass or fail."""
     m = _model(spark, source_dir)
     return checks.sql_assertion_suite(checks.assertion_results(
         m, m.sales, m.monthly_sales, m.customer_lifetime_value, m.product_associations,
@@ -371,6 +429,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str,
 # streaming
 def streaming_order_upsert(spark: SparkSession, source_dir: str,
                            target: str | None = None) -> DataFrame:
+    """Current-orders table kept by a stream of header versions."""
     root = incremental.new_state_root(spark, target, "streaming_order_upsert")
     return upsert_order_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
 
@@ -385,25 +444,30 @@ def _streamed_fact(spark: SparkSession, source_dir: str, target: str | None,
 
 def streaming_sales_fact_append(spark: SparkSession, source_dir: str,
                                 target: str | None = None) -> DataFrame:
+    """Sales fact kept by streams of headers and lines."""
     return _streamed_fact(spark, source_dir, target, "streaming_sales_fact").fact()
 
 
 def streaming_daily_channel_revenue(spark: SparkSession, source_dir: str,
                                     target: str | None = None) -> DataFrame:
+    """Daily channel revenue kept by streams of headers and lines."""
     return _streamed_fact(spark, source_dir, target,
                           "streaming_daily_channel").daily_channel_revenue()
 
 
 # approximate
 def approx_monthly_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buyers per month and channel."""
     return approx.approx_monthly_distinct_customers(_model(spark, source_dir).sales)
 
 
 def approx_quantity_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantity and order-count percentiles of products."""
     return approx.approx_quantity_percentiles(_model(spark, source_dir).product_sales_summary)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate top 20 products by number of lines."""
     return approx.approx_top_products(_model(spark, source_dir).sales)
 
 
