@@ -25,6 +25,7 @@ from collections.abc import Callable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +38,27 @@ INNER_SPACE = re.compile(r"\s (?!\S)")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+@functools.lru_cache(maxsize=1)
+def vocabulary_of(rank_lines: bytes) -> list[bytes]:
+    """The bytes of each token by its id."""
+    ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_lines.splitlines())}
+    return [ranks.get(rank, b"") for rank in range(max(ranks) + 1)]
+
+
 class BytePairEncoder:
     """Encodes text by a table of token bytes and merge ranks."""
 
-    MAX_PIECES = 800_000  # memoised pieces; all are forgotten when so many are held
-    MAX_PAIRS = 1_000_000
+    MAX_PIECES = 150_000
+    MAX_WORDS = 300_000
+    MAX_PAIRS = 500_000
 
     def __init__(self, rank_lines: bytes):
-        self.ranks = {base64.b64decode(token): int(rank)
-                      for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.vocabulary = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            self.vocabulary[rank] = token
+        self.ranks = {token: rank for rank, token in enumerate(vocabulary_of(rank_lines)) if token}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT)
         self.pieces = Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(),
                            self.MAX_PIECES)
-        self.words = Memo(lambda word: self.encode_split(" " + word), self.MAX_PIECES)
+        self.words = Memo(lambda word: self.encode_split(" " + word), self.MAX_WORDS)
         self.fits: dict[tuple[str, str], str] = {}
         self.edges: dict[tuple[str, int], list[tuple[bytes, float]]] = {}
         # Tokens that merging makes, as Latin-1 text, and the halves each was merged from.
@@ -183,21 +188,26 @@ class BytePairEncoder:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids))
-
 
 class Memo(dict):
-    """Values computed on first use; all are forgotten when ``limit`` are held."""
+    """Values computed on first use.
+
+    When ``limit`` are held they become the old generation; of the former old
+    one, those not used since are forgotten.
+    """
 
     def __init__(self, compute: Callable[[str], bytes], limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= 64:
             if len(self) >= self.limit:
+                self.old = self.copy()
                 self.clear()
             self[key] = value
         return value
@@ -229,9 +239,12 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` plus ``decoded``, the UTF-8 bytes that ``token_ids`` stand for."""
-    return map_arrow(tokens, tokens.columns, "decoded binary",
-                     lambda batch: [[encoder_of(ranks).decode(ids or [])
-                                     for ids in batch.column("token_ids").to_pylist()]])
+    def work(batch):
+        column, token = batch.column("token_ids"), vocabulary_of(ranks).__getitem__
+        ids, ends = column.flatten().to_numpy(), np.cumsum([0, *(n or 0 for n in pc.list_value_length(column).to_pylist())])
+        return [[b"".join(map(token, ids[start:end].tolist())) for start, end in zip(ends, ends[1:])]]
+
+    return map_arrow(tokens, tokens.columns, "decoded binary", work)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
