@@ -7,7 +7,7 @@ longest token that is compatible with the one before it, tries its shorter
 prefixes next, and steps back when none fits.  Two tokens are compatible when
 merging their joined bytes by rank gives those two tokens again; a row of
 tokens whose neighbours are all compatible is the one that repeated merging
-yields.  What fits after a token, and whole pieces and words, are memoised.
+yields.  What fits after a token, and whole pieces, are memoised.
 
 Defined cases: NULL and empty texts have no tokens and decode to empty text.
 Text that looks like a special token is ordinary text.
@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 from array import array
 from collections.abc import Callable
 
@@ -34,7 +33,8 @@ from salesmart.llm.documents import map_arrow, read_table, texts
 
 # The split pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-INNER_SPACE = re.compile(r"\s (?!\S)")
+NONE = (1 << 24) - 1  # stands for no token; ids are smaller
+PAIR = 1 << 24
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -48,8 +48,7 @@ def vocabulary_of(rank_lines: bytes) -> list[bytes]:
 class BytePairEncoder:
     """Encodes text by a table of token bytes and merge ranks."""
 
-    MAX_PIECES = 150_000
-    MAX_WORDS = 300_000
+    MAX_PIECES = 500_000
     MAX_PAIRS = 500_000
 
     def __init__(self, rank_lines: bytes):
@@ -58,9 +57,9 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         self.pieces = Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(),
                            self.MAX_PIECES)
-        self.words = Memo(lambda word: self.encode_split(" " + word), self.MAX_WORDS)
-        self.fits: dict[tuple[str, str], str] = {}
-        self.edges: dict[tuple[str, int], list[tuple[bytes, float]]] = {}
+        self.vocabulary = vocabulary_of(rank_lines)
+        self.sizes = list(map(len, self.vocabulary))
+        self.fits: dict[int, int] = {}
         # Tokens that merging makes, as Latin-1 text, and the halves each was merged from.
         self.tokens: dict[str, int] = {}
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
@@ -88,23 +87,22 @@ class BytePairEncoder:
                 ranks[at] = self.ranks.get(parts[at] + parts[at + 1], none)
         return parts
 
-    def edge(self, token: str, side: int) -> list[tuple[bytes, float]]:
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """What stands at one end of a token while it is merged, and the rank that ends each state."""
-        known = self.edges.get((token, side))
-        if known is None:
-            chain_, at = [(token.encode("latin-1"), float("inf"))], token.encode("latin-1")
-            while at in self.halves:
-                until = self.ranks[at]
-                at = self.halves[at][side]
-                chain_.append((at, until))
-            known, latest = [], -1.0
-            for part, until in reversed(chain_):
-                latest = max(latest, until)
-                known.append((part, latest))
-            self.edges[token, side] = known
-        return known
-
-    def compatible(self, left: str, right: str) -> bool:
+        states, until = [], float("inf")
+        while True:
+            states.append((token, until))
+            if token not in self.halves:
+                break
+            until = self.ranks[token]
+            token = self.halves[token][side]
+        latest, ordered = -1.0, []
+        for part, until in reversed(states):
+            latest = max(latest, until)
+            ordered.append((part, latest))
+        return ordered
+
+    def compatible(self, left: bytes, right: bytes) -> bool:
         """Whether merging the joined bytes keeps the border between two tokens.
 
         The border falls if, at some moment, the parts on its two sides merge
@@ -123,17 +121,21 @@ class BytePairEncoder:
                 j += 1
         return True
 
-    def first_token(self, text: str, size: int) -> str:
-        """The longest token of at most ``size`` bytes that ``text`` starts with."""
+    def first_token(self, text: str, size: int) -> int:
+        """The longest token of at most ``size`` bytes that ``text`` starts with, or NONE."""
         while size and text[:size] not in self.tokens:
             size -= 1
-        return text[:size]
+        return self.tokens[text[:size]] if size else NONE
 
-    def fitting(self, last: str, token: str) -> str:
-        """``token``, or the longest token it starts with, that may follow ``last``; else empty."""
-        key = last, token
-        while token and last and not self.compatible(last, token):
-            token = self.first_token(token, len(token) - 1)
+    def shorter(self, token: int) -> int:
+        text = self.vocabulary[token].decode("latin-1")
+        return self.first_token(text, len(text) - 1)
+
+    def fitting(self, last: int, token: int) -> int:
+        """``token``, or the longest token it starts with, that may follow ``last``; else NONE."""
+        key = last * PAIR + token
+        while token != NONE and last != NONE and not self.compatible(self.vocabulary[last], self.vocabulary[token]):
+            token = self.shorter(token)
         if len(self.fits) >= self.MAX_PAIRS:
             self.fits.clear()
         self.fits[key] = token
@@ -142,48 +144,39 @@ class BytePairEncoder:
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text, tokens, fits, span = piece.decode("latin-1"), self.tokens, self.fits, self.longest
+        text, tokens, fits, span, sizes = piece.decode("latin-1"), self.tokens, self.fits, self.longest, self.sizes
         longest_prefix = self.matcher.longest_prefix
-        found: list[str] = []
-        blocked: set[int] = set()
-        at, last, size = 0, "", len(text)
+        found: list[int] = []
+        blocked: set[int] | None = None
+        at, last, size = 0, NONE, len(text)
         while at < size:
             rest = text[at:at + span]
-            token = rest[:longest_prefix(rest)]
-            if token not in tokens:
-                token = self.first_token(token, len(token))
+            reach = longest_prefix(rest)
+            token = tokens.get(rest[:reach])
+            if token is None:
+                token = self.first_token(rest, reach)
             while True:
-                fit = fits.get((last, token))
+                fit = fits.get(last * PAIR + token)
                 if fit is None:
                     fit = self.fitting(last, token)
-                if fit and at + len(fit) in blocked:
-                    token = self.first_token(fit, len(fit) - 1)
-                elif fit:
+                if fit == NONE:  # no encoding of the whole piece has a border here
+                    blocked = blocked or set()
+                    blocked.add(at)
+                    token = found.pop()
+                    at -= sizes[token]
+                    last = found[-1] if found else NONE
+                elif blocked and at + sizes[fit] in blocked:
+                    token = self.shorter(fit)
+                else:
                     found.append(fit)
-                    at += len(fit)
+                    at += sizes[fit]
                     last = fit
                     break
-                else:  # no encoding of the whole piece has a border here
-                    blocked.add(at)
-                    token = found.pop()
-                    at -= len(token)
-                    last = found[-1] if found else ""
-        return [tokens[token] for token in found]
-
-    def encode_split(self, text: str) -> bytes:
-        """Ids of any text, as packed 32-bit integers."""
-        return b"".join([self.pieces[piece] for piece in self.split.findall(text)])
+        return found
 
     def encode_packed(self, text: str) -> bytes:
-        """Like ``encode_split``, looking up whole words where the text allows it.
-
-        A space belongs to the word after it, so pieces never cross the border
-        before a space, unless that space stands inside a run of white space.
-        """
-        if INNER_SPACE.search(text):
-            return self.encode_split(text)
-        first, *words = text.split(" ")
-        return self.encode_split(first) + b"".join([self.words[word] for word in words])
+        """The ids of a text as packed 32-bit integers."""
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), np.int32).tolist()

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from salesmart.session import checkpoint_dir
 
+# Rows handled at once in a task; long texts make larger steps costly in memory.
+ROWS = 1000
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -48,7 +50,7 @@ def map_arrow(df: DataFrame, keep: Iterable[str], added: str,
     types = list(to_arrow_schema(new).types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             made = [values if isinstance(values, pa.Array) else pa.array(values, type=kind)
                     for values, kind in zip(work(batch), types)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + made, schema.names)
