@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from array import array
 from collections.abc import Callable
 
@@ -35,6 +36,7 @@ from salesmart.llm.documents import map_arrow, read_table, texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = (1 << 24) - 1  # stands for no token; ids are smaller
 PAIR = 1 << 24
+INNER_SPACE = re.compile(r"\s (?!\S)")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -48,7 +50,8 @@ def vocabulary_of(rank_lines: bytes) -> list[bytes]:
 class BytePairEncoder:
     """Encodes text by a table of token bytes and merge ranks."""
 
-    MAX_PIECES = 500_000
+    MAX_PIECES = 50_000
+    MAX_WORDS = 700_000
     MAX_PAIRS = 500_000
 
     def __init__(self, rank_lines: bytes):
@@ -57,6 +60,7 @@ class BytePairEncoder:
         self.split = regex.compile(SPLIT)
         self.pieces = Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(),
                            self.MAX_PIECES)
+        self.words = Memo(self.encode_word, self.MAX_WORDS)
         self.vocabulary = vocabulary_of(rank_lines)
         self.sizes = list(map(len, self.vocabulary))
         self.fits: dict[int, int] = {}
@@ -174,9 +178,26 @@ class BytePairEncoder:
                     break
         return found
 
+    def encode_word(self, word: str) -> bytes:
+        """Packed ids of a space and the word after it."""
+        pieces = self.split.findall(" " + word)
+        if len(pieces) == 1:
+            return array("i", self.encode_piece(pieces[0].encode())).tobytes()
+        return b"".join(map(self.piece_ids, pieces))
+
+    def piece_ids(self, piece: str) -> bytes:
+        return self.words[piece[1:]] if piece[0] == " " else self.pieces[piece]
+
     def encode_packed(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
+        """The ids of a text as packed 32-bit integers.
+
+        A space belongs to the word after it, so no piece crosses the border
+        before a space, unless that space stands inside a run of white space.
+        """
+        if INNER_SPACE.search(text):
+            return b"".join(map(self.piece_ids, self.split.findall(text)))
+        first, *words = text.split(" ")
+        return b"".join([*map(self.piece_ids, self.split.findall(first)), *map(self.words.__getitem__, words)])
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), np.int32).tolist()

@@ -40,7 +40,7 @@ class TokenTree:
         self.encoded = 0  # characters encoded again by edits
 
     def count(self, pieces: list[str]) -> int:
-        return sum(len(self.encoder.pieces[piece]) for piece in pieces) // 4
+        return sum(len(self.encoder.piece_ids(piece)) for piece in pieces) // 4
 
     def add_up(self, node: int) -> None:
         self.chars[node] = self.chars[2 * node] + self.chars[2 * node + 1]
