@@ -87,8 +87,8 @@ class CrossParser:
                 if out:
                     table[state, self.symbol[list(out)]] = list(out.values())
             table = np.where(table > 0, (table + base) * self.width, 0).astype(np.int32)
-            # A byte that starts no phrase is a phrase of its own.
-            first[k] = np.where(table[ROOT] > 0, table[ROOT], (base + ROOT) * self.width)
+            # A byte that starts no phrase is one of its own: unused state 0 leads nowhere.
+            first[k] = np.where(table[ROOT] > 0, table[ROOT], base * self.width)
             moves.append(table)
             base += len(step)
         self.moves, self.first = np.concatenate(moves).ravel(), first

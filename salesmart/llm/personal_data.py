@@ -44,7 +44,7 @@ CANDIDATES = {
     "phone": re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     "iban": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     "identity": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+-])[A-Za-z0-9_+-]{20,}+"),
 }
 # Words before a candidate that announce its kind, and words that rule it out.
 ANNOUNCED = {
@@ -101,10 +101,8 @@ def strict_format(kind: str, value: str) -> str:
         return YES if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 else NO
     if kind == "identity":
         return NO if value[:3] in ("000", "666") or value[0] == "9" or value[4:6] == "00" else YES
-    digits = sum(c.isdigit() for c in value)
-    if digits < 3 or digits == len(value):
-        return NO
-    return YES if len(set(value)) >= 10 else NONE
+    # Keys have no fixed form; the check can only rule out plain words and numbers.
+    return NONE if 3 <= sum(c.isdigit() for c in value) < len(value) and len(set(value)) >= 8 else NO
 
 
 def candidates(text: str) -> Iterator[tuple[int, int, int, tuple[str, ...]]]:
