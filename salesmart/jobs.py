@@ -5,7 +5,8 @@ These are the entry points a scheduler or notebook calls.  Each builds a
 ``SalesModel`` over the raw tables and asks for one result, so Catalyst sees
 the whole plan from Parquet scan to mart.  Results that are published as
 tables (the sales fact, the daily refresh) write to ``target`` when given,
-else to ``salesmart.sources.sinks.default_target``.
+else to ``salesmart.sources.sinks.default_target``.  Jobs with trailing
+windows or a run date in their result take it as ``as_of``.
 """
 
 from __future__ import annotations
@@ -25,17 +26,9 @@ from salesmart.sources.raw import RawTables, source_load_report
 from salesmart.streaming.sales_stream import StreamingFact, upsert_order_stream
 
 
-_MODELS: dict[tuple[int, dt.date], SalesModel] = {}
-
-
 def _model(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SalesModel:
-    """The model over ``source_dir``; jobs run in one application share its
-    analyzed plans as long as the raw tables are unchanged."""
-    raw = RawTables.load(spark, source_dir)
-    key = (id(raw), as_of)
-    if key not in _MODELS:
-        _MODELS[key] = SalesModel(raw, as_of)
-    return _MODELS[key]
+    """The model over the tables in ``source_dir``, with windows ending at ``as_of``."""
+    return SalesModel(RawTables.load(spark, source_dir), as_of)
 
 
 # sources
@@ -162,14 +155,16 @@ def sales_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).sales_scorecard
 
 
-def territory_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+def territory_roi(spark: SparkSession, source_dir: str,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Trailing 24-month revenue per salesperson, ranks, ROI class and quartile."""
-    return _model(spark, source_dir).territory_roi
+    return _model(spark, source_dir, as_of).territory_roi
 
 
-def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def channel_performance(spark: SparkSession, source_dir: str,
+                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Trailing 24-month online against reseller totals with segments."""
-    return _model(spark, source_dir).channel_performance
+    return _model(spark, source_dir, as_of).channel_performance
 
 
 # products
@@ -188,9 +183,10 @@ def percentile_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).percentile_tiers
 
 
-def product_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_portfolio(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Strategy quadrant, recency status and importance scores per product."""
-    return _model(spark, source_dir).product_portfolio
+    return _model(spark, source_dir, as_of).product_portfolio
 
 
 def product_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,20 +194,23 @@ def product_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).product_monthly_trend
 
 
-def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_lifecycle(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Lifecycle stage, revenue quintile and performance class per product."""
-    return _model(spark, source_dir).product_lifecycle
+    return _model(spark, source_dir, as_of).product_lifecycle
 
 
 # customers
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Lifetime revenue, lifespan, monthly value, segment and decile."""
-    return _model(spark, source_dir).customer_lifetime_value
+    return _model(spark, source_dir, as_of).customer_lifetime_value
 
 
-def clv_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+def clv_by_territory(spark: SparkSession, source_dir: str,
+                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers, lifetime revenue and monthly value per home territory and segment."""
-    return _model(spark, source_dir).clv_by_territory
+    return _model(spark, source_dir, as_of).clv_by_territory
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,24 +224,28 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # market basket
-def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_pairs(spark: SparkSession, source_dir: str,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Trailing 12-month co-occurrence count and support of product pairs."""
-    return _model(spark, source_dir).product_pairs
+    return _model(spark, source_dir, as_of).product_pairs
 
 
-def product_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_associations(spark: SparkSession, source_dir: str,
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Pair rules with confidence, lift above 1, strength and names."""
-    return _model(spark, source_dir).product_associations
+    return _model(spark, source_dir, as_of).product_associations
 
 
-def category_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_associations(spark: SparkSession, source_dir: str,
+                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Support, confidence and lift of category pairs."""
-    return _model(spark, source_dir).category_associations
+    return _model(spark, source_dir, as_of).category_associations
 
 
-def frequent_product_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+def frequent_product_itemsets(spark: SparkSession, source_dir: str,
+                              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Product sets of any size in enough trailing 12-month orders."""
-    return _model(spark, source_dir).frequent_product_itemsets
+    return _model(spark, source_dir, as_of).frequent_product_itemsets
 
 
 # operations and trends
@@ -302,9 +305,10 @@ def duplicate_line_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.duplicate_line_check(_model(spark, source_dir).sales)
 
 
-def accepted_values_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def accepted_values_check(spark: SparkSession, source_dir: str,
+                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Labels outside their accepted lists, per rule."""
-    return checks.accepted_values_check(_model(spark, source_dir))
+    return checks.accepted_values_check(_model(spark, source_dir, as_of))
 
 
 def orphan_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,20 +326,23 @@ def negative_line_total_check(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.check_line_totals(_model(spark, source_dir).sales)
 
 
-def future_order_date_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def future_order_date_check(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Fact lines dated after the run date."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, as_of)
     return quality.check_no_future_dates(m.sales, m.as_of)
 
 
-def negative_clv_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def negative_clv_check(spark: SparkSession, source_dir: str,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers with negative lifetime revenue."""
-    return quality.check_lifetime_value(_model(spark, source_dir).customer_lifetime_value)
+    return quality.check_lifetime_value(_model(spark, source_dir, as_of).customer_lifetime_value)
 
 
-def lift_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def lift_check(spark: SparkSession, source_dir: str,
+               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Association rules whose lift is not above 1."""
-    return quality.check_lift(_model(spark, source_dir).product_associations)
+    return quality.check_lift(_model(spark, source_dir, as_of).product_associations)
 
 
 def period_revenue_floor_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,9 +357,10 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.reconcile_revenue(m.sales, m.monthly_sales)
 
 
-def cross_mart_revenue_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def cross_mart_revenue_check(spark: SparkSession, source_dir: str,
+                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue totals of the fact and the marts built from it."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, as_of)
     return checks.cross_mart_revenue_check(m.sales, {
         "sales_transactions": m.sales,
         "monthly_sales": m.monthly_sales,
@@ -368,41 +376,43 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.staging_quality_report(_model(spark, source_dir))
 
 
-def mart_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_quality_report(spark: SparkSession, source_dir: str,
+                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Mart column rules over marts built from the raw tables."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, as_of)
     return checks.mart_quality_report({name: build(m) for name, build in
                                        [("sales_transactions", lambda x: x.sales),
                                         *refresh.MART_BUILDERS.items()]})
 
 
-def sql_assertion_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def sql_assertion_suite(spark: SparkSession, source_dir: str,
+                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Violations per data assertion, with pass or fail."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, as_of)
     return checks.sql_assertion_suite(checks.assertion_results(
         m, m.sales, m.monthly_sales, m.customer_lifetime_value, m.product_associations,
         m.product_lifecycle))
 
 
 # refreshes
-def daily_mart_refresh(spark: SparkSession, source_dir: str,
-                       target: str | None = None) -> DataFrame:
+def daily_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild and publish all fourteen marts; (mart_name, row_count)."""
-    return refresh.daily_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+    return refresh.daily_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
 
 
-def gated_mart_refresh(spark: SparkSession, source_dir: str,
-                       target: str | None = None) -> DataFrame:
+def gated_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Build-test-proceed refresh; (layer, status, failed_rules)."""
-    return refresh.gated_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+    return refresh.gated_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
 
 
-def mart_refresh_restart(spark: SparkSession, source_dir: str,
-                         target: str | None = None) -> DataFrame:
+def mart_refresh_restart(spark: SparkSession, source_dir: str, target: str | None = None,
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rerun of the daily refresh into a target that may hold leftovers of a
     stopped attempt.  Unpublished versions are never read, so the rerun
     publishes exactly one complete version per mart."""
-    return refresh.daily_refresh(_model(spark, source_dir), target or sinks.default_target(spark))
+    return refresh.daily_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
 
 
 def order_header_merge(spark: SparkSession, source_dir: str,
@@ -472,12 +482,14 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # learned scores
-def customer_churn_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_churn_scoring(spark: SparkSession, source_dir: str,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Churn probability per customer, learned from the six months before the
     run date."""
-    return _model(spark, source_dir).customer_churn_scoring
+    return _model(spark, source_dir, as_of).customer_churn_scoring
 
 
-def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Units per product for the three months after the run date's month."""
-    return _model(spark, source_dir).product_demand_forecast
+    return _model(spark, source_dir, as_of).product_demand_forecast

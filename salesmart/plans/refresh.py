@@ -90,7 +90,7 @@ def mart_row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int
 def _assertions_over(model: SalesModel, marts: dict[str, DataFrame]) -> DataFrame:
     sales = marts[FACT]
     results = checks.assertion_results(
-        model, sales, model.with_stored_sales(sales).monthly_sales,
+        model, sales, marts["monthly_sales"],
         marts["customer_lifetime_value"], marts["product_associations"],
         marts["product_lifecycle"])
     return checks.sql_assertion_suite(results)

@@ -66,16 +66,11 @@ class RawTables:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "RawTables":
-        """The raw tables under ``location``, reusing the analyzed scans of an
-        earlier call in the same application while no table has changed."""
-        key = (spark.sparkContext.applicationId, location.rstrip("/"),
-               _fingerprint(spark, location))
-        if key not in _LOADED:
-            _LOADED[key] = cls.read(spark, location)
-        return _LOADED[key]
+        """The raw tables under ``location`` as they are now.
 
-    @classmethod
-    def read(cls, spark: SparkSession, location: str) -> "RawTables":
+        Files are listed anew on every call, so files that landed since an
+        earlier call are read.
+        """
         return cls(
             order_header=load_source(spark, "sales_order_header", location),
             order_detail=load_source(spark, "sales_order_detail", location),
@@ -98,26 +93,6 @@ class RawTables:
         }
 
 
-_LOADED: dict[tuple, RawTables] = {}
-
-
-def _fingerprint(spark: SparkSession, location: str) -> tuple:
-    """Modification time and size of every raw table path: a table that
-    gains, loses or rewrites files changes its fingerprint."""
-    sc = spark.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    out = []
-    for name in RAW_TABLES:
-        path = sc._jvm.org.apache.hadoop.fs.Path(source_path(location, name))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out.append((name, None))
-            continue
-        status = fs.getFileStatus(path)
-        out.append((name, status.getModificationTime(), status.getLen()))
-    return tuple(out)
-
-
 def source_load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows read and rows lacking their identifying (first) column, per table.
 

@@ -109,7 +109,7 @@ def test_gated_refresh_stops_at_failed_staging(spark, tiny):
 
 def _clean_copy(spark, source: str) -> str:
     """The tiny tables with every row that breaks a staging rule removed."""
-    raw = RawTables.read(spark, source)
+    raw = RawTables.load(spark, source)
     folder = _scratch()
     customers = raw.customer.where(F.col("customer_id").isNotNull())
     single = customers.groupBy("customer_id").count().where("count = 1").select("customer_id")
@@ -134,7 +134,7 @@ def _clean_copy(spark, source: str) -> str:
               "product_master": products, "product_subcategory": raw.subcategory,
               "product_category": raw.category.where(F.col("category_name").isNotNull())}
     for name, df in tables.items():
-        df.select(*RawTables.read(spark, source).by_name()[name].columns).write.parquet(
+        df.select(*RawTables.load(spark, source).by_name()[name].columns).write.parquet(
             f"{folder}/{name}.parquet")
     return folder
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.sources.raw import SchemaMismatch, load_source, source_load_report
+from salesmart import jobs
+from salesmart.sources.raw import SchemaMismatch, load_source, source_load_report, source_path
+from salesmart.sources.schemas import RAW_TABLES
 
 
 def _folder_with(spark, df, name: str) -> str:
@@ -45,3 +48,21 @@ def test_load_report_counts_duplicates_and_null_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "k bigint, v string")
     row = source_load_report({"t": df}).first()
     assert (row.table_name, row.row_count, row.null_key_rows) == ("t", 3, 1)
+
+
+def test_files_added_between_two_calls_are_read(spark, tiny):
+    raw = {name: spark.read.parquet(source_path(tiny, name)) for name in RAW_TABLES}
+    folder = tempfile.mkdtemp(prefix="salesmart-source-")
+    for name, df in raw.items():
+        df.write.parquet(source_path(folder, name))
+    count = lambda: {r["table_name"]: r["row_count"] for r in jobs.raw_source_load(spark, folder).collect()}
+    before = count()["sales_customer"]
+    raw["sales_customer"].write.mode("append").parquet(source_path(folder, "sales_customer"))
+    assert count()["sales_customer"] == 2 * before
+
+
+def test_the_run_date_moves_windows_and_stamps(spark, tiny):
+    past = dt.date(2022, 6, 30)
+    then, now = (jobs.territory_roi(spark, tiny, **given) for given in ({"as_of": past}, {}))
+    assert {r["updated_at"] for r in then.select("updated_at").collect()} == {past}
+    assert then.drop("updated_at").exceptAll(now.drop("updated_at")).count() > 0
