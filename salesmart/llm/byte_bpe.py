@@ -51,7 +51,7 @@ class BytePairEncoder:
     """Encodes text by a table of token bytes and merge ranks."""
 
     MAX_PIECES = 50_000
-    MAX_WORDS = 700_000
+    MAX_WORDS = 400_000
     MAX_PAIRS = 500_000
 
     def __init__(self, rank_lines: bytes):
