@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.documents import map_arrow, read_table, texts
+from salesmart.llm.documents import map_arrow, read_table, release_with, texts
 
 # The split pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -229,7 +229,8 @@ class Memo(dict):
 
 @functools.lru_cache(maxsize=1)
 def encoder_of(rank_lines: bytes) -> BytePairEncoder:
-    """One encoder per Python worker, kept between tasks."""
+    """One encoder per Python worker, kept between tasks of the same work."""
+    release_with(encoder_of.cache_clear)
     return BytePairEncoder(rank_lines)
 
 
@@ -239,18 +240,29 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def packed_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``docs`` without ``text``, plus ``token_ids``."""
     def work(batch):
-        encode = encoder_of(ranks).encode_packed
-        packed = [encode(text) for text in texts(batch)]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array(np.frombuffer(b"".join(packed), np.int32)))]
+        return [packed_lists([encoder_of(ranks).encode_packed(text) for text in texts(batch)])]
 
     return map_arrow(docs, [c for c in docs.columns if c != "text"], "token_ids array<int>", work)
 
 
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``encode_documents`` plus ``decoded``, in one pass that keeps the encoder's memos in fewer workers."""
+    def work(batch):
+        encoder, token = encoder_of(ranks), vocabulary_of(ranks).__getitem__
+        packed = [encoder.encode_packed(text) for text in texts(batch)]
+        return [packed_lists(packed), [b"".join(map(token, np.frombuffer(ids, np.int32).tolist())) for ids in packed]]
+
+    return map_arrow(docs, [c for c in docs.columns if c != "text"], "token_ids array<int>, decoded binary", work)
+
+
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` plus ``decoded``, the UTF-8 bytes that ``token_ids`` stand for."""
     def work(batch):
@@ -265,7 +277,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of their decoding."""
     ranks = read_ranks()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

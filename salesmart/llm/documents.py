@@ -36,6 +36,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_worker = {"work": "", "release": []}
+
+
+def release_with(clear: Callable[[], None]) -> None:
+    """Calls ``clear`` when this Python worker turns to other work, to free memory kept between tasks."""
+    _worker["release"].append(clear)
+
+
+def start_work(name: str) -> None:
+    if _worker["work"] != name:
+        while _worker["release"]:
+            _worker["release"].pop()()
+        _worker["work"] = name
+
+
 def map_arrow(df: DataFrame, keep: Iterable[str], added: str,
               work: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Columns ``keep`` of ``df`` plus those that ``work`` computes per batch.
@@ -50,6 +65,7 @@ def map_arrow(df: DataFrame, keep: Iterable[str], added: str,
     types = list(to_arrow_schema(new).types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_work(f"{work.__module__}.{work.__qualname__}")
         for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             made = [values if isinstance(values, pa.Array) else pa.array(values, type=kind)
                     for values, kind in zip(work(batch), types)]

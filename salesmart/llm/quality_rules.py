@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.joins import bounded_broadcast
-from salesmart.llm.documents import change_documents, map_arrow, read_table, stored, texts
+from salesmart.llm.documents import change_documents, map_arrow, read_table, start_work, stored, texts
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -72,6 +72,7 @@ def host_lines(docs: DataFrame) -> DataFrame:
     One row with a NULL line stands for the document itself.
     """
     def run(batches):
+        start_work("host lines")
         for batch in batches:
             rows, lines, contents = [], [], []
             for row, text in enumerate(texts(batch)):
