@@ -57,6 +57,7 @@ class BytePairEncoder:
     def __init__(self, rank_lines: bytes):
         self.ranks = {token: rank for rank, token in enumerate(vocabulary_of(rank_lines)) if token}
         self.longest = max(map(len, self.ranks))
+        self.window = 4 * self.longest  # bytes matched at once
         self.split = regex.compile(SPLIT)
         self.pieces = Memo(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(),
                            self.MAX_PIECES)
@@ -67,14 +68,16 @@ class BytePairEncoder:
         # Tokens that merging makes, as Latin-1 text, and the halves each was merged from.
         self.tokens: dict[str, int] = {}
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
-        self.matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self.matcher = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             parts = self.merge(token, 2)
             if len(parts) <= 2:
                 self.tokens[token.decode("latin-1")] = rank
-                self.matcher.add_word(token.decode("latin-1"))
+                self.matcher.add_word(token.decode("latin-1"), rank)
                 if len(parts) == 2:
                     self.halves[token] = parts[0], parts[1]
+        self.matcher.make_automaton()
+        self.shorter = [self.longest_start(token.decode("latin-1")) for token in self.vocabulary]
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
         """Merges the lowest-ranked neighbours while any can be and over ``until`` parts are left."""
@@ -125,62 +128,67 @@ class BytePairEncoder:
                 j += 1
         return True
 
-    def first_token(self, text: str, size: int) -> int:
-        """The longest token of at most ``size`` bytes that ``text`` starts with, or NONE."""
-        while size and text[:size] not in self.tokens:
-            size -= 1
-        return self.tokens[text[:size]] if size else NONE
-
-    def shorter(self, token: int) -> int:
-        text = self.vocabulary[token].decode("latin-1")
-        return self.first_token(text, len(text) - 1)
+    def longest_start(self, text: str) -> int:
+        """The longest token, shorter than ``text``, that it starts with, or NONE."""
+        return next((self.tokens[text[:size]] for size in range(len(text) - 1, 0, -1) if text[:size] in self.tokens),
+                    NONE)
 
     def fitting(self, last: int, token: int) -> int:
         """``token``, or the longest token it starts with, that may follow ``last``; else NONE."""
         key = last * PAIR + token
-        while token != NONE and last != NONE and not self.compatible(self.vocabulary[last], self.vocabulary[token]):
-            token = self.shorter(token)
-        if len(self.fits) >= self.MAX_PAIRS:
-            self.fits.clear()
-        self.fits[key] = token
-        return token
+        fit = self.fits.get(key)
+        if fit is None:
+            fit = token
+            while fit != NONE and last != NONE and not self.compatible(self.vocabulary[last], self.vocabulary[fit]):
+                fit = self.shorter[fit]
+            if len(self.fits) >= self.MAX_PAIRS:
+                self.fits.clear()
+            self.fits[key] = fit
+        return fit
 
     def encode_piece(self, piece: bytes) -> list[int]:
+        """Takes longest matches while they fit; where one does not, a shorter one, or steps back."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text, tokens, fits, span, sizes = piece.decode("latin-1"), self.tokens, self.fits, self.longest, self.sizes
-        longest_prefix = self.matcher.longest_prefix
+        text, fits, sizes, matches = piece.decode("latin-1"), self.fits, self.sizes, self.matcher.iter_long
         found: list[int] = []
-        blocked: set[int] | None = None
+        blocked: set[int] = set()  # places where no encoding of the whole piece has a border
         at, last, size = 0, NONE, len(text)
         while at < size:
-            rest = text[at:at + span]
-            reach = longest_prefix(rest)
-            token = tokens.get(rest[:reach])
-            if token is None:
-                token = self.first_token(rest, reach)
-            while True:
+            start = at
+            # A match that starts later could be cut short by the end of the window.
+            safe = size if size - start <= self.window else start + self.window - self.longest
+            for end, token in matches(text[start:start + self.window]):
+                if at > safe:
+                    break
                 fit = fits.get(last * PAIR + token)
                 if fit is None:
                     fit = self.fitting(last, token)
-                if fit == NONE:  # no encoding of the whole piece has a border here
-                    blocked = blocked or set()
-                    blocked.add(at)
-                    token = found.pop()
-                    at -= sizes[token]
-                    last = found[-1] if found else NONE
-                elif blocked and at + sizes[fit] in blocked:
-                    token = self.shorter(fit)
-                else:
-                    found.append(fit)
-                    at += sizes[fit]
-                    last = fit
-                    break
+                if fit == token and start + end + 1 not in blocked:
+                    found.append(token)
+                    at, last = start + end + 1, token
+                    continue
+                while fit == NONE or at + sizes[fit] in blocked:
+                    if fit == NONE:
+                        blocked.add(at)
+                        fit = found.pop()
+                        at -= sizes[fit]
+                        last = found[-1] if found else NONE
+                    else:
+                        fit = self.fitting(last, self.shorter[fit])
+                found.append(fit)
+                at, last = at + sizes[fit], fit
+                break
         return found
 
     def encode_word(self, word: str) -> bytes:
         """Packed ids of a space and the word after it."""
-        pieces = self.split.findall(" " + word)
+        if word.isalpha():
+            pieces = [" " + word]
+        elif word[:-1].isalpha() and word.isascii():
+            pieces = [" " + word[:-1], word[-1]]
+        else:
+            pieces = self.split.findall(" " + word)
         if len(pieces) == 1:
             return array("i", self.encode_piece(pieces[0].encode())).tobytes()
         return b"".join(map(self.piece_ids, pieces))
