@@ -12,6 +12,7 @@ windows or a run date in their result take it as ``as_of``.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -402,9 +403,12 @@ def daily_mart_refresh(spark: SparkSession, source_dir: str, target: str | None
 
 
 def gated_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
-                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Build-test-proceed refresh; (layer, status, failed_rules)."""
-    return refresh.gated_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
+                       as_of: dt.date = DEFAULT_AS_OF, year: int = checks.ASSERTION_YEAR,
+                       floor: Decimal | int = checks.ASSERTION_FLOOR) -> DataFrame:
+    """Build-test-proceed refresh; (layer, status, failed_rules).  Marts are
+    published only if, among other checks, ``year`` sold for at least ``floor``."""
+    return refresh.gated_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark),
+                                 year, floor)
 
 
 def mart_refresh_restart(spark: SparkSession, source_dir: str, target: str | None = None,

@@ -195,8 +195,10 @@ ASSERTION_FLOOR = Decimal(1_000_000)
 
 
 def assertion_results(m: SalesModel, sales: DataFrame, monthly: DataFrame, clv: DataFrame,
-                      associations: DataFrame, lifecycle: DataFrame) -> dict[str, DataFrame]:
-    """Violating rows of each SQL assertion, by assertion name."""
+                      associations: DataFrame, lifecycle: DataFrame, year: int = ASSERTION_YEAR,
+                      floor: Decimal | int = ASSERTION_FLOOR) -> dict[str, DataFrame]:
+    """Violating rows of each SQL assertion, by assertion name; ``year`` must
+    have sold for at least ``floor``."""
     lifecycle_rule = [r for r in ACCEPTED_VALUE_RULES if r.table == "product_lifecycle"]
     return {
         "no_duplicate_transactions": duplicate_line_check(sales),
@@ -204,7 +206,7 @@ def assertion_results(m: SalesModel, sales: DataFrame, monthly: DataFrame, clv:
         "order_dates_not_future": q.check_no_future_dates(sales, m.as_of),
         "positive_clv": q.check_lifetime_value(clv),
         "valid_lift_values": q.check_lift(associations),
-        "sales_2011_total": q.check_period_total(sales, ASSERTION_YEAR, ASSERTION_FLOOR),
+        f"sales_{year}_total": q.check_period_total(sales, year, floor),
         "revenue_consistency": q.reconcile_revenue(sales, monthly),
         # One row per bad value, as the lifecycle rule of the accepted-values report.
         "valid_lifecycle_stages": q.accepted_values_report(

@@ -18,6 +18,7 @@ attempt's leftovers and produces exactly one complete version per mart.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,12 +88,12 @@ def mart_row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int
     return {name: sinks.read_version(spark, path).count() for name, path in paths.items()}
 
 
-def _assertions_over(model: SalesModel, marts: dict[str, DataFrame]) -> DataFrame:
+def _assertions_over(model: SalesModel, marts: dict[str, DataFrame], **floor) -> DataFrame:
     sales = marts[FACT]
     results = checks.assertion_results(
         model, sales, marts["monthly_sales"],
         marts["customer_lifetime_value"], marts["product_associations"],
-        marts["product_lifecycle"])
+        marts["product_lifecycle"], **floor)
     return checks.sql_assertion_suite(results)
 
 
@@ -127,11 +128,13 @@ def daily_refresh(model: SalesModel, target: str) -> DataFrame:
 LAYERS = ["staging", "intermediate", "marts"]
 
 
-def gated_refresh(model: SalesModel, target: str) -> DataFrame:
+def gated_refresh(model: SalesModel, target: str, year: int = checks.ASSERTION_YEAR,
+                  floor: Decimal | int = checks.ASSERTION_FLOOR) -> DataFrame:
     """Build, test and proceed layer by layer; stop at the first failed layer.
 
     Returns (layer, status, failed_rules).  Marts are published only after
-    the assertion suite passes over their new versions.
+    the assertion suite passes over their new versions, which includes sales
+    of at least ``floor`` in ``year``.
     """
     spark = model.spark
     outcome: dict[str, tuple[str, int]] = {}
@@ -147,7 +150,7 @@ def gated_refresh(model: SalesModel, target: str) -> DataFrame:
 
     if outcome.get("intermediate", ("",))[0] == "passed":
         paths, _ = build_marts(model, target, publish=False)
-        suite = _assertions_over(model, _stored_marts(spark, paths))
+        suite = _assertions_over(model, _stored_marts(spark, paths), year=year, floor=floor)
         failed = suite.where(~F.col("passed")).count()
         if failed == 0:
             for path in paths.values():

@@ -150,6 +150,17 @@ def test_gated_refresh_tests_marts_before_publishing(spark, tiny):
     assert sinks.read_published(spark, target, "sales_transactions") is None
 
 
+def test_gated_refresh_publishes_marts_that_pass(spark, tiny):
+    source, target = _clean_copy(spark, tiny), _scratch()
+    last_day = jobs.enrich_sales(spark, source).agg(F.max("order_date").cast("date")).first()[0]
+    out = {r.layer: (r.status, r.failed_rules)
+           for r in jobs.gated_mart_refresh(spark, source, target, as_of=last_day,
+                                             year=last_day.year, floor=1).collect()}
+    assert out["marts"] == ("passed", 0)
+    for mart in ("sales_transactions", "monthly_sales", "customer_lifetime_value", "product_associations"):
+        assert sinks.read_published(spark, target, mart) is not None
+
+
 def test_mart_quality_report_covers_every_rule(spark, tiny):
     from salesmart.plans import checks
     report = jobs.mart_quality_report(spark, tiny)
