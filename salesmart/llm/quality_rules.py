@@ -3,8 +3,9 @@
 Each line is normalised (lower case, single spaces, every digit as 0) and
 hashed.  A line found in more than a set share of a host's documents is
 boilerplate: it is cut from the text, and a document that loses most of its
-words that way is rejected.  Exact copies of a text count as one document, so
-a page that was crawled a thousand times is not taken for boilerplate.
+words that way is rejected.  Copies of a text count as one document, also those
+with a few words changed, so a page that was crawled a thousand times is not
+taken for boilerplate.
 
 Defined cases: a NULL or empty text has no words and fails the base rules;
 documents without a source share one host; repeated rows keep their own rows.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.joins import bounded_broadcast
@@ -27,6 +28,20 @@ WINDOW = 8
 DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 # Odd 64-bit multipliers, one per place in a window.
 PLACES = (np.random.default_rng(8).integers(1, 2**63, WINDOW, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+SHINGLE = 3
+# Hashes that stand for a text when it is compared with others.
+SKETCH = 64
+# Sketches that a task holds before it passes them on.
+HELD_SKETCHES = 50_000
+
+
+def host() -> Column:
+    return F.coalesce("source", F.lit(""))
+
+
+def content() -> Column:
+    """Equal for equal texts."""
+    return F.xxhash64("text")
 
 
 def line_hashes(text: str) -> list[int | None]:
@@ -66,42 +81,129 @@ def text_measures(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), repeated_words(words)
 
 
+def sketch(text: str) -> bytes:
+    """The smallest hashes of a text's three-word shingles, digits as 0, in order."""
+    words = text.lower().encode().translate(DIGITS_AS_ZERO).split()
+    ids = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    n = max(len(words) - SHINGLE + 1, min(len(words), 1))
+    shingles = np.zeros(n, np.uint64)
+    for place, factor in enumerate(PLACES[:min(SHINGLE, len(words))]):
+        shingles += ids[place:place + n] * factor
+    return np.unique((shingles >> np.uint64(32)).astype(np.uint32))[:SKETCH].tobytes()
+
+
+def near_copies(a: bytes, b: bytes) -> bool:
+    """Whether two texts share at least half of their shingles, judged by their sketches."""
+    a, b = set(memoryview(a).cast("I")), set(memoryview(b).cast("I"))
+    smallest = sorted(a | b)[:SKETCH]
+    return 2 * sum(value in a and value in b for value in smallest) >= len(smallest)
+
+
+def add_different(known: list[bytes], new: list[bytes], most: int, seen: dict[bytes, dict[bytes, bool]]) -> None:
+    """Adds to ``known`` those of ``new`` that are no near copy of one in it, up to ``most``."""
+    for own in new:
+        if len(known) >= most:
+            return
+        compared = seen.setdefault(own, {})
+        for other in known:
+            if other not in compared:
+                compared[other] = near_copies(own, other)
+            if compared[other]:
+                break
+        else:
+            known.append(own)
+
+
 def host_lines(docs: DataFrame) -> DataFrame:
-    """``(host, line, content)`` for each different line of each document.
+    """``(host, content, line, sketch)`` for each different line of each document.
 
-    One row with a NULL line stands for the document itself.
+    One row with a NULL line stands for the document itself and has its sketch.
     """
     def run(batches):
         start_work("host lines")
         for batch in batches:
-            rows, lines, contents = [], [], []
+            rows, lines, sketches = [], [], []
             for row, text in enumerate(texts(batch)):
                 found = [None, *{line for line in line_hashes(text) if line is not None}]
                 rows += [row] * len(found)
                 lines += found
-                contents += [xxhash.xxh64_intdigest(text) - 2**63] * len(found)
+                sketches += [sketch(text)] + [None] * (len(found) - 1)
+            kept = batch.select(["host", "content"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(lines, pa.int64()), pa.array(sketches, pa.binary())],
+                ["host", "content", "line", "sketch"])
+
+    return (docs.select(host().alias("host"), content().alias("content"), "text")
+            .mapInArrow(run, "host string, content long, line long, sketch binary"))
+
+
+def different_documents(held: DataFrame, most: int) -> DataFrame:
+    """``(host, line, different)``: documents with the line of which none is a near copy of another.
+
+    ``held`` has the ``sketch`` and the ``lines`` of each text.  Counting ends
+    at ``most``, so a line needs that many sketches per task however often it
+    occurs.
+    """
+    def gather(batches):
+        start_work("different documents")
+        found, size = {}, 0
+
+        def rows():
+            return pa.RecordBatch.from_arrays(
+                [pa.array([site for site, _ in found], pa.string()), pa.array([line for _, line in found], pa.int64()),
+                 pa.array(list(found.values()), pa.list_(pa.binary()))], ["host", "line", "sketches"])
+        for batch in batches:
+            for site, own, lines in zip(*(batch.column(c).to_pylist() for c in ("host", "sketch", "lines"))):
+                seen = {}
+                for line in lines:
+                    known = found.setdefault((site, line), [])
+                    size -= len(known)
+                    add_different(known, [own], most, seen)
+                    size += len(known)
+            if size > HELD_SKETCHES:
+                yield rows()
+                found, size = {}, 0
+        yield rows()
+
+    def merge(batches):
+        start_work("different documents")
+        for batch in batches:
+            counts = []
+            for parts in batch.column("parts").to_pylist():
+                known, *others = sorted(parts, key=lambda part: (-len(part), part))
+                seen = {}
+                for part in others:
+                    add_different(known, part, most, seen)
+                counts.append(len(known))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host").take(pa.array(rows, pa.int64())), pa.array(lines, pa.int64()),
-                 pa.array(contents, pa.int64())], ["host", "line", "content"])
+                [batch.column("host"), batch.column("line"), pa.array(counts, pa.int64())], ["host", "line", "different"])
 
-    return (docs.select(F.coalesce("source", F.lit("")).alias("host"), "text")
-            .mapInArrow(run, "host string, line long, content long"))
+    return (held.select("host", "sketch", "lines").mapInArrow(gather, "host string, line long, sketches array<binary>")
+            .groupBy("host", "line").agg(F.collect_list("sketches").alias("parts"))
+            .mapInArrow(merge, "host string, line long, different long"))
 
 
 def boilerplate_lines(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10) -> DataFrame:
-    """``(host, lines)``: hashes of lines in too many of a host's documents.
+    """``(host, content, lines)``: for each text that holds boilerplate, the hashes of those lines.
 
-    A line is listed when at least ``min_documents`` different texts and more
-    than ``max_share`` of the host's different texts hold it.  A host thus
-    lists at most ``1 / max_share`` times the lines of its average document.
+    A line is boilerplate when more than ``max_share`` of the host's different
+    texts hold it, and at least ``min_documents`` that are no near copies of
+    each other.
     """
-    counts = stored(host_lines(docs).groupBy("host", "line")
-                    .agg(F.count_distinct("content").alias("documents"))
+    lines = stored(host_lines(docs))
+    counts = stored(lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
                     .where(F.col("line").isNull() | (F.col("documents") >= min_documents)))
     hosts = counts.where("line IS NULL").select("host", F.col("documents").alias("of"))
-    return (counts.where("line IS NOT NULL").join(hosts, "host")
-            .where(F.col("documents") > max_share * F.col("of"))
-            .groupBy("host").agg(F.collect_list("line").alias("lines")))
+    common = stored(counts.where("line IS NOT NULL").join(bounded_broadcast(hosts), "host")
+                    .where(F.col("documents") > max_share * F.col("of")).select("host", "line"))
+    held = stored(lines.where("line IS NOT NULL").join(bounded_broadcast(common), ["host", "line"])
+                  .groupBy("host", "content").agg(F.collect_set("line").alias("lines")))
+    sketches = lines.where("line IS NULL").select("host", "content", "sketch").dropDuplicates(["host", "content"])
+    cut = stored(different_documents(held.join(sketches, ["host", "content"]), min_documents)
+                 .where(F.col("different") >= min_documents).select("host", "line"))
+    return (held.select("host", "content", F.explode("lines").alias("line"))
+            .join(bounded_broadcast(cut), ["host", "line"])
+            .groupBy("host", "content").agg(F.collect_list("line").alias("lines")))
 
 
 def apply_quality_rules(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10,
@@ -114,9 +216,9 @@ def apply_quality_rules(docs: DataFrame, max_share: float = 0.1, min_documents:
     words in repeated windows.  ``kept`` is false for those and for texts that
     lost more than ``max_removed_share`` of their words.
     """
-    lines = bounded_broadcast(boilerplate_lines(docs, max_share, min_documents)
-                              .select(F.col("host").alias("_host"), F.col("lines").alias("_lines")))
-    joined = docs.join(lines, F.coalesce("source", F.lit("")) == F.col("_host"), "left")
+    lines = bounded_broadcast(stored(boilerplate_lines(docs, max_share, min_documents)).select(
+        F.col("host").alias("_host"), F.col("content").alias("_content"), F.col("lines").alias("_lines")))
+    joined = docs.join(lines, (host() == F.col("_host")) & (content() == F.col("_content")), "left")
 
     def work(batch):
         out = []

@@ -63,6 +63,21 @@ def test_site_wide_lines_are_cut_but_copied_documents_are_not(spark):
     assert not got[200]["kept"]
 
 
+def test_near_copies_count_as_one_document(spark):
+    lines = [prose(500 + i, 12) for i in range(6)]
+
+    def copy(i):
+        words = "\n".join(lines).split(" ")
+        words[i * 7 % len(words)] = f"edited{chr(97 + i)}"
+        return " ".join(words) + "\nHome | Contact"
+
+    rows = [(i, copy(i), None, "site", None) for i in range(20)]
+    rows += [(100 + i, f"{prose(i, 40)}\nHome | Contact", None, "site", None) for i in range(40)]
+    got = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(r["kept"] and r["n_removed_words"] == 3 for r in got.values())
+    assert got[3]["text"] == copy(3).removesuffix("\nHome | Contact")
+
+
 def test_language_is_the_one_with_the_fewest_phrases():
     samples = (("a", b"the cat sat on the mat and the dog ran "), ("b", b"le chat est sur la table et le chien "))
     parser = language_id.CrossParser(samples)
