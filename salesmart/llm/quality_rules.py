@@ -1,11 +1,11 @@
 """Quality rules: repeated text, symbols, and lines that a whole site repeats.
 
 Each line is normalised (lower case, single spaces, every digit as 0) and
-hashed.  A line found in more than a set share of a host's documents is
-boilerplate: it is cut from the text, and a document that loses most of its
-words that way is rejected.  Copies of a text count as one document, also those
-with a few words changed, so a page that was crawled a thousand times is not
-taken for boilerplate.
+hashed.  A line found in a set number of a host's documents is boilerplate: it
+is cut from the text, and a document that loses most of its words that way is
+rejected.  Copies of a text count as one document, also those with a few words
+changed, so a page that was crawled a thousand times is not taken for
+boilerplate.
 
 Defined cases: a NULL or empty text has no words and fails the base rules;
 documents without a source share one host; repeated rows keep their own rows.
@@ -28,6 +28,10 @@ WINDOW = 8
 DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 # Odd 64-bit multipliers, one per place in a window.
 PLACES = (np.random.default_rng(8).integers(1, 2**63, WINDOW, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+# Lines of fewer words are short.
+SHORT_LINE = 3
+# Texts that must hold a line before it can be boilerplate in a small host.
+FEW_DOCUMENTS = 3
 SHINGLE = 3
 # Hashes that stand for a text when it is compared with others.
 SKETCH = 64
@@ -115,26 +119,29 @@ def add_different(known: list[bytes], new: list[bytes], most: int, seen: dict[by
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
-    """``(host, content, line, sketch)`` for each different line of each document.
+    """``(host, content, line, short, sketch)`` for each different line of each document.
 
-    One row with a NULL line stands for the document itself and has its sketch.
+    ``short`` marks lines of under three words.  One row with a NULL line
+    stands for the document itself and has its sketch.
     """
     def run(batches):
         start_work("host lines")
         for batch in batches:
-            rows, lines, sketches = [], [], []
+            rows, lines, short, sketches = [], [], [], []
             for row, text in enumerate(texts(batch)):
-                found = [None, *{line for line in line_hashes(text) if line is not None}]
+                found = {None: False} | {key: len(line.split(None, SHORT_LINE)) < SHORT_LINE for key, line
+                                         in zip(line_hashes(text), text.encode().split(b"\n")) if key is not None}
                 rows += [row] * len(found)
                 lines += found
+                short += found.values()
                 sketches += [sketch(text)] + [None] * (len(found) - 1)
             kept = batch.select(["host", "content"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(lines, pa.int64()), pa.array(sketches, pa.binary())],
-                ["host", "content", "line", "sketch"])
+                [*kept.columns, pa.array(lines, pa.int64()), pa.array(short, pa.bool_()), pa.array(sketches, pa.binary())],
+                ["host", "content", "line", "short", "sketch"])
 
     return (docs.select(host().alias("host"), content().alias("content"), "text")
-            .mapInArrow(run, "host string, content long, line long, sketch binary"))
+            .mapInArrow(run, "host string, content long, line long, short boolean, sketch binary"))
 
 
 def different_documents(held: DataFrame, most: int) -> DataFrame:
@@ -186,21 +193,28 @@ def different_documents(held: DataFrame, most: int) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10) -> DataFrame:
     """``(host, content, lines)``: for each text that holds boilerplate, the hashes of those lines.
 
-    A line is boilerplate when more than ``max_share`` of the host's different
-    texts hold it, and at least ``min_documents`` that are no near copies of
-    each other.
+    A line is boilerplate when at least ``min_documents`` of the host's texts
+    hold it, however large the host is; in a small host, more than
+    ``max_share`` of the texts and at least three are enough.  Lines of one or
+    two words recur by chance, so they need both ``min_documents`` and the
+    share.  Near copies of each other count as one text.
     """
     lines = stored(host_lines(docs))
-    counts = stored(lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-                    .where(F.col("line").isNull() | (F.col("documents") >= min_documents)))
+    few = min(FEW_DOCUMENTS, min_documents)
+    counts = stored(lines.groupBy("host", "line", "short").agg(F.count_distinct("content").alias("documents"))
+                    .where(F.col("line").isNull() | (F.col("documents") >= few)))
     hosts = counts.where("line IS NULL").select("host", F.col("documents").alias("of"))
+    over_share = F.floor(max_share * F.col("of")) + 1
+    needed = (F.when(F.col("short"), F.greatest(F.lit(min_documents), over_share))
+              .otherwise(F.least(F.lit(min_documents), F.greatest(F.lit(few), over_share))))
     common = stored(counts.where("line IS NOT NULL").join(bounded_broadcast(hosts), "host")
-                    .where(F.col("documents") > max_share * F.col("of")).select("host", "line"))
-    held = stored(lines.where("line IS NOT NULL").join(bounded_broadcast(common), ["host", "line"])
+                    .where(F.col("documents") >= needed)
+                    .select("host", "line", F.least(needed, F.lit(min_documents)).alias("needed")))
+    held = stored(lines.where("line IS NOT NULL").join(bounded_broadcast(common.drop("needed")), ["host", "line"])
                   .groupBy("host", "content").agg(F.collect_set("line").alias("lines")))
     sketches = lines.where("line IS NULL").select("host", "content", "sketch").dropDuplicates(["host", "content"])
     cut = stored(different_documents(held.join(sketches, ["host", "content"]), min_documents)
-                 .where(F.col("different") >= min_documents).select("host", "line"))
+                 .join(common, ["host", "line"]).where("different >= needed").select("host", "line"))
     return (held.select("host", "content", F.explode("lines").alias("line"))
             .join(bounded_broadcast(cut), ["host", "line"])
             .groupBy("host", "content").agg(F.collect_list("line").alias("lines")))

@@ -78,6 +78,18 @@ def test_near_copies_count_as_one_document(spark):
     assert got[3]["text"] == copy(3).removesuffix("\nHome | Contact")
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_site(spark):
+    def pages(site, n, held):
+        return [(i, prose(i, 40) + ("\nSubscribe to our letter\nThank you" if i < held else ""), None, site, None)
+                for i in range(n)]
+
+    docs = spark.createDataFrame(pages("large", 300, 12) + pages("small", 20, 4), SCHEMA)
+    rows = quality_rules.apply_quality_rules(docs).where("n_removed_words > 0").collect()
+    assert sorted((r["source"], r["doc_id"]) for r in rows) == (
+        [("large", i) for i in range(12)] + [("small", i) for i in range(4)])
+    assert all(r["text"] == prose(r["doc_id"], 40) + "\nThank you" for r in rows)
+
+
 def test_language_is_the_one_with_the_fewest_phrases():
     samples = (("a", b"the cat sat on the mat and the dog ran "), ("b", b"le chat est sur la table et le chien "))
     parser = language_id.CrossParser(samples)
