@@ -1,12 +1,14 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join.
 
-Every line of every document is compared with a list of notice templates.  A
-line matches when it holds at least a set share of a template's different
-words (containment).  The join finds all such pairs without comparing all:
-words are ordered from rare to frequent over the whole corpus, a template can
-only match lines that hold one of its first words in that order (prefix
-filter), enough of its words at all (length filter), and enough of them from
-the shared word on (positional filter).  Candidates are then counted exactly.
+Every document is compared with a list of notice templates.  A notice stands
+where so many words in a row as twice the template's length hold at least a set
+share of its different words (containment); line breaks do not matter.  The
+join finds all such places without comparing all: texts are cut into
+overlapping blocks of words, so that each place lies within one; words are
+ordered from rare to frequent over the whole corpus, and a template can only
+match blocks that hold one of its first words in that order (prefix filter),
+enough of its words at all (length filter), and enough of them from the shared
+word on (positional filter).  Candidates are then counted exactly.
 
 Everything runs as built-in Spark expressions.  Templates are constants of
 the library, so their words are small literals.
@@ -72,47 +74,62 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
         F.array_sort(F.array_distinct(labels)).alias("base_labels"))
 
 
-def line_words(text: Column) -> Column:
-    """Lines of a text, each as lower-case words with single spaces."""
-    return F.split(F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " "), "\n")
+def plain_words(text: Column) -> Column:
+    """The lower-case words of a text."""
+    return F.split(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), " ")
+
+
+def word_blocks(docs: DataFrame, longest: int) -> DataFrame:
+    """``(doc_id, block, text_words)``: any ``longest`` words in a row lie within one block."""
+    step = 2 * longest
+    last = F.greatest(F.ceil((F.size("_all") - longest) / step) - 1, F.lit(0)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("_all", i * step + 1, step + longest))
+    return (docs.where("text IS NOT NULL").select("doc_id", plain_words(F.col("text")).alias("_all"))
+            .select("doc_id", F.posexplode(blocks).alias("block", "text_words")))
 
 
 def global_order(docs: DataFrame, templates: list[tuple[str, str]]) -> list[str]:
     """The templates' words by the number of documents that hold them, rare ones first."""
     words = sorted({word for _, text in templates for word in text.split()})
-    plain = F.regexp_replace(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    held = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, words)), F.split(plain, " "))).alias("word"))
+    held = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, words)), plain_words(F.col("text")))).alias("word"))
     counts = dict(held.groupBy("word").count().collect())
     return sorted(words, key=lambda word: (counts.get(word, 0), word))
 
 
 def template_matches(docs: DataFrame, threshold: float = 0.8,
                      templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """``(doc_id, line, label, containment)`` for every line that matches a template."""
+    """``(doc_id, block, label, containment)`` for every block of words with a notice."""
     order = global_order(docs, templates)
     place = {word: i for i, word in enumerate(order)}
     index, known = [], []
     for number, (label, text) in enumerate(templates):
         words = sorted(set(text.split()), key=place.get)
         needed = math.ceil(threshold * len(words) - 1e-9)
-        known.append((number, label, words, needed))
+        known.append((number, label, words, needed, 2 * len(text.split())))
         index += [(word, number, at) for at, word in enumerate(words[:len(words) - needed + 1])]
     spark = docs.sparkSession
     prefixes = spark.createDataFrame(index, "word string, template int, at int")
-    sets = spark.createDataFrame(known, "template int, label string, words array<string>, needed int")
+    sets = spark.createDataFrame(known, "template int, label string, words array<string>, needed int, width int")
     prefixes = F.broadcast(prefixes.join(F.broadcast(sets), "template"))
-    least = min(needed for *_, needed in known)
-    lines = (docs.select("doc_id", F.posexplode(line_words(F.col("text"))).alias("line", "_text"))
-             .select("doc_id", "line",
-                     F.array_intersect(F.array(*map(F.lit, order)), F.split("_text", " ")).alias("held"))
-             .where(F.size("held") >= least))
+    least = min(needed for *_, needed, _ in known)
+    longest = max(width for *_, width in known)
+    blocks = (word_blocks(docs, longest)
+              .select("*", F.array_intersect(F.array(*map(F.lit, order)), "text_words").alias("held"))
+              .where(F.size("held") >= least))
     own, theirs = F.size("held") - F.col("from"), F.size("words") - F.col("at")
-    return (lines.select("*", F.posexplode("held").alias("from", "word")).join(prefixes, "word")
-            .where((F.size("held") >= F.col("needed"))
-                   & (F.least(own, theirs) + F.least("from", "at") >= F.col("needed")))
-            .withColumn("shared", F.size(F.array_intersect("held", "words")))
-            .where("shared >= needed")
-            .select("doc_id", "line", "label", (F.col("shared") / F.size("words")).alias("containment")).distinct())
+    found = (blocks.select("*", F.posexplode("held").alias("from", "word")).join(prefixes, "word")
+             .where((F.size("held") >= F.col("needed"))
+                    & (F.least(own, theirs) + F.least("from", "at") >= F.col("needed")))
+             .withColumn("shared", F.array_intersect("held", "words"))
+             # Of a pair's shared words only the first one reports it.
+             .where((F.size("shared") >= F.col("needed")) & (F.col("shared")[0] == F.col("word"))))
+
+    def held_from(start: Column) -> Column:
+        return F.size(F.array_intersect("words", F.slice("text_words", start, F.col("width"))))
+
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("text_words")), held_from))
+    return (found.withColumn("most", best).where("most >= needed")
+            .select("doc_id", "block", "label", (F.col("most") / F.size("words")).alias("containment")).distinct())
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

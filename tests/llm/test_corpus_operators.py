@@ -198,6 +198,16 @@ def test_license_phrases_and_notices(spark):
     assert [(r["doc_id"], r["label"]) for r in license_scan.template_matches(docs).collect()] == [(1, "mit")]
 
 
+def test_notices_are_found_across_lines_but_not_scattered(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that")
+    scattered = " ".join(f"{word} {prose(i, 30)}" for i, word in enumerate(license_scan.TEMPLATES[6][1].split()))
+    texts = [f"{prose(i, 37 * i)}\n{bsd} {prose(i, 50)}" for i in range(8)] + [scattered]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]) for r in license_scan.template_matches(docs).collect()}
+    assert found == {(i, "bsd") for i in range(8)}
+
+
 def test_benchmark_windows_equal_a_direct_search(spark):
     items = [("1", prose(1, 14)), ("2", prose(2, 4)), ("3", prose(1, 12)), ("4", None), ("5", "!")]
     texts = [prose(3, 20) + " " + prose(1, 14)[3:] + " " + prose(4, 9), prose(5, 200), prose(2, 4).upper(), None]
