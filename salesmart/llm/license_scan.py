@@ -42,6 +42,8 @@ TEMPLATES = [
     ("cc-by", "licensed under a creative commons attribution international license"),
     ("no-warranty", "the software is provided as is without warranty of any kind express or implied"),
 ]
+# Words that tell one license from another; a notice must hold those of its template.
+NAMES = {"apache", "mit", "gnu", "bsd", "mozilla", "creative", "commons", "attribution"}
 
 
 def spaces(text: Column) -> Column:
@@ -105,14 +107,15 @@ def template_matches(docs: DataFrame, threshold: float = 0.8,
     for number, (label, text) in enumerate(templates):
         words = sorted(set(text.split()), key=place.get)
         needed = math.ceil(threshold * len(words) - 1e-9)
-        known.append((number, label, words, needed, 2 * len(text.split())))
+        known.append((number, label, words, needed, 2 * len(text.split()), [word for word in words if word in NAMES]))
         index += [(word, number, at) for at, word in enumerate(words[:len(words) - needed + 1])]
     spark = docs.sparkSession
     prefixes = spark.createDataFrame(index, "word string, template int, at int")
-    sets = spark.createDataFrame(known, "template int, label string, words array<string>, needed int, width int")
+    sets = spark.createDataFrame(known, "template int, label string, words array<string>, needed int, "
+                                       "width int, names array<string>")
     prefixes = F.broadcast(prefixes.join(F.broadcast(sets), "template"))
-    least = min(needed for *_, needed, _ in known)
-    longest = max(width for *_, width in known)
+    least = min(needed for _, _, _, needed, _, _ in known)
+    longest = max(width for *_, width, _ in known)
     blocks = (word_blocks(docs, longest)
               .select("*", F.array_intersect(F.array(*map(F.lit, order)), "text_words").alias("held"))
               .where(F.size("held") >= least))
@@ -122,10 +125,12 @@ def template_matches(docs: DataFrame, threshold: float = 0.8,
                     & (F.least(own, theirs) + F.least("from", "at") >= F.col("needed")))
              .withColumn("shared", F.array_intersect("held", "words"))
              # Of a pair's shared words only the first one reports it.
-             .where((F.size("shared") >= F.col("needed")) & (F.col("shared")[0] == F.col("word"))))
+             .where((F.size("shared") >= F.col("needed")) & (F.col("shared")[0] == F.col("word"))
+                    & (F.size(F.array_intersect("names", "shared")) == F.size("names"))))
 
     def held_from(start: Column) -> Column:
-        return F.size(F.array_intersect("words", F.slice("text_words", start, F.col("width"))))
+        here = F.array_intersect("words", F.slice("text_words", start, F.col("width")))
+        return F.when(F.size(F.array_except("names", here)) == 0, F.size(here)).otherwise(0)
 
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("text_words")), held_from))
     return (found.withColumn("most", best).where("most >= needed")

@@ -208,6 +208,15 @@ def test_notices_are_found_across_lines_but_not_scattered(spark):
     assert found == {(i, "bsd") for i in range(8)}
 
 
+def test_notices_of_other_licenses_get_no_wrong_label(spark):
+    texts = ["Released under the BSD license", "Released under the Apache License, Version 2.0",
+             "This work is licensed under the Mozilla Public License", "Released under the MIT license",
+             "This work is licensed under the GNU General Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]) for r in license_scan.template_matches(docs).collect()}
+    assert found - {(1, "apache")} == {(3, "mit"), (4, "gpl")}
+
+
 def test_benchmark_windows_equal_a_direct_search(spark):
     items = [("1", prose(1, 14)), ("2", prose(2, 4)), ("3", prose(1, 12)), ("4", None), ("5", "!")]
     texts = [prose(3, 20) + " " + prose(1, 14)[3:] + " " + prose(4, 9), prose(5, 200), prose(2, 4).upper(), None]
