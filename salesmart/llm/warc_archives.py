@@ -9,6 +9,7 @@ Within a block the chain is followed locally, so what is left to link up is
 one hop per block; pointer jumping doubles the hops it follows each round.
 
 Defined cases: a NULL or empty page is a record with an empty payload; a page
+without an id is a record with an empty id, which reads back as NULL; a page
 table without rows makes no archives and no records; records that a damaged
 length field cuts off from the chain are not returned.
 """
@@ -47,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the largest ``page_id`` is written in full; the others become revisit
-    records that name it and have no payload of their own.
+    records that name it and have no payload of their own.  A page without a
+    ``page_id`` gets an empty id.
     """
     html = F.coalesce("html", F.lit(""))
     known = pages.select("page_id", "url", html.alias("html"), base32_sha1(html).alias("digest"),
@@ -55,13 +57,15 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     copies = (known.where(F.col("size") >= min_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     records = known.join(bounded_broadcast(stored(copies)), "digest", "left")
-    revisit = (F.col("original") != F.col("page_id")) & (F.col("size") >= min_bytes)
+    revisit = (F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+               & (F.col("size") >= min_bytes))
     block = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"),
                      F.when(revisit, "").otherwise(F.col("html")))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(">\r\nWARC-Target-URI: "), url,
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit(">\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("original"), F.lit(">"))).otherwise(""),
@@ -169,7 +173,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_id(field: str) -> Column:
-    return F.regexp_extract(F.col("fields")[field], r"<urn:page:(-?\d+)>", 1).cast("long")
+    """The id in a header field; NULL for an empty one."""
+    return F.regexp_extract(F.col("fields")[field], r"<urn:page:(-?\d*)>", 1).try_cast("long")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

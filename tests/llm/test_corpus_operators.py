@@ -252,6 +252,16 @@ def test_records_are_found_when_payloads_hold_the_magic_line(spark, tmp_path):
     assert {f["WARC-Record-ID"]: f.get("WARC-Refers-To") for f in found}["<urn:page:7>"] == "<urn:page:201>"
 
 
+def test_pages_without_an_id_do_not_hide_others(spark, tmp_path):
+    pages = [(None, "u", "first"), (1, "u", "one"), (None, None, None), (2, "u", "same"), (None, "u", "same"), (3, "u", "x")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    frame.write.parquet(str(tmp_path / "pages.parquet"))
+    rows = warc_archives.archived_pages(spark, str(tmp_path)).collect()
+    found = sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in rows)
+    assert found == [(0, 0, "response", 0), (0, 4, "revisit", 2), (0, 5, "response", 0),
+                     (1, 3, "response", 0), (2, 4, "response", 0), (3, 1, "response", 0)]
+
+
 @pytest.mark.parametrize("rows", [ODD, []])
 def test_stages_take_odd_and_empty_tables_with_clashing_columns(spark, rows):
     docs = spark.createDataFrame([(i, t, None, None, None, "own", 7) for i, t in enumerate(rows)],
