@@ -183,9 +183,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, limit: int = MAX_BITS)
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, limit: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group; of repeated rows, one."""
-    first = near_duplicates(docs, size, limit).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest ``doc_id`` of each group; of repeated rows, one.
+
+    A document is known by its id and text, so different texts under one id
+    are judged apart.  One without an id stays if no other of its group has one.
+    """
+    keys = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    marked = stored(map_arrow(keys, ["doc_id", "content"], "fingerprint long",
+                              lambda batch: [[fingerprint(text, size) for text in texts(batch)]]))
+    roots = connected_components(near_links(marked.select("fingerprint").distinct(), limit))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    first = (marked.groupBy("fingerprint").agg(F.min(own).alias("first"))
+             .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+             .select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_kept")))
+    return (docs.withColumn("_content", F.xxhash64("text"))
+            .join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_kept")), "left_semi")
+            .dropDuplicates(["doc_id", "_content"]).drop("_content"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,6 +182,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: r["component_id"] for i, r in rows.items()} == root
 
 
+def test_documents_without_an_own_id_are_not_lost(spark):
+    texts = [(None, prose(1, 80)), (None, prose(2, 80)), (7, prose(3, 80)), (7, prose(4, 80)), (7, prose(4, 80)),
+             (None, prose(5, 80)), (9, prose(5, 80)), (8, prose(5, 80))]
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in texts], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and set(kept) == {*texts[:4], texts[7]}
+
+
 def test_large_keys_are_compared_in_parts(spark):
     codes = spark.range(60).selectExpr("id * 1024 AS fingerprint")
     links = lambda part: components.connected_components(
