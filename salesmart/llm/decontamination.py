@@ -11,7 +11,8 @@ Python worker from their words, and item sets over ``MAX_ITEM_WORDS`` words
 are matched in several passes of bounded size.
 
 Defined cases: NULL or empty texts and items have no words and never match;
-items with equal text are all reported, repeated item ids once.
+items with equal text are all reported, repeated item ids once, and items
+without an id are matched but not reported.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.documents import change_documents, map_arrow, read_table, stored, texts
+from salesmart.llm.documents import change_documents, map_arrow, read_table, release_with, stored
 
 WINDOW = 10
 MAX_ITEM_WORDS = 2_000_000
@@ -50,7 +51,7 @@ class Match:
 class ItemAutomaton:
     """Suffix automaton over the words of all items."""
 
-    def __init__(self, items: tuple[tuple[str, str], ...]):
+    def __init__(self, items: tuple[tuple[str | None, str], ...]):
         self.vocabulary: dict[bytes, int] = {}
         self.step: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -148,17 +149,18 @@ class ItemAutomaton:
             found.spans.append((start, at))
 
 
-@functools.lru_cache(maxsize=4)
-def automaton_of(items: tuple[tuple[str, str], ...]) -> ItemAutomaton:
-    """One automaton per Python worker, kept between tasks."""
+@functools.lru_cache(maxsize=1)
+def automaton_of(items: tuple[tuple[str | None, str], ...]) -> ItemAutomaton:
+    """One automaton per Python worker, kept between tasks of the same work."""
+    release_with(automaton_of.cache_clear)
     return ItemAutomaton(items)
 
 
-def item_groups(items: DataFrame, max_words: int = MAX_ITEM_WORDS) -> list[tuple[tuple[str, str], ...]]:
+def item_groups(items: DataFrame, max_words: int = MAX_ITEM_WORDS) -> list[tuple[tuple[str | None, str], ...]]:
     """The items in groups of at most ``max_words`` words, each small enough for one automaton."""
     groups, used = [[]], 0
     for row in (items.select(F.col("item_id").cast("string").alias("item_id"), "text")
-                .where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+                .where("text IS NOT NULL").distinct()
                 .orderBy("item_id", "text").toLocalIterator()):
         size = len(words_of(row["text"]))
         if size and used + size > max_words and groups[-1]:
@@ -170,29 +172,51 @@ def item_groups(items: DataFrame, max_words: int = MAX_ITEM_WORDS) -> list[tuple
     return [tuple(group) for group in groups]
 
 
-def match_items(docs: DataFrame, items: DataFrame, max_words: int = MAX_ITEM_WORDS) -> DataFrame:
-    """``docs`` plus ``n_words``, the hit ``spans`` (word ranges) and ``item_ids`` found."""
+def cut_spans(text: str | None, spans: list[dict[str, int]]) -> str | None:
+    """``text`` without the words in ``spans`` and what stands between them."""
+    if not spans:
+        return text
+    places = [word.span() for word in WORD.finditer(text)]
+    pieces, at = [], 0
+    for span in spans:
+        pieces.append(text[at:places[span["start"]][0]])
+        at = places[span["end"] - 1][1]
+    return "".join([*pieces, text[at:]])
+
+
+def match_items(docs: DataFrame, items: DataFrame, max_words: int = MAX_ITEM_WORDS, cut: bool = False) -> DataFrame:
+    """``docs`` plus ``n_words``, the hit ``spans`` (word ranges) and ``item_ids`` found.
+
+    Items without an id are matched too but not named.  ``cut`` also removes the
+    spans from ``text`` and counts ``n_chars`` anew.
+    """
     groups = item_groups(items, max_words)
-    added = "n_words long, spans array<struct<start:int,end:int>>, item_ids array<string>"
     found = docs
     for number, group in enumerate(groups):
-        def work(batch, group=group, first=number == 0):
+        cutting = cut and number == len(groups) - 1
+
+        def work(batch, group=group, first=number == 0, cutting=cutting):
             automaton, out = automaton_of(group), []
             before = [((), ())] * batch.num_rows if first else zip(
                 batch.column("spans").to_pylist(), batch.column("item_ids").to_pylist())
-            for text, (spans, ids) in zip(texts(batch), before):
-                match = automaton.match(text)
+            for text, (spans, ids) in zip(batch.column("text").to_pylist(), before):
+                match = automaton.match(text or "")
                 merged: list[tuple[int, int]] = []
                 for start, end in sorted([*match.spans, *((s["start"], s["end"]) for s in spans)]):
                     if merged and start <= merged[-1][1]:
                         merged[-1] = merged[-1][0], max(end, merged[-1][1])
                     else:
                         merged.append((start, end))
-                out.append((match.n_words, [{"start": s, "end": e} for s, e in merged],
-                            sorted(match.items.union(ids))))
-            return list(zip(*out)) or [[]] * 3
-
-        found = map_arrow(found, found.columns, added, work)
+                hit = [{"start": s, "end": e} for s, e in merged]
+                row = match.n_words, hit, sorted(match.items.union(ids) - {None})
+                if cutting:
+                    left = cut_spans(text, hit)
+                    row += left, None if left is None else len(left)
+                out.append(row)
+            return list(zip(*out)) or [[]] * (5 if cutting else 3)
+
+        found = map_arrow(found, found.columns, "n_words long, spans array<struct<start:int,end:int>>, item_ids array<string>"
+                          + ", text string, n_chars long" * cutting, work)
         if len(groups) > 1:
             found = stored(found)
     return found
@@ -207,23 +231,8 @@ def remove_items(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5) -
 
     A document is dropped when more than ``max_coverage`` of its words are hit.
     """
-    def work(batch):
-        out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            if spans:
-                places = [word.span() for word in WORD.finditer(text)]
-                pieces, at = [], 0
-                for span in spans:
-                    pieces.append(text[at:places[span["start"]][0]])
-                    at = places[span["end"] - 1][1]
-                text = "".join([*pieces, text[at:]])
-            out.append((text, len(text) if text is not None else None))
-        return list(zip(*out)) or [[]] * 2
-
     def change(own):
-        found = match_items(own, items)
-        kept = found.where(hit_words() <= max_coverage * F.col("n_words"))
-        return map_arrow(kept, found.columns, "text string, n_chars long", work)
+        return match_items(own, items, cut=True).where(hit_words() <= max_coverage * F.col("n_words"))
 
     return change_documents(docs, change)
 

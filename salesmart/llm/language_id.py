@@ -18,17 +18,17 @@ with none ``und``.  Ties go to the language that sorts first.
 from __future__ import annotations
 
 import functools
-import re
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.documents import learnable, map_arrow, read_table, texts
+from salesmart.llm.documents import learnable, map_arrow, read_table, release_with, texts
 
 BLOCK = 1024
 ROOT = 1
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -138,19 +138,21 @@ class CrossParser:
 
 @functools.lru_cache(maxsize=1)
 def parser_of(samples: tuple[tuple[str, bytes], ...]) -> CrossParser:
-    """One parser per Python worker, kept between tasks."""
+    """One parser per Python worker, kept between tasks of the same work."""
+    release_with(parser_of.cache_clear)
     return CrossParser(samples)
 
 
-def language_samples(docs: DataFrame, rows: int = 40, chars: int = 2000) -> tuple[tuple[str, bytes], ...]:
-    """A sample of labelled text per language, at most ``rows * chars`` characters.
+def language_samples(docs: DataFrame, rows: int = 40, chars: int = 4000) -> tuple[tuple[str, bytes], ...]:
+    """Labelled text per language: at most ``rows`` whole texts.
 
-    Rows are drawn by a hash of ``doc_id``; the ranking runs within each
-    language and keeps ``rows`` rows per task before anything is shuffled.
+    Rows are drawn by a hash of ``doc_id``, those longer than ``chars`` only where
+    there are too few others.  The ranking runs within each language and keeps
+    ``rows`` rows per task before anything is shuffled.
     """
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-              .select("lang", "doc_id", F.substring("text", 1, chars).alias("text"))
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(
+        F.length("text") > chars, F.xxhash64("doc_id"), "doc_id", "text"))
+    sample = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "doc_id", "text")
               .withColumn("drawn", drawn).where(F.col("drawn") <= rows)
               .groupBy("lang").agg(F.concat_ws("\n", F.sort_array(F.collect_list("text"))).alias("text")))
     return tuple((r["lang"], normalised(r["text"])) for r in sample.orderBy("lang").collect())

@@ -142,12 +142,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
     ``score`` is 1 where a fixed phrase stands, else the best containment.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    # Id and text together name a row, also where ids are missing or repeated.
+    docs = read_table(spark, folder, "documents").select(
+        F.struct("doc_id", F.xxhash64("text").alias("content")).alias("doc_id"), "text")
     found = (template_matches(docs).groupBy("doc_id")
              .agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")))
     base = phrase_places(docs)
     return base.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        "doc_id.doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(
             "base_labels", F.coalesce("more", F.array().cast("array<string>")))), ",").alias("labels"),

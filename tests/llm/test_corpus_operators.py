@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from salesmart.llm import (byte_bpe, components, decontamination, documents, language_id, license_scan, personal_data,
                            quality_classifier, quality_rules, simhash_dedup, token_counts, warc_archives)
@@ -225,6 +226,39 @@ def test_notices_of_other_licenses_get_no_wrong_label(spark):
     assert found - {(1, "apache")} == {(3, "mit"), (4, "gpl")}
 
 
+def test_licenses_belong_to_rows_not_ids(spark, tmp_path):
+    notice = "Permission is hereby granted under the MIT License"
+    rows = [(None, notice), (None, "plain words"), (1, notice), (1, "other words"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    templates = {(r["doc_id"], r["n_words"]): r["labels"] for r in
+                 license_scan.document_licenses(spark, str(tmp_path)).collect()}
+    assert len(templates) == 5 and templates[None, 8] == templates[1, 8] != ""
+    assert templates[None, 2] == templates[1, 2] == templates[2, 0] == ""
+
+
+def test_letters_and_whole_sample_texts(spark):
+    docs = docs_of(spark, ["½ ² 7", "x" * 9000, "short words"]).withColumn("lang", F.lit("en"))
+    samples = language_id.language_samples(docs, rows=3, chars=4000)
+    assert len(samples[0][1]) > 9000
+    found = language_id.identify_languages(docs, samples).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "en", "en"]
+
+
+def test_pipeline_runs_from_start_to_end(spark, tiny):
+    import corpus_pipeline
+    tokens = corpus_pipeline.run(spark, tiny)
+    assert {"doc_id", "token_ids"} <= set(tokens.columns)
+    assert 0 < tokens.count() < documents.read_table(spark, tiny, "documents").count()
+
+
+def test_benchmark_items_without_an_id_are_cut(spark):
+    items = spark.createDataFrame([(None, prose(1, 14)), ("2", prose(2, 12))], "item_id string, text string")
+    docs = docs_of(spark, [f"{prose(3, 40)} {prose(1, 14)} {prose(2, 12)} end"])
+    row = decontamination.match_items(docs, items).first()
+    assert row["item_ids"] == ["2"] and row["spans"][0]["start"] <= 40
+    assert decontamination.remove_items(docs, items).first()["text"].split() == [*prose(3, 40).split(), "end"]
+
+
 def test_benchmark_windows_equal_a_direct_search(spark):
     items = [("1", prose(1, 14)), ("2", prose(2, 4)), ("3", prose(1, 12)), ("4", None), ("5", "!")]
     texts = [prose(3, 20) + " " + prose(1, 14)[3:] + " " + prose(4, 9), prose(5, 200), prose(2, 4).upper(), None]
