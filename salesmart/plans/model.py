@@ -41,7 +41,7 @@ class SalesModel:
 
     @property
     def spark(self) -> SparkSession:
-        return self.raw.order_header.sparkSession
+        return self.raw.spark
 
     # staging
     @cached_property

@@ -1,21 +1,31 @@
 """Scans of the raw landing tables.
 
 Each raw table is a Parquet dataset named after the table under one folder
-(``<location>/<name>.parquet``).  ``load_source`` checks the stored schema
-against the declared one before reading, so a missing or retyped column is an
-error, then reads with the declared schema so Catalyst can prune columns and
-push filters into the scan.
+(``<location>/<name>.parquet``).  ``load_source`` compares the footer of every
+stored file with the declared schema before any row is read, because Spark
+reads a column that one file lacks as NULL.  The scan then uses the declared
+schema, so Catalyst can prune columns and push filters.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from salesmart.sources.schemas import RAW_TABLES
 
+FILES_PER_TASK = 100
+SHOWN_FILES = 20
+
 
 class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or stores it with another type."""
@@ -25,61 +35,110 @@ def source_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def schema_problems(stored: T.StructType, declared: T.StructType) -> str:
+    """What ``stored`` lacks of ``declared`` or holds with another type; empty if nothing."""
+    types = {field.name: field.dataType for field in stored.fields}
+    problems = []
+    for field in declared.fields:
+        if field.name not in types:
+            problems.append(f"missing column {field.name}")
+        elif types[field.name] != field.dataType:
+            problems.append(f"column {field.name} is {types[field.name].simpleString()}, "
+                            f"expected {field.dataType.simpleString()}")
+    return "; ".join(problems)
+
+
+def check_files(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` if any file's own schema departs from ``declared``.
+
+    Tasks read the footers, many files each, and report only files at fault.
+    Files in storage that Arrow cannot open are left to Spark's reader, one by one.
+    """
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch.column("file").to_pylist():
+                try:
+                    system, path = FileSystem.from_uri(file)
+                    stored = from_arrow_schema(pq.read_schema(path, filesystem=system), prefer_timestamp_ntz=True)
+                except (pa.ArrowException, OSError):
+                    found.append((file, None))
+                    continue
+                if problems := schema_problems(stored, declared):
+                    found.append((file, problems))
+            yield pa.RecordBatch.from_pylist([{"file": f, "problems": p} for f, p in found],
+                                             pa.schema([("file", pa.string()), ("problems", pa.string())]))
+
+    tasks = -(-len(files) // FILES_PER_TASK)
+    at_fault = []
+    if len(files) > 1:
+        listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+        at_fault = listed.mapInArrow(read_footers, "file string, problems string").collect()
+        files = [row["file"] for row in at_fault if row["problems"] is None]
+    problems = [f"{row['file']}: {row['problems']}" for row in at_fault if row["problems"]]
+    for file in files:
+        if found := schema_problems(spark.read.parquet(unquote(file)).schema, declared):
+            problems.append(f"{file}: {found}")
+    if problems:
+        more = f"\nand {len(problems) - SHOWN_FILES} more files" if len(problems) > SHOWN_FILES else ""
+        raise SchemaMismatch("\n".join(sorted(problems)[:SHOWN_FILES]) + more)
+
+
 def load_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read raw table ``name`` under ``location`` with its declared schema.
 
-    Extra stored columns are ignored; a missing or retyped declared column
-    raises ``SchemaMismatch`` before any data is read.
+    Extra stored columns are ignored; a declared column that is missing or has
+    another type in any file raises ``SchemaMismatch`` before any data is read.
     """
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}; known: {sorted(RAW_TABLES)}")
-    declared = RAW_TABLES[name]
-    path = source_path(location, name)
-    df = spark.read.parquet(path)
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
-    for field in declared.fields:
-        if field.name not in stored:
-            problems.append(f"missing column {field.name}")
-        elif stored[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {stored[field.name].simpleString()}, "
-                f"expected {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    # The stored types equal the declared ones, so projecting the declared
-    # columns gives exactly the declared schema without a second listing.
-    return df.select(*[field.name for field in declared.fields])
+    df = spark.read.schema(RAW_TABLES[name]).parquet(source_path(location, name))
+    check_files(spark, df.inputFiles(), RAW_TABLES[name])
+    return df
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The seven raw sales tables as lazily read DataFrames."""
+    """The seven raw sales tables as lazily read DataFrames.
 
-    order_header: DataFrame
-    order_detail: DataFrame
-    customer: DataFrame
-    territory: DataFrame
-    product: DataFrame
-    subcategory: DataFrame
-    category: DataFrame
+    A table is listed, checked and opened when it is first asked for, so a
+    result needs only the tables that it reads.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "RawTables":
-        """The raw tables under ``location`` as they are now.
-
-        Files are listed anew on every call, so files that landed since an
-        earlier call are read.
-        """
-        return cls(
-            order_header=load_source(spark, "sales_order_header", location),
-            order_detail=load_source(spark, "sales_order_detail", location),
-            customer=load_source(spark, "sales_customer", location),
-            territory=load_source(spark, "sales_territory", location),
-            product=load_source(spark, "product_master", location),
-            subcategory=load_source(spark, "product_subcategory", location),
-            category=load_source(spark, "product_category", location),
-        )
+        """The raw tables under ``location`` as they are now, files that landed lately included."""
+        return cls(spark, location)
+
+    @cached_property
+    def order_header(self) -> DataFrame:
+        return load_source(self.spark, "sales_order_header", self.location)
+
+    @cached_property
+    def order_detail(self) -> DataFrame:
+        return load_source(self.spark, "sales_order_detail", self.location)
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        return load_source(self.spark, "sales_customer", self.location)
+
+    @cached_property
+    def territory(self) -> DataFrame:
+        return load_source(self.spark, "sales_territory", self.location)
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return load_source(self.spark, "product_master", self.location)
+
+    @cached_property
+    def subcategory(self) -> DataFrame:
+        return load_source(self.spark, "product_subcategory", self.location)
+
+    @cached_property
+    def category(self) -> DataFrame:
+        return load_source(self.spark, "product_category", self.location)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {

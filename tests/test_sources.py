@@ -34,6 +34,23 @@ def test_retyped_column_fails_the_read(spark, tiny):
         load_source(spark, "sales_territory", folder)
 
 
+@pytest.mark.parametrize("bad_first", [True, False])
+def test_one_bad_file_among_good_ones_fails_the_read(spark, tiny, bad_first):
+    good = spark.read.parquet(f"{tiny}/sales_territory.parquet")
+    bad = good.drop("territory_group").withColumn("cost_ytd", F.col("cost_ytd").cast("double"))
+    folder = tempfile.mkdtemp(prefix="salesmart-source-")
+    path = source_path(folder, "sales_territory")
+    for df in [bad, good, good] if bad_first else [good, good, bad]:
+        df.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column territory_group; column cost_ytd is double"):
+        load_source(spark, "sales_territory", folder)
+
+
+def test_a_result_needs_only_its_own_tables(spark, tiny):
+    folder = _folder_with(spark, spark.read.parquet(f"{tiny}/sales_customer.parquet"), "sales_customer")
+    assert jobs.clean_customers(spark, folder).count() == jobs.clean_customers(spark, tiny).count()
+
+
 def test_extra_columns_are_ignored_and_order_is_declared(spark, tiny):
     raw = spark.read.parquet(f"{tiny}/product_category.parquet")
     shuffled = raw.select("modified_date", F.lit(1).alias("extra"), "category_name", "category_id")
