@@ -219,9 +219,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return _model(spark, source_dir).customer_cohort_retention
 
 
-def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 history of customer versions with validity intervals."""
-    return _model(spark, source_dir).customer_history
+def customer_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Type-2 history of customer versions with validity intervals, stored under
+    ``target``: a later call adds the versions that landed since."""
+    return incremental.refresh_customer_history(
+        spark, source_dir, incremental.state_root(spark, target, "customer_history"))
 
 
 # market basket
@@ -424,7 +426,7 @@ def order_header_merge(spark: SparkSession, source_dir: str,
     """Upsert header versions, batch by landing year, into a current-orders
     table and return it."""
     headers = RawTables.load(spark, source_dir).order_header
-    root = incremental.new_state_root(spark, target, "order_header_merge")
+    root = incremental.state_root(spark, target, "order_header_merge")
     return incremental.merge_order_headers(spark, headers, root)
 
 
@@ -433,24 +435,29 @@ INCREMENTAL_CUTOFF = dt.datetime(2024, 6, 30)
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str,
                              target: str | None = None) -> DataFrame:
-    """Build the fact from rows landed up to the cutoff, then refresh it with
-    the rows landed after; returns the refreshed fact."""
-    raw = RawTables.load(spark, source_dir).by_name()
-    root = incremental.new_state_root(spark, target, "incremental_fact")
-    return incremental.incremental_fact_refresh(spark, raw, INCREMENTAL_CUTOFF, root)
+    """The stored sales fact, brought up to date with the raw rows that landed.
+
+    The first call under a ``target`` builds the fact from rows modified up to the
+    cutoff and then applies the rest; later calls apply only files that are new.
+    """
+    state = incremental.FactState(spark, incremental.state_root(spark, target, "incremental_fact"))
+    if state.read("fact") is None:
+        incremental.refresh_fact(state, source_dir, INCREMENTAL_CUTOFF)
+    incremental.refresh_fact(state, source_dir)
+    return state.fact()
 
 
 # streaming
 def streaming_order_upsert(spark: SparkSession, source_dir: str,
                            target: str | None = None) -> DataFrame:
     """Current-orders table kept by a stream of header versions."""
-    root = incremental.new_state_root(spark, target, "streaming_order_upsert")
+    root = incremental.state_root(spark, target, "streaming_order_upsert")
     return upsert_order_stream(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
 
 
 def _streamed_fact(spark: SparkSession, source_dir: str, target: str | None,
                    name: str) -> StreamingFact:
-    root = incremental.new_state_root(spark, target, name)
+    root = incremental.state_root(spark, target, name)
     job = StreamingFact(spark, source_dir, f"{root}/state", f"{root}/checkpoint")
     job.run()
     return job

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.operators import customers
 from salesmart.plans import incremental, refresh
 from salesmart.plans.model import SalesModel
 from salesmart.sources import sinks
-from salesmart.sources.raw import RawTables
+from salesmart.sources.raw import RawTables, source_path
 from salesmart.streaming.sales_stream import StreamingFact, upsert_order_stream
 from tests.frames import assert_same_rows
 
@@ -41,12 +44,74 @@ def test_header_merge_ignores_batch_split_and_order(spark, odd):
     assert forward.select("order_id").distinct().count() == forward.count()
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, odd):
-    raw = RawTables.load(spark, odd).by_name()
-    got = incremental.incremental_fact_refresh(spark, raw, dt.datetime(2024, 6, 30), _scratch(),
-                                               block_size=500)
-    full = jobs.enrich_sales(spark, odd)
-    assert_same_rows(_rows(got), _rows(full), full.columns)
+def _copy(spark, source: str, halves: dict[str, str] | None = None) -> tuple[str, dict]:
+    """The raw tables of ``source`` in a new folder; of tables in ``halves`` only the
+    rows that fulfil the condition, and the other rows for later."""
+    folder, later = _scratch(), {}
+    for name, df in RawTables.load(spark, source).by_name().items():
+        if condition := (halves or {}).get(name):
+            later[name] = df.where(f"NOT coalesce({condition}, false)")
+            df = df.where(condition)
+        df.write.parquet(source_path(folder, name))
+    return folder, later
+
+
+def _files(folder: str) -> dict[str, int]:
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet") if p.is_file()}
+
+
+def test_incremental_refresh_continues_with_new_files(spark, odd):
+    folder, later = _copy(spark, odd, {"sales_order_header": "order_id % 3 > 0", "sales_order_detail": "line_id % 4 > 0",
+                                       "sales_customer": "year(modified_date) < 2024", "product_master": "product_id % 9 > 0"})
+    target = _scratch()
+    for _ in range(2):
+        got = jobs.incremental_fact_refresh(spark, folder, target)
+        full = jobs.enrich_sales(spark, folder)
+        assert_same_rows(_rows(got), _rows(full), full.columns)
+        for name, df in later.items():
+            df.write.mode("append").parquet(source_path(folder, name))
+        later = {}
+    before = _files(f"{target}/incremental_fact/fact")
+    jobs.incremental_fact_refresh(spark, folder, target)
+    assert _files(f"{target}/incremental_fact/fact") == before
+
+
+def test_only_orders_of_changed_customers_are_recomputed(spark, tiny):
+    state = incremental.FactState(spark, _scratch(), block_size=100)
+    incremental.refresh_fact(state, tiny)
+    before, buyers = _files(state.path("fact")), RawTables.load(spark, tiny).customer
+    assert state.apply(customers=buyers) is None and _files(state.path("fact")) == before
+    buyer = state.fact().where("customer_id IS NOT NULL").first()["customer_id"]
+    moved = buyers.where(F.col("customer_id") == buyer).limit(1).withColumns(
+        {"modified_date": F.lit(dt.datetime(2030, 1, 1)), "person_id": F.lit(None).cast("bigint"),
+         "store_id": F.lit(None).cast("bigint")})
+    blocks = state.apply(customers=moved).count()
+    orders = state.fact().where(F.col("customer_id") == buyer)
+    assert blocks == orders.select(F.floor(F.col("order_id") / 100)).distinct().count()
+    assert orders.select("customer_type").distinct().count() == 1
+    assert len(set(_files(state.path("fact"))) & set(before)) > 0
+
+
+def test_a_stopped_refresh_is_made_good(spark, tiny, monkeypatch):
+    target = _scratch()
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.FactState, "rebuild_fact", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.incremental_fact_refresh(spark, tiny, target)
+    full = jobs.enrich_sales(spark, tiny)
+    assert_same_rows(_rows(jobs.incremental_fact_refresh(spark, tiny, target)), _rows(full), full.columns)
+
+
+def test_customer_history_closes_intervals_of_later_versions(spark, odd):
+    folder, later = _copy(spark, odd, {"sales_customer": "year(modified_date) < 2023"})
+    target = _scratch()
+    first = jobs.customer_history(spark, folder, target)
+    open_before = {r["customer_id"] for r in first.where("is_current").collect()}
+    later["sales_customer"].write.mode("append").parquet(source_path(folder, "sales_customer"))
+    got = jobs.customer_history(spark, folder, target)
+    whole = customers.customer_history(RawTables.load(spark, odd).customer)
+    assert_same_rows(_rows(got), _rows(whole), whole.columns)
+    assert open_before & {r["customer_id"] for r in got.where("NOT is_current").collect()}
 
 
 def test_streamed_fact_and_daily_revenue_equal_batch(spark, tiny):
