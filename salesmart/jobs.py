@@ -20,7 +20,7 @@ from salesmart.operators import approx
 from salesmart.operators import clean as clean_ops
 from salesmart.operators import quality
 from salesmart.operators.enrich import SALES_COLUMNS
-from salesmart.plans import checks, incremental, refresh
+from salesmart.plans import backfill, checks, incremental, refresh
 from salesmart.plans.model import DEFAULT_AS_OF, SalesModel
 from salesmart.sources import sinks
 from salesmart.sources.raw import RawTables, source_load_report
@@ -130,6 +130,11 @@ def territory_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).territory_quarterly
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals at every combination of year, region, channel and category."""
+    return _model(spark, source_dir).sales_cube
+
+
 # sales performance
 def sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly segment KPIs, value-band customers, revenue mix and ratios."""
@@ -251,6 +256,12 @@ def frequent_product_itemsets(spark: SparkSession, source_dir: str,
     return _model(spark, source_dir, as_of).frequent_product_itemsets
 
 
+def cross_sell_recommendations(spark: SparkSession, source_dir: str,
+                               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The five products to offer each customer next, from what is bought together."""
+    return _model(spark, source_dir, as_of).cross_sell_recommendations
+
+
 # operations and trends
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly shipping speed and on-time share per channel."""
@@ -421,6 +432,13 @@ def mart_refresh_restart(spark: SparkSession, source_dir: str, target: str | Non
     return refresh.daily_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
 
 
+def mart_backfill(spark: SparkSession, source_dir: str, target: str | None = None,
+                  dates: tuple[dt.date, ...] = backfill.QUARTER_ENDS) -> DataFrame:
+    """Build and store the date-dependent marts as they stood on each of ``dates``;
+    (as_of, mart_name, label, row_count) shows how their labels shifted."""
+    return backfill.backfill_marts(_model(spark, source_dir), target or sinks.default_target(spark), dates)
+
+
 def order_header_merge(spark: SparkSession, source_dir: str,
                        target: str | None = None) -> DataFrame:
     """Upsert header versions, batch by landing year, into a current-orders

@@ -14,8 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import (basket, clean, customers, dimensions, enrich, facts,
-                                 operations, performance, predictive, products)
+from salesmart.operators import (basket, clean, cube, customers, dimensions, enrich, facts,
+                                 operations, performance, predictive, products, recommend)
 from salesmart.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -121,6 +121,10 @@ class SalesModel:
     def territory_quarterly(self) -> DataFrame:
         return facts.territory_quarterly(self.sales)
 
+    @cached_property
+    def sales_cube(self) -> DataFrame:
+        return cube.sales_cube(self.sales, self.product_dimension)
+
     # sales performance
     @cached_property
     def sales_performance(self) -> DataFrame:
@@ -212,6 +216,10 @@ class SalesModel:
     def frequent_product_itemsets(self) -> DataFrame:
         return basket.frequent_itemsets(self.sales, self.as_of)
 
+    @cached_property
+    def cross_sell_recommendations(self) -> DataFrame:
+        return recommend.cross_sell_recommendations(self.sales, self.product_associations, self.product_dimension)
+
     # operations and trends
     @cached_property
     def shipping_performance(self) -> DataFrame:
