@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.facts import MONEY_SUM
@@ -146,6 +146,15 @@ def relationship(table: str, col: str, parent: str, key: str) -> list[Rule]:
     return [Rule(table, "relationship", col, parent=parent, parent_key=key)]
 
 
+ROW_RULES = ("not_null", "accepted_values")  # rules that each row keeps or breaks on its own
+
+
+def breaks(rule: Rule) -> Column:
+    """Whether a row breaks one of the ``ROW_RULES``."""
+    value = F.col(rule.column)
+    return value.isNull() if rule.rule == "not_null" else value.isNotNull() & ~value.isin(*rule.values)
+
+
 def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule: table_name, rule, column_name, failures.
 
@@ -159,13 +168,11 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
         by_table.setdefault(r.table, []).append(r)
     for table, trules in by_table.items():
         df = tables[table]
-        row_rules = [r for r in trules if r.rule in ("not_null", "accepted_values")]
+        row_rules = [r for r in trules if r.rule in ROW_RULES]
         if row_rules:
             aggs = []
             for i, r in enumerate(row_rules):
-                c = F.col(r.column)
-                bad = c.isNull() if r.rule == "not_null" else (c.isNotNull() & ~c.isin(*r.values))
-                aggs.append(F.count_if(bad).alias(f"r{i}"))
+                aggs.append(F.count_if(breaks(r)).alias(f"r{i}"))
             wide = df.agg(*aggs)
             stack = ", ".join(
                 f"'{r.rule}', '{r.column}', r{i}" for i, r in enumerate(row_rules))

@@ -7,6 +7,7 @@ that return violating rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -184,6 +185,24 @@ MART_RULES: list[q.Rule] = [
 ]
 
 
+# What the joined sales lines must fulfil before any mart is built from them.
+INTERMEDIATE_RULES: list[q.Rule] = [
+    *[replace(r, table="enrich_sales") for r in MART_RULES
+      if r.table == "sales_transactions" and r.rule in ("not_null", "unique")],
+    *q.accepted("enrich_sales", "sales_channel", CHANNELS),
+    *q.accepted("enrich_sales", "order_revenue_category", ORDER_VALUE_LABELS),
+    *q.accepted("enrich_sales", "customer_type", CUSTOMER_TYPES),
+]
+
+
+def gate_report(m: SalesModel, layer: str) -> DataFrame:
+    """Failures per rule that the staging or intermediate layer must pass."""
+    if layer == "intermediate":
+        return q.quality_report({"enrich_sales": m.enriched_sales}, INTERMEDIATE_RULES)
+    tables = staging_tables(m)
+    return q.quality_report(tables, STAGING_RULES + [r for r in ACCEPTED_VALUE_RULES if r.table in tables])
+
+
 def mart_quality_report(marts: dict[str, DataFrame]) -> DataFrame:
     """Failures per mart rule, over the marts given (rules of absent marts
     are skipped)."""

@@ -20,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.enrich import SALES_COLUMNS
+from salesmart.operators.quality import ROW_RULES, Rule, breaks, quality_report
 from salesmart.plans import checks
 from salesmart.plans.model import SalesModel
 from salesmart.sources import sinks
@@ -53,31 +54,57 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "mart_name string, row_count bigint")
 
 
-def _write_fact(model: SalesModel, target: str) -> tuple[str, DataFrame]:
-    path = sinks.write_version(model.enriched_sales.select(*SALES_COLUMNS), target, FACT,
-                               partition_by=["order_year"])
+class MartFailures:
+    """Failures per mart rule.  Rules on single rows are counted while a mart is
+    written; only unique columns are read again."""
+
+    def __init__(self) -> None:
+        self.counts: dict[Rule, int] = {}
+
+    def write(self, df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> str:
+        """Write a mart as a new, unpublished version and return its folder."""
+        rules = [r for r in checks.MART_RULES if r.table == name and r.rule in ROW_RULES]
+        if not rules:
+            return sinks.write_version(df, target, name, partition_by)
+        seen = Observation()
+        path = sinks.write_version(
+            df.observe(seen, *[F.count_if(breaks(rule)).alias(f"r{i}") for i, rule in enumerate(rules)]),
+            target, name, partition_by)
+        self.counts |= {rule: seen.get[f"r{i}"] for i, rule in enumerate(rules)}
+        return path
+
+    def report(self, marts: dict[str, DataFrame]) -> DataFrame:
+        """One row per mart rule: table_name, rule, column_name, failures."""
+        rest = [r for r in checks.MART_RULES if r.table in marts and r not in self.counts]
+        counted = [(r.table, r.rule, r.column, n) for r, n in self.counts.items()]
+        spark = marts[FACT].sparkSession
+        return quality_report(marts, rest).unionByName(spark.createDataFrame(
+            counted, "table_name string, rule string, column_name string, failures bigint"))
+
+
+def _write_fact(model: SalesModel, target: str, failures: MartFailures) -> tuple[str, DataFrame]:
+    path = failures.write(model.enriched_sales.select(*SALES_COLUMNS), target, FACT, ["order_year"])
     back = sinks.read_version(model.spark, path)
     fact = back.select(*[F.col(c).cast("int").alias(c) if c == "order_year" else F.col(c)
                          for c in SALES_COLUMNS])
     return path, fact
 
 
-def build_marts(model: SalesModel, target: str, publish: bool) -> tuple[dict[str, str], SalesModel]:
+def build_marts(model: SalesModel, target: str, publish: bool) -> tuple[dict[str, str], MartFailures]:
     """Write the fact and every mart as new versions; publish them when asked.
 
-    Returns the version folder per mart and a model whose marts read the
-    stored versions.
+    Returns the version folder per mart and what the marts' column rules found.
     """
-    spark = model.spark
-    fact_path, fact = _write_fact(model, target)
+    failures = MartFailures()
+    fact_path, fact = _write_fact(model, target, failures)
     stored = model.with_stored_sales(fact)
     paths = {FACT: fact_path}
     for name, build in MART_BUILDERS.items():
-        paths[name] = sinks.write_version(build(stored), target, name)
+        paths[name] = failures.write(build(stored), target, name)
     if publish:
         for path in paths.values():
-            sinks.mark_published(spark, path)
-    return paths, stored
+            sinks.mark_published(model.spark, path)
+    return paths, failures
 
 
 def _stored_marts(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
@@ -118,8 +145,9 @@ def daily_refresh(model: SalesModel, target: str) -> DataFrame:
     spark = model.spark
     publish_layer_views(model, "staging")
     publish_layer_views(model, "intermediate")
-    paths, _ = build_marts(model, target, publish=True)
+    paths, failures = build_marts(model, target, publish=True)
     marts = _stored_marts(spark, paths)
+    sinks.publish_table(failures.report(marts), target, "mart_quality_report")
     sinks.publish_table(checks.staging_quality_report(model), target, "staging_quality_report")
     sinks.publish_table(_assertions_over(model, marts), target, "sql_assertion_suite")
     return _counts_frame(spark, mart_row_counts(spark, paths))
@@ -133,29 +161,26 @@ def gated_refresh(model: SalesModel, target: str, year: int = checks.ASSERTION_Y
     """Build, test and proceed layer by layer; stop at the first failed layer.
 
     Returns (layer, status, failed_rules).  Marts are published only after
-    the assertion suite passes over their new versions, which includes sales
-    of at least ``floor`` in ``year``.
+    their column rules and the assertion suite pass over their new versions;
+    the suite includes sales of at least ``floor`` in ``year``.
     """
     spark = model.spark
-    outcome: dict[str, tuple[str, int]] = {}
-
-    publish_layer_views(model, "staging")
-    staging_failures = (checks.staging_quality_report(model)
-                        .where(F.col("failures") > 0).count())
-    outcome["staging"] = ("passed" if staging_failures == 0 else "failed", staging_failures)
-
-    if outcome["staging"][0] == "passed":
-        publish_layer_views(model, "intermediate")
-        outcome["intermediate"] = ("passed", 0)
-
-    if outcome.get("intermediate", ("",))[0] == "passed":
-        paths, _ = build_marts(model, target, publish=False)
-        suite = _assertions_over(model, _stored_marts(spark, paths), year=year, floor=floor)
-        failed = suite.where(~F.col("passed")).count()
-        if failed == 0:
+    outcome: dict[str, int] = {}
+    for layer in ("staging", "intermediate"):
+        publish_layer_views(model, layer)
+        outcome[layer] = checks.gate_report(model, layer).where(F.col("failures") > 0).count()
+        if outcome[layer]:
+            break
+    else:
+        paths, failures = build_marts(model, target, publish=False)
+        marts = _stored_marts(spark, paths)
+        suite = _assertions_over(model, marts, year=year, floor=floor)
+        outcome["marts"] = (failures.report(marts).where(F.col("failures") > 0).count()
+                            + suite.where(~F.col("passed")).count())
+        if not outcome["marts"]:
             for path in paths.values():
                 sinks.mark_published(spark, path)
-        outcome["marts"] = ("passed" if failed == 0 else "failed", failed)
 
-    rows = [(layer, *outcome.get(layer, ("skipped", 0))) for layer in LAYERS]
+    rows = [(layer, "skipped" if layer not in outcome else "failed" if outcome[layer] else "passed",
+             outcome.get(layer, 0)) for layer in LAYERS]
     return spark.createDataFrame(rows, "layer string, status string, failed_rules bigint")

@@ -193,6 +193,7 @@ def _clean_copy(spark, source: str) -> str:
     numbers = raw.product.groupBy("product_number").count().where("count = 1")
     products = (raw.product.where(F.col("product_name").isNotNull())
                 .join(numbers.select("product_number"), "product_number", "left_semi"))
+    lines = lines.join(products.select("product_id"), "product_id", "left_semi")
     tables = {"sales_order_header": headers, "sales_order_detail": lines,
               "sales_customer": customers,
               "sales_territory": raw.territory.where(F.col("territory_name").isNotNull()),
@@ -226,6 +227,18 @@ def test_gated_refresh_publishes_marts_that_pass(spark, tiny):
         assert sinks.read_published(spark, target, mart) is not None
 
 
+def test_a_damaged_mart_stays_unpublished(spark, tiny, monkeypatch):
+    source, target = _clean_copy(spark, tiny), _scratch()
+    build = refresh.MART_BUILDERS["territory_roi"]
+    monkeypatch.setitem(refresh.MART_BUILDERS, "territory_roi",
+                        lambda m: build(m).withColumn("roi_category", F.lit("Unheard of")))
+    last_day = jobs.enrich_sales(spark, source).agg(F.max("order_date").cast("date")).first()[0]
+    out = {r.layer: (r.status, r.failed_rules)
+           for r in jobs.gated_mart_refresh(spark, source, target, as_of=last_day, year=last_day.year, floor=1).collect()}
+    assert out["intermediate"] == ("passed", 0) and out["marts"] == ("failed", 1)
+    assert sinks.read_published(spark, target, "territory_roi") is None
+
+
 def test_mart_quality_report_covers_every_rule(spark, tiny):
     from salesmart.plans import checks
     report = jobs.mart_quality_report(spark, tiny)
