@@ -5,7 +5,10 @@ hashed.  A line found in a set number of a host's documents is boilerplate: it
 is cut from the text, and a document that loses most of its words that way is
 rejected.  Copies of a text count as one document, also those with a few words
 changed, so a page that was crawled a thousand times is not taken for
-boilerplate.
+boilerplate.  Near copies share at least 0.8 of their three-word shingles;
+different pages stay well below that even where most of their words are
+boilerplate.  Which texts are near copies follows from the texts alone, not
+from how rows are dealt to tasks.
 
 Defined cases: a NULL or empty text has no words and fails the base rules;
 documents without a source share one host; repeated rows keep their own rows.
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.joins import bounded_broadcast
+from salesmart.llm.components import connected_components
 from salesmart.llm.documents import change_documents, map_arrow, read_table, start_work, stored, texts
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -33,10 +37,13 @@ SHORT_LINE = 3
 # Texts that must hold a line before it can be boilerplate in a small host.
 FEW_DOCUMENTS = 3
 SHINGLE = 3
+# Share of shingles that makes two texts near copies.
+SIMILAR = 0.8
 # Hashes that stand for a text when it is compared with others.
-SKETCH = 64
-# Sketches that a task holds before it passes them on.
-HELD_SKETCHES = 50_000
+SKETCH = 128
+# Texts meet for comparison where one of BANDS keys is equal; each key joins MINIMA smallest hashes.
+BANDS, MINIMA = 8, 3
+ORDERS = np.random.default_rng(9).integers(1, 2**63, (BANDS, MINIMA, 1), dtype=np.uint64) | np.uint64(1)
 
 
 def host() -> Column:
@@ -97,25 +104,20 @@ def sketch(text: str) -> bytes:
 
 
 def near_copies(a: bytes, b: bytes) -> bool:
-    """Whether two texts share at least half of their shingles, judged by their sketches."""
+    """Whether two texts share enough of their shingles, judged by their sketches."""
     a, b = set(memoryview(a).cast("I")), set(memoryview(b).cast("I"))
     smallest = sorted(a | b)[:SKETCH]
-    return 2 * sum(value in a and value in b for value in smallest) >= len(smallest)
+    return sum(value in a and value in b for value in smallest) >= SIMILAR * len(smallest)
 
 
-def add_different(known: list[bytes], new: list[bytes], most: int, seen: dict[bytes, dict[bytes, bool]]) -> None:
-    """Adds to ``known`` those of ``new`` that are no near copy of one in it, up to ``most``."""
-    for own in new:
-        if len(known) >= most:
-            return
-        compared = seen.setdefault(own, {})
-        for other in known:
-            if other not in compared:
-                compared[other] = near_copies(own, other)
-            if compared[other]:
-                break
-        else:
-            known.append(own)
+def meeting_keys(own: bytes) -> list[int]:
+    """Keys of which near copies have at least one in common, but for about one pair in a thousand."""
+    hashes = np.frombuffer(own, np.uint32).astype(np.uint64) + np.uint64(1)
+    if not hashes.size:
+        return []
+    # The upper half of each product puts the hashes in another order.
+    least = ((hashes * ORDERS) >> np.uint64(32)).min(axis=2)
+    return [xxhash.xxh64_intdigest(row.tobytes(), band) - 2**63 for band, row in enumerate(least)]
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
@@ -144,50 +146,27 @@ def host_lines(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "host string, content long, line long, short boolean, sketch binary"))
 
 
-def different_documents(held: DataFrame, most: int) -> DataFrame:
-    """``(host, line, different)``: documents with the line of which none is a near copy of another.
+def near_copy_groups(sketches: DataFrame) -> DataFrame:
+    """``(content, root)`` for each text of ``sketches(content, sketch)`` that has near copies.
 
-    ``held`` has the ``sketch`` and the ``lines`` of each text.  Counting ends
-    at ``most``, so a line needs that many sketches per task however often it
-    occurs.
+    Texts with an equal key are compared with the first text of that key, so
+    a page crawled a million times costs a million comparisons, not pairs.
     """
-    def gather(batches):
-        start_work("different documents")
-        found, size = {}, 0
-
-        def rows():
-            return pa.RecordBatch.from_arrays(
-                [pa.array([site for site, _ in found], pa.string()), pa.array([line for _, line in found], pa.int64()),
-                 pa.array(list(found.values()), pa.list_(pa.binary()))], ["host", "line", "sketches"])
-        for batch in batches:
-            for site, own, lines in zip(*(batch.column(c).to_pylist() for c in ("host", "sketch", "lines"))):
-                seen = {}
-                for line in lines:
-                    known = found.setdefault((site, line), [])
-                    size -= len(known)
-                    add_different(known, [own], most, seen)
-                    size += len(known)
-            if size > HELD_SKETCHES:
-                yield rows()
-                found, size = {}, 0
-        yield rows()
-
-    def merge(batches):
-        start_work("different documents")
-        for batch in batches:
-            counts = []
-            for parts in batch.column("parts").to_pylist():
-                known, *others = sorted(parts, key=lambda part: (-len(part), part))
-                seen = {}
-                for part in others:
-                    add_different(known, part, most, seen)
-                counts.append(len(known))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("line"), pa.array(counts, pa.int64())], ["host", "line", "different"])
+    def keys(batch):
+        return [[meeting_keys(own) for own in batch.column("sketch").to_pylist()]]
+
+    def compare(batch):
+        return [[near_copies(*pair) for pair in zip(*(batch.column(c).to_pylist() for c in ("sketch", "first_sketch")))]]
 
-    return (held.select("host", "sketch", "lines").mapInArrow(gather, "host string, line long, sketches array<binary>")
-            .groupBy("host", "line").agg(F.collect_list("sketches").alias("parts"))
-            .mapInArrow(merge, "host string, line long, different long"))
+    keyed = stored(map_arrow(sketches, ["content"], "keys array<long>", keys)
+                   .select("content", F.explode("keys").alias("key")))
+    first = (keyed.groupBy("key").agg(F.min("content").alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").drop("n"))
+    pairs = keyed.join(bounded_broadcast(stored(first)), "key").where("content != first").select("content", "first").distinct()
+    firsts = sketches.select(F.col("content").alias("first"), F.col("sketch").alias("first_sketch"))
+    compared = map_arrow(pairs.join(sketches, "content").join(firsts, "first"), ["content", "first"], "near boolean", compare)
+    return (connected_components(compared.where("near").select(F.col("content").alias("a"), F.col("first").alias("b")))
+            .select(F.col("node").alias("content"), "root"))
 
 
 def boilerplate_lines(docs: DataFrame, max_share: float = 0.1, min_documents: int = 10) -> DataFrame:
@@ -212,9 +191,12 @@ def boilerplate_lines(docs: DataFrame, max_share: float = 0.1, min_documents: in
                     .select("host", "line", F.least(needed, F.lit(min_documents)).alias("needed")))
     held = stored(lines.where("line IS NOT NULL").join(bounded_broadcast(common.drop("needed")), ["host", "line"])
                   .groupBy("host", "content").agg(F.collect_set("line").alias("lines")))
-    sketches = lines.where("line IS NULL").select("host", "content", "sketch").dropDuplicates(["host", "content"])
-    cut = stored(different_documents(held.join(sketches, ["host", "content"]), min_documents)
-                 .join(common, ["host", "line"]).where("different >= needed").select("host", "line"))
+    sketches = stored(lines.where("line IS NULL").select("content", "sketch")
+                      .join(held.select("content"), "content", "left_semi").dropDuplicates(["content"]))
+    different = (held.join(near_copy_groups(sketches), "content", "left")
+                 .select("host", F.coalesce("root", "content").alias("root"), F.explode("lines").alias("line"))
+                 .groupBy("host", "line").agg(F.count_distinct("root").alias("different")))
+    cut = stored(different.join(common, ["host", "line"]).where("different >= needed").select("host", "line"))
     return (held.select("host", "content", F.explode("lines").alias("line"))
             .join(bounded_broadcast(cut), ["host", "line"])
             .groupBy("host", "content").agg(F.collect_list("line").alias("lines")))

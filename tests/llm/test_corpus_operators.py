@@ -91,6 +91,41 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_site(spark):
     assert all(r["text"] == prose(r["doc_id"], 40) + "\nThank you" for r in rows)
 
 
+def test_pages_that_are_mostly_boilerplate_are_rejected_however_rows_are_dealt(spark):
+    frame = "\n".join(prose(700 + i, 15) for i in range(6))
+    pages = [(i, f"{frame}\n{prose(i, 30)}", None, "site", None) for i in range(30)]
+    copied = [prose(800 + i, 20).split(" ") for i in range(5)]
+
+    def copy(i):
+        lines = [list(line) for line in copied]
+        lines[i % 5][i % 20] = f"edited{chr(97 + i)}"
+        return "\n".join(map(" ".join, lines))
+
+    rows = pages + [(100 + i, copy(i), None, "mirror", None) for i in range(25)]
+    results = []
+    for parts in (1, 7):
+        docs = spark.createDataFrame(rows if parts == 1 else rows[::-1], SCHEMA).repartition(parts)
+        found = quality_rules.apply_quality_rules(docs).select("doc_id", "n_removed_words", "kept").collect()
+        results.append(sorted(map(tuple, found)))
+    # Brute force: all pages of the site differ, and all pages of the mirror are one.
+    assert results[0] == results[1] == (
+        [(i, 90, False) for i in range(30)] + [(100 + i, 0, True) for i in range(25)])
+
+
+def test_near_copies_are_those_that_share_enough_shingles(spark):
+    base = [prose(900 + i, 120).split(" ") for i in range(4)]
+    found = {}
+    for group, words in enumerate(base):
+        for edits in range(4):
+            own = list(words)
+            for place in range(edits):
+                own[17 * place + 5] = f"edited{edits}{place}"
+            found[10 * group + edits] = " ".join(own)
+    sketches = spark.createDataFrame([(i, quality_rules.sketch(t)) for i, t in found.items()], "content long, sketch binary")
+    roots = {r["content"]: r["root"] for r in quality_rules.near_copy_groups(sketches).collect()}
+    assert roots == {i: i // 10 * 10 for i in found}
+
+
 def test_language_is_the_one_with_the_fewest_phrases():
     samples = (("a", b"the cat sat on the mat and the dog ran "), ("b", b"le chat est sur la table et le chien "))
     parser = language_id.CrossParser(samples)
