@@ -7,6 +7,8 @@ taken from the record's stated length.  The first record of a file starts at
 offset 0; only candidates on the chain of successors from there are records.
 Within a block the chain is followed locally, so what is left to link up is
 one hop per block; pointer jumping doubles the hops it follows each round.
+Size and digest of a payload come from its bytes as read back, so that a
+damaged payload shows by a digest other than the one its header states.
 
 Defined cases: a NULL or empty page is a record with an empty payload; a page
 without an id is a record with an empty id, which reads back as NULL; a page
@@ -30,6 +32,8 @@ from salesmart.session import checkpoint_dir
 
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
+# Bytes of an archive that share a key when pieces are put together.
+STRETCH = 1 << 16
 HEADER = re.compile(r"^([\w-]+): *(.*?)\r?$", re.MULTILINE)
 
 
@@ -43,6 +47,15 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def payload(record: Column) -> Column:
+    """The payload in a record's text from its header to its closing blank line."""
+    def after_header(text: Column) -> Column:
+        return F.substr(text, F.char_length(F.substring_index(text, END, 1)) + len(END) + 1)
+
+    body = after_header(after_header(record))
+    return F.substr(body, F.lit(1), F.char_length(body) - len(END))
+
+
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Writes one WARC record per page into files under ``path``.
 
@@ -74,23 +87,31 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     records.withColumn("_block", block).select(record).write.option("lineSep", END).text(path)
 
 
+def scan(spark: SparkSession, path: str) -> DataFrame:
+    """The texts between magic lines, in order within each block of each archive."""
+    return (spark.read.option("lineSep", MAGIC).text(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                    (F.octet_length("value") + len(MAGIC)).alias("size"), "value"))
+
+
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """One row per block of each archive, with its candidate records.
 
     Text between two magic lines is one row of the scan, in order, so running
-    lengths give each candidate's offset from the block's first one.
+    lengths give each candidate's offset from the block's first one.  A
+    candidate whose payload ends with its row has that payload's size and
+    digest.
     """
-    rows = (spark.read.option("lineSep", MAGIC).text(path)
-            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                    (F.octet_length("value") + len(MAGIC)).alias("size"),
-                    F.substring_index("value", END, 1).alias("header")))
+    own = payload(F.col("value"))
+    rows = scan(spark, path).select("file", "block", "size", F.substring_index("value", END, 1).alias("header"),
+                                    F.octet_length(own).alias("payload_bytes"), base32_sha1(own).alias("payload_digest"))
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, at, found = None, 0, []
         def row():
             return pd.DataFrame({"file": [key[0]], "block": [key[1]], "bytes": [at], "candidates": [found]})
         for frame in frames:
-            for file, block, size, header in frame.itertuples(index=False):
+            for file, block, size, header, payload_bytes, digest in frame.itertuples(index=False):
                 if (file, block) != key:
                     if key is not None:
                         yield row()
@@ -101,14 +122,17 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
                 if length.isascii() and length.isdigit():
                     start = at - len(MAGIC)
                     body = len(MAGIC) + len(header.encode()) + len(END)
-                    found.append({"start": start, "next": start + body + int(length) + len(END),
-                                  "fields": fields})
+                    whole = size == body + int(length) + len(END)
+                    found.append({"start": start, "next": start + body + int(length) + len(END), "fields": fields,
+                                  "payload_bytes": payload_bytes if whole else None,
+                                  "payload_digest": digest if whole else None})
                 at += size
         if key is not None:
             yield row()
 
     return rows.mapInPandas(gather, "file string, block long, bytes long, candidates "
-                                    "array<struct<start:long,next:long,fields:map<string,string>>>")
+                                    "array<struct<start:long,next:long,fields:map<string,string>,"
+                                    "payload_bytes:long,payload_digest:string>>")
 
 
 def local_exits(candidates: list) -> list[tuple[int, int]]:
@@ -119,8 +143,39 @@ def local_exits(candidates: list) -> list[tuple[int, int]]:
     return list(exits.items())
 
 
+def joined_payloads(spark: SparkSession, path: str, records: DataFrame, bases: DataFrame) -> DataFrame:
+    """``(file, offset, payload_bytes, payload_digest)`` of ``records`` whose payload holds magic lines.
+
+    The rows of the scan that lie inside such a record are put together again;
+    both sides meet by file and stretch of bytes.
+    """
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, at = None, 0
+        for frame in frames:
+            starts = []
+            for file, block, size in zip(frame["file"], frame["block"], frame["size"]):
+                if (file, block) != key:
+                    key, at = (file, block), 0
+                starts.append(at - len(MAGIC))
+                at += size
+            yield frame.assign(start=starts)[["file", "block", "start", "value"]]
+
+    stretch = lambda at: F.floor(at / STRETCH)
+    pieces = (scan(spark, path).mapInPandas(place, "file string, block long, start long, value string")
+              .join(bounded_broadcast(bases), ["file", "block"]).withColumn("start", F.col("base") + F.col("start"))
+              .select("file", "start", "value", stretch(F.col("start")).alias("stretch")))
+    end = F.col("offset") + F.col("length")
+    covered = records.select("file", "offset", end.alias("end"),
+                             F.explode(F.sequence(stretch(F.col("offset")), stretch(end))).alias("stretch"))
+    texts = (pieces.join(bounded_broadcast(covered), ["file", "stretch"]).where("start >= offset AND start < end")
+             .groupBy("file", "offset").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts")))
+    own = payload(F.array_join(F.col("parts.value"), MAGIC))
+    return texts.select("file", "offset", F.octet_length(own).cast("long").alias("payload_bytes"),
+                        base32_sha1(own).alias("payload_digest"))
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, offset, length, fields)`` for each record of the archives under ``path``."""
+    """``(file, offset, length, fields, payload_bytes, payload_digest)`` for each record of the archives under ``path``."""
     blocks = stored(read_blocks(spark, path))
     # A block's first text starts where the texts of earlier blocks end.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,6 +206,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         jump = stored(jump.join(farther, ["file", "to"], "left")
                       .select("file", "start", F.coalesce("end", "to").alias("to")))
 
+    names = ["file", "offset", "length", "fields", "payload_bytes", "payload_digest"]
+
     def walk(frames):
         for frame in frames:
             for file, base, candidates, entered in frame.itertuples(index=False):
@@ -160,16 +217,41 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     while at in by_start:
                         record = by_start.pop(at)
                         after = base + record["next"]
-                        kept.append((file, at, after - at, dict(record["fields"])))
+                        kept.append((file, at, after - at, dict(record["fields"]),
+                                     record["payload_bytes"], record["payload_digest"]))
                         at = after
-                yield pd.DataFrame(kept, columns=["file", "offset", "length", "fields"])
+                yield pd.DataFrame(kept, columns=names).astype({"payload_bytes": "Int64"})
 
     inside = reached.withColumnRenamed("start", "entry")
     entered = (placed.select("file", "block", (F.col("base") - len(MAGIC)).alias("first"), "bytes")
                .join(inside, "file").where("entry >= first AND entry < first + bytes")
                .groupBy("file", "block").agg(F.collect_set("entry").alias("entered")))
-    return (placed.join(entered, ["file", "block"]).select("file", "base", "candidates", "entered")
-            .mapInPandas(walk, "file string, offset long, length long, fields map<string,string>"))
+    records = stored(placed.join(entered, ["file", "block"]).select("file", "base", "candidates", "entered")
+                     .mapInPandas(walk, "file string, offset long, length long, fields map<string,string>, "
+                                        "payload_bytes long, payload_digest string"))
+    parted = records.where("payload_digest IS NULL")
+    return records.where("payload_digest IS NOT NULL").unionByName(
+        parted.drop("payload_bytes", "payload_digest")
+        .join(joined_payloads(spark, path, parted, placed.select("file", "block", "base")), ["file", "offset"], "left"))
+
+
+def with_referred_payloads(records: DataFrame) -> DataFrame:
+    """``records`` in which a revisit has size and digest of the payload it refers to.
+
+    They are NULL where no response with that id has the payload that the
+    revisit's header states.
+    """
+    fields = F.col("fields")
+    stated = F.substring_index(fields["WARC-Payload-Digest"], ":", -1)
+    keyed = records.withColumns({"_revisit": fields["WARC-Type"] == "revisit", "_stated": stated,
+                                 "_refers_to": fields["WARC-Refers-To"]})
+    revisits = keyed.where("_revisit").drop("payload_bytes", "payload_digest")
+    wanted = revisits.select("_refers_to", "_stated").distinct()
+    responses = (keyed.where("NOT _revisit")
+                 .select(fields["WARC-Record-ID"].alias("_refers_to"), F.col("payload_digest").alias("_stated"),
+                         "payload_bytes", "payload_digest").distinct().join(wanted, ["_refers_to", "_stated"], "left_semi"))
+    found = revisits.join(bounded_broadcast(stored(responses)), ["_refers_to", "_stated"], "left")
+    return keyed.where("NOT _revisit").select(records.columns).unionByName(found.select(records.columns))
 
 
 def page_id(field: str) -> Column:
@@ -182,7 +264,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(read_table(spark, folder, "pages").select("page_id", "url", "html"), path)
     fields = F.col("fields")
-    return read_archives(spark, path).select(
-        page_id("WARC-Record-ID").alias("page_id"), fields["WARC-Payload-Length"].cast("long").alias("payload_bytes"),
-        F.substring_index(fields["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
+    return with_referred_payloads(read_archives(spark, path)).select(
+        page_id("WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest",
         fields["WARC-Type"].alias("record_type"), page_id("WARC-Refers-To").alias("refers_to"))

@@ -6,6 +6,7 @@ All texts, addresses, numbers and keys in this file are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -329,6 +330,43 @@ def test_records_are_found_when_payloads_hold_the_magic_line(spark, tmp_path):
     assert {f["WARC-Record-ID"]: f.get("WARC-Refers-To") for f in found}["<urn:page:7>"] == "<urn:page:201>"
 
 
+def test_sizes_and_digests_are_those_of_the_payloads_read_back(spark, tmp_path):
+    fake = warc_archives.MAGIC + "Content-Length: 3\r\n\r\nabc\r\n\r\n"
+    # Repeated ids, equal pages, empty pages and pages that hold records of their own.
+    pages = [(i, "u", f"é page {i % 40} " + fake * (i % 4) + "x" * 500 * (i % 7) + "\r\n\r\n" * (i % 3)) for i in range(120)]
+    pages += [(200, None, None), (201, "u", ""), (119, "u", pages[119][2]), (5, "u", "other page")]
+    (tmp_path / "pages.parquet").mkdir()
+    spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2).write.mode("overwrite").parquet(
+        str(tmp_path / "pages.parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = [tuple(r) for r in warc_archives.archived_pages(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    largest = {}
+    for key, _, html in pages:
+        largest[html or ""] = max(key, largest.get(html or "", key))
+    expected = []
+    for key, _, html in pages:
+        data, first = (html or "").encode(), largest[html or ""]
+        expected.append((key, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(),
+                         "response" if key == first else "revisit", None if key == first else first))
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_damaged_payloads_are_noticed(spark, tmp_path):
+    path = tmp_path / "archives"
+    pages = [(1, "u", "first page"), (2, "u", "second page"), (3, "u", "second page")]
+    warc_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(path))
+    (tmp_path / "damaged").mkdir()
+    for file in path.glob("*.txt"):
+        (tmp_path / "damaged" / file.name).write_bytes(file.read_bytes().replace(b"second page", b"sec*nd page"))
+    records = warc_archives.with_referred_payloads(warc_archives.read_archives(spark, str(tmp_path / "damaged")))
+    intact = {r["fields"]["WARC-Record-ID"]: f"sha1:{r['payload_digest']}" == r["fields"]["WARC-Payload-Digest"]
+              for r in records.collect()}
+    assert intact == {"<urn:page:1>": True, "<urn:page:2>": False, "<urn:page:3>": False}
+
+
 def test_pages_without_an_id_do_not_hide_others(spark, tmp_path):
     pages = [(None, "u", "first"), (1, "u", "one"), (None, None, None), (2, "u", "same"), (None, "u", "same"), (3, "u", "x")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
