@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def learnable(doc_id: str = "doc_id") -> Column:
-    """True for the four fifths of documents whose labels may be learned from."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 != 0
+    """True for the four fifths of documents whose labels may be learned from; false without an id."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5 != 0
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -20,8 +20,10 @@ keep their initial reliabilities.  Places are code points, ends exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -184,8 +186,11 @@ def all_spans(text: str, weights: dict[str, float]) -> tuple[list, list]:
     """Spans in standard form, and those together with the classifier's."""
     base = base_spans(text)
     found, taken = list(base), sorted((start, end) for start, _, end in base)
+    starts = [start for start, _ in taken]
+    # The farthest end among the first spans tells whether any of them reaches past a place.
+    reach = [0, *accumulate((end for _, end in taken), max)]
     for start, kind, end, signs in candidates(text):
-        if sum(weights.get(sign, 0) for sign in signs) > 0 and not any(a < end and start < b for a, b in taken):
+        if sum(weights.get(sign, 0) for sign in signs) > 0 and reach[bisect_left(starts, end)] <= start:
             found.append((start, kind, end))
     return base, sorted(found)
 

@@ -24,12 +24,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.joins import bounded_broadcast
 from salesmart.llm.documents import learnable, map_arrow, read_table, texts
 
 MAX_ROWS = 20_000
+# Ids fall into this many classes, of which a draw takes a share.
+DRAWS = 1_000_000_000
 THRESHOLD = 0.3
 
 
@@ -114,13 +117,25 @@ def fit(features: np.ndarray, trusted: np.ndarray) -> Model:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
-    """A model learned from about ``max_rows`` of ``docs`` and the labels of quality 1."""
-    total = max(docs.count(), 1)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_rows / total)))
-    rows = map_arrow(drawn.select("doc_id", "text"), ["doc_id"], "features array<float>",
+    """A model learned from at most about ``max_rows`` of ``docs``.
+
+    Half of them are drawn from the documents with a label of quality 1, the
+    other half from all others, so that few labels in a large corpus still
+    give as many trusted positives as there are.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct()
+
+    def drawn(rows: int) -> Column:
+        share = min(1, max_rows / 2 / max(rows, 1))
+        return F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) < int(DRAWS * share)
+
+    as_trusted, as_other = drawn(good.count()), drawn(docs.count())
+    marks = bounded_broadcast(good.where(as_trusted | as_other).withColumn("trusted", F.lit(True)))
+    chosen = (docs.select("doc_id", "text").where(as_trusted | as_other).join(marks, "doc_id", "left")
+              .where(F.when(F.col("trusted"), as_trusted).otherwise(as_other)))
+    rows = map_arrow(chosen, ["doc_id", "trusted"], "features array<float>",
                      lambda batch: [pa.array([text_features(text) for text in texts(batch)], pa.list_(pa.float32()))])
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    found = rows.join(good, "doc_id", "left").orderBy("doc_id").select("features", "trusted").toArrow()
+    found = rows.orderBy("doc_id").select("features", "trusted").toArrow()
     if not found.num_rows:
         size = len(text_features(""))
         return Model(np.zeros(size), np.ones(size), np.zeros(size + 1))

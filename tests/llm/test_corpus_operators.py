@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -181,6 +182,19 @@ def test_standard_personal_data_equals_the_plain_patterns():
         assert [(a, b) for a, kind, b in found if kind == 1] == ips
 
 
+def test_added_spans_never_overlap_standard_ones():
+    rng = random.Random(6)
+    parts = ["call", "phone", "+1 (202) 555-0143", "202 555 0143", "a@b.example.com", "10.0.0.1", "key:", "account",
+             "4111 1111 1111 1111", "a at b dot com", "GB82WEST12345698765432", "078-05-1120", "x" * 30 + "7Q", "\n", ","]
+    for _ in range(300):
+        text = " ".join(rng.choices(parts, k=25))
+        base, spans = personal_data.all_spans(text, personal_data.UNTRAINED)
+        expected = base + [(start, kind, end) for start, kind, end, signs in personal_data.candidates(text)
+                           if sum(personal_data.UNTRAINED.get(sign, 0) for sign in signs) > 0
+                           and not any(a < end and start < b for a, _, b in base)]
+        assert spans == sorted(expected)
+
+
 def test_labelers_add_announced_keys_and_redaction_removes_them(spark):
     key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
     texts = [f'token = "{key[i % 9:]}{i}" end' for i in range(40)] + [f"see /files/{key}/{i}" for i in range(40)]
@@ -200,6 +214,20 @@ def test_unlabelled_learning_separates_held_out_texts():
     assert score[200:400].min() > 0.5 > score[400:].max()
 
 
+def test_few_labels_in_many_documents_are_all_learned_from(spark):
+    texts = [prose(i, 60) if i % 2 else "### $$$ !!! " * (5 + i % 25) for i in range(4000)]
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 80, 2)], "doc_id long, quality int")
+    docs = docs_of(spark, texts)
+    model = quality_classifier.learn_quality(docs, labels, max_rows=400)
+    wrong = quality_classifier.score_quality(docs, model, 0.5).where("predicted != doc_id % 2").count()
+    assert wrong < 40
+
+
+def test_documents_without_an_id_are_held_out(spark):
+    docs = spark.createDataFrame([(None,), (1,)], "doc_id long")
+    assert [r[0] for r in docs.select(documents.learnable()).collect()] == [False, zlib.crc32(b"1") % 5 != 0]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(5)
     texts = []
