@@ -50,20 +50,27 @@ def round_double(c: Column, places: int) -> Column:
     return F.round(c.cast(T.DecimalType(30, 8)), places).cast("double")
 
 
-def pct(num: Column, den: Column, places: int = 2) -> Column:
-    """r2(100 * num / den) computed on exact decimals; NULL when den is 0."""
-    return round_half_up(F.try_divide(num * F.lit(100), den), places)
+def rounded_ratio(num: Column, den: Column, places: int = 2, times: int = 1) -> Column:
+    """``times * num / den`` of decimals, rounded half up once; NULL when den is 0.
+
+    A decimal quotient is itself rounded to a few places, and rounding that
+    again can turn a value just below a half into one.  So the nearest
+    multiple of the last place is found by integral division instead.
+    """
+    top, bottom = F.abs(num), F.abs(den)
+    units = F.call_function("div", top * F.lit(2 * times * 10**places) + bottom,
+                            F.when(den != 0, bottom * F.lit(2)))
+    return F.when((num < 0) != (den < 0), -units).otherwise(units) / F.lit(float(10**places))
 
 
-def rounded_ratio(num: Column, den: Column, places: int = 2) -> Column:
-    """r2(num / den) on exact decimals; NULL when den is 0."""
-    return round_half_up(F.try_divide(num, den), places)
+def pct(num: Column, den: Column, places: int = 2) -> Column:
+    """r2(100 * num / den) computed on exact decimals; NULL when den is 0."""
+    return rounded_ratio(num, den, places, times=100)
 
 
 def growth_pct(value: Column, base: Column, places: int = 2) -> Column:
     """r2(100 * (value - base) / base) when base > 0, else NULL."""
-    return F.when(base > 0, round_half_up(
-        F.try_divide((value - base) * F.lit(100), base), places))
+    return F.when(base > 0, pct(value - base, base, places))
 
 
 def flag(cond: Column) -> Column:

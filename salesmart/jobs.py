@@ -135,6 +135,16 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).sales_cube
 
 
+def point_in_time_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with what was known of the customer on the order date."""
+    return _model(spark, source_dir).point_in_time_sales
+
+
+def product_gross_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue against standard cost per product and year."""
+    return _model(spark, source_dir).product_gross_profit
+
+
 # sales performance
 def sales_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly segment KPIs, value-band customers, revenue mix and ratios."""
@@ -301,9 +311,10 @@ def weekday_season_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, source_dir: str,
                           target: str | None = None) -> DataFrame:
     """Publish rejected raw lines with their reason to a quarantine table and
-    return it; the accepted lines are ``clean_order_lines``."""
+    return it; the accepted lines are passed on as the view ``clean_order_lines``."""
     raw = RawTables.load(spark, source_dir).order_detail
-    _, rejected = clean_ops.quarantine_order_lines(raw)
+    accepted, rejected = clean_ops.quarantine_order_lines(raw)
+    sinks.publish_view(accepted, "clean_order_lines")
     return sinks.publish_table(rejected, target or sinks.default_target(spark),
                                "order_line_quarantine")
 

@@ -146,8 +146,10 @@ def quarantine_order_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Exact duplicates count once on both sides.  ``rejected`` carries the
     reason of the first failing test; ``accepted`` equals ``clean_order_lines``.
+    Rows are dealt by all their columns, so lines without an order id do not
+    meet in one task.
     """
-    distinct = distinct_lines(raw)
+    distinct = raw.dropDuplicates()
     reason = line_rejection_reason()
     rejected = (
         distinct.withColumn("reason", reason)

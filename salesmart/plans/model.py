@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (basket, clean, cube, customers, dimensions, enrich, facts,
-                                 operations, performance, predictive, products, recommend)
+                                 operations, performance, point_in_time, predictive, products, profit, recommend)
 from salesmart.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -125,6 +125,14 @@ class SalesModel:
     def sales_cube(self) -> DataFrame:
         return cube.sales_cube(self.sales, self.product_dimension)
 
+    @cached_property
+    def point_in_time_sales(self) -> DataFrame:
+        return point_in_time.point_in_time_sales(self.sales, self.customer_history)
+
+    @cached_property
+    def product_gross_profit(self) -> DataFrame:
+        return profit.product_gross_profit(self.sales, self.product_dimension)
+
     # sales performance
     @cached_property
     def sales_performance(self) -> DataFrame:

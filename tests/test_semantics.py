@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.exprs import rounded_ratio
 from salesmart.functions.ranking import global_row_number, ntile_of
-from salesmart.operators import basket, dimensions, operations, performance, products, quality
+from salesmart.operators import (basket, customers, dimensions, operations, performance, point_in_time, products,
+                                 profit, quality)
 from salesmart.operators.enrich import SALES_COLUMNS
 from salesmart.operators.facts import MONEY_SUM
 
@@ -248,3 +250,37 @@ def test_skew_split_join_equals_plain_join(spark):
     expected = orders.join(customers, "customer_id", "left")
     assert sorted(map(repr, got.collect())) == sorted(
         map(repr, expected.select(*got.columns).collect()))
+
+
+def test_ratios_are_rounded_once(spark):
+    rows = [(Decimal("12.344999999"), Decimal(1)), (Decimal("-0.125"), Decimal(1)), (Decimal(1), Decimal(8)),
+            (Decimal(1), Decimal(-8)), (Decimal(3), Decimal(0)), (None, Decimal(2))]
+    df = spark.createDataFrame(rows, "a decimal(28,9), b decimal(20,0)")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("a"), F.col("b"))).collect()]
+    assert got == [12.34, -0.13, 0.13, -0.13, None, None]
+
+
+def test_sales_keep_the_customer_of_their_day(spark):
+    at = dt.datetime
+    versions = [(1, 10, None, 2, "A", at(2024, 3, 1, 9)), (1, 10, None, 5, "B", at(2024, 6, 10, 23)),
+                (1, 10, 7, 6, "C", at(2024, 6, 12))]
+    history = customers.customer_history(spark.createDataFrame(
+        versions, "customer_id long, person_id long, store_id long, territory_id long, account_number string, "
+                  "modified_date timestamp_ntz"))
+    days = [(1, dt.date(2024, 1, 5)), (1, dt.date(2024, 6, 9)), (1, dt.date(2024, 6, 10)), (1, dt.date(2024, 6, 10)),
+            (None, dt.date(2024, 6, 9)), (2, dt.date(2024, 6, 9))]
+    sales = spark.createDataFrame([(i, i, c, d, Decimal(1)) for i, (c, d) in enumerate(days)],
+                                  "order_id long, line_id long, customer_id long, order_date date, line_total decimal(28,6)")
+    found = point_in_time.point_in_time_sales(sales, history).orderBy("order_id").collect()
+    assert [(r["home_territory_id"], r["account_number"], r["current_territory_id"]) for r in found] == [
+        (2, "A", 6), (2, "A", 6), (5, "B", 6), (5, "B", 6), (None, None, None), (None, None, None)]
+
+
+def test_profit_counts_lines_below_cost(spark):
+    sales = spark.createDataFrame([(2024, 1, 2, Decimal(20)), (2024, 1, 1, Decimal(5)), (2024, 2, 1, Decimal(5))],
+                                  "order_year int, product_id long, order_quantity int, line_total decimal(28,6)")
+    products = spark.createDataFrame([(1, "a", "b", Decimal(6)), (2, "c", "d", Decimal(0))],
+                                     "product_id long, product_name string, category_name string, standard_cost decimal(19,4)")
+    rows = {r["product_id"]: r for r in profit.product_gross_profit(sales, products).collect()}
+    assert tuple(rows[1])[4:] == (3, 25, 18, 7, 28.0, 5)
+    assert tuple(rows[2])[4:] == (1, 5, None, None, None, None)
