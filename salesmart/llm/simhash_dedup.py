@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.documents import map_arrow, read_table, stored, texts
+from salesmart.llm.documents import change_documents, map_arrow, read_table, stored, texts
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -145,17 +145,35 @@ def near_links(codes: DataFrame, limit: int = MAX_BITS, part_rows: int = PART_RO
               .select("fingerprint", "block", "bits", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
 
+    keys = ["block", "bits", "low", "high"]
+
     def link(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        """Rows come sorted by key, so a task holds the rows of one key and one batch."""
+        held, key = [], None
+        for batch in batches:
+            if batch.num_rows:
+                own = [batch.column(name).to_numpy() for name in keys]
+                last = [values[-1] for values in own]
+                if key == last:
+                    held.append(batch)
+                    continue
+                start = int(np.argmax(np.all([values == end for values, end in zip(own, last)], axis=0)))
+                yield from links_of([*held, batch.slice(0, start)])
+                held, key = [batch.slice(start)], last
+        yield from links_of(held)
+
+    def links_of(parts):
+        """Links within each of the keys that ``parts`` hold in full."""
+        table = pa.Table.from_batches(parts) if parts else None
+        if not table:
             return
         found = table.column("fingerprint").to_numpy().view(np.uint64)
-        keys = [table.column(c).to_numpy() for c in ("high", "low", "bits", "block")]
-        order = np.lexsort((gray_rank(found), *keys))
+        own = [table.column(name).to_numpy() for name in reversed(keys)]
+        order = np.lexsort((gray_rank(found), *own))
         found = found[order]
         new = np.zeros(len(found), bool)
-        for key in keys:
-            new[1:] |= key[order][1:] != key[order][:-1]
+        for values in own:
+            new[1:] |= values[order][1:] != values[order][:-1]
         cuts, links = [0, *np.flatnonzero(new).tolist(), len(found)], []
         for start, end in zip(cuts, cuts[1:]):
             if end - start > 1:
@@ -167,7 +185,7 @@ def near_links(codes: DataFrame, limit: int = MAX_BITS, part_rows: int = PART_RO
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(side).view(np.int64)) for side in zip(*links)], ["a", "b"])
 
-    return spread.repartition("block", "bits", "low", "high").mapInArrow(link, "a long, b long")
+    return spread.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, limit: int = MAX_BITS) -> DataFrame:
@@ -188,18 +206,19 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, limit: int = MAX_
     A document is known by its id and text, so different texts under one id
     are judged apart.  One without an id stays if no other of its group has one.
     """
-    keys = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    marked = stored(map_arrow(keys, ["doc_id", "content"], "fingerprint long",
+    own = {"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_unnamed": F.col("doc_id").isNull(),
+           "_content": F.xxhash64("text")}
+    keys = docs.select("doc_id", "text", *[column.alias(name) for name, column in own.items()])
+    marked = stored(map_arrow(keys, ["doc_id", *own], "fingerprint long",
                               lambda batch: [[fingerprint(text, size) for text in texts(batch)]]))
     roots = connected_components(near_links(marked.select("fingerprint").distinct(), limit))
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
-    first = (marked.groupBy("fingerprint").agg(F.min(own).alias("first"))
+    first = (marked.groupBy("fingerprint").agg(F.min(F.struct("_unnamed", "doc_id", "_content", "_id")).alias("first"))
              .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
              .groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
-             .select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_kept")))
-    return (docs.withColumn("_content", F.xxhash64("text"))
-            .join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id", "_content"]).drop("_content"))
+             .select(*[F.col(f"first.{name}") for name in own]))
+    # Join and removal of repeated rows share their keys, so texts are shuffled once.
+    return change_documents(docs, lambda rows: rows.withColumns(own).join(first, list(own), "left_semi")
+                            .dropDuplicates(list(own)))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,13 +161,38 @@ def test_token_counts_follow_edits(encoder, monkeypatch):
     parts = ["a", "it", "'", "l", "ll", " ", "  ", "\n", " the", "12", "!", "é"]
     for _ in range(400):
         text = "".join(rng.choices(parts, k=20))
-        tree = token_counts.TokenTree(encoder, text)
+        tree = token_counts.TokenTree(encoder, token_counts.leaves_of(encoder, text))
         for _ in range(4):
             start = rng.randint(0, len(text))
             end, new = min(len(text), start + rng.randint(0, 4)), "".join(rng.choices(parts, k=rng.randint(0, 2)))
             text = text[:start] + new + text[end:]
             tree.edit(start, end, new)
             assert tree.total == len(encoder.encode(text))
+            assert "".join(leaf for leaf, _ in tree.stored()) == text
+
+
+def test_stored_token_trees_take_edits_without_encoding_the_text_again(spark, tmp_path, exact):
+    ranks, long = byte_bpe.read_ranks(), prose(5, 3000)
+    rows = [(1, long), (1, long), (None, "a b"), (2, None), (3, "")]
+    token_counts.build_trees(spark.createDataFrame(rows, "doc_id long, text string"), ranks).write.parquet(f"{tmp_path}/0")
+    edits = [(9000, 9004, "zulu "), (0, 0, "yankee "), None, (10**9, None, "!")]
+    kind = "array<struct<start:int,end:int,text:string>>"
+    texts = {None: "a b", 1: long, 2: "", 3: ""}
+    for version in (1, 2):
+        trees = spark.read.parquet(f"{tmp_path}/{version - 1}").select("doc_id", "leaves")
+        given = spark.createDataFrame([(edits,)], f"edits {kind}")
+        edited = token_counts.edit_trees(trees.crossJoin(given), ranks)
+        edited.write.parquet(f"{tmp_path}/{version}")
+        got = spark.read.parquet(f"{tmp_path}/{version}").collect()
+        assert len(got) == 5
+        for row in got:
+            before = texts[row["doc_id"]]
+            after = before[:9000] + "zulu " + before[9004:]
+            after = "yankee " + after + "!"
+            assert row["n_tokens_before"] == len(exact.encode_ordinary(before))
+            assert row["n_tokens"] == len(exact.encode_ordinary(after))
+            assert row["n_chars_encoded"] < max(100, len(before) / 4)
+        texts = {key: "yankee " + text[:9000] + "zulu " + text[9004:] + "!" for key, text in texts.items()}
 
 
 def test_standard_personal_data_equals_the_plain_patterns():
