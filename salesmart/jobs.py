@@ -20,7 +20,7 @@ from salesmart.operators import approx
 from salesmart.operators import clean as clean_ops
 from salesmart.operators import quality
 from salesmart.operators.enrich import SALES_COLUMNS
-from salesmart.plans import backfill, checks, incremental, refresh
+from salesmart.plans import backfill, changes, checks, incremental, quarantine, refresh
 from salesmart.plans.model import DEFAULT_AS_OF, SalesModel
 from salesmart.sources import sinks
 from salesmart.sources.raw import RawTables, source_load_report
@@ -183,6 +183,12 @@ def channel_performance(spark: SparkSession, source_dir: str,
     return _model(spark, source_dir, as_of).channel_performance
 
 
+def salesperson_performance(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Trailing 24-month sales per salesperson and territory against the quota."""
+    return _model(spark, source_dir, as_of).salesperson_performance
+
+
 # products
 def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-product revenue, units, orders, reach and first and last sale."""
@@ -320,6 +326,11 @@ def order_line_quarantine(spark: SparkSession, source_dir: str,
 
 
 # checks
+def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose subtotal differs from the sum of their lines."""
+    return _model(spark, source_dir).order_total_reconciliation
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking the staging not-null rules, with their keys."""
     return checks.not_null_violations(_model(spark, source_dir))
@@ -443,6 +454,25 @@ def mart_refresh_restart(spark: SparkSession, source_dir: str, target: str | Non
     return refresh.daily_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
 
 
+def quarantined_mart_refresh(spark: SparkSession, source_dir: str, target: str | None = None,
+                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh all marts from the rows that keep the staging rules and set the others
+    aside; (table_name, row_count, quarantined_rows)."""
+    return quarantine.quarantined_refresh(_model(spark, source_dir, as_of), target or sinks.default_target(spark))
+
+
+CHANGES_SINCE = dt.datetime(2024, 6, 30)
+
+
+def mart_change_report(spark: SparkSession, source_dir: str, target: str | None = None,
+                       since: dt.datetime = CHANGES_SINCE, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows added, removed, changed and unchanged per mart by the raw rows modified after ``since``."""
+    folder = target or sinks.default_target(spark)
+    previous, _ = refresh.build_marts(SalesModel(RawTables(spark, source_dir, since), as_of), folder, publish=True)
+    current, _ = refresh.build_marts(_model(spark, source_dir, as_of), folder, publish=True)
+    return changes.change_report(spark, previous, current)
+
+
 def mart_backfill(spark: SparkSession, source_dir: str, target: str | None = None,
                   dates: tuple[dt.date, ...] = backfill.QUARTER_ENDS) -> DataFrame:
     """Build and store the date-dependent marts as they stood on each of ``dates``;

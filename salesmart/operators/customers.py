@@ -27,7 +27,7 @@ CLV_DEFAULT = "Basic"
 
 
 def customer_lifetime_value(sales: DataFrame, customers: DataFrame, as_of: dt.date,
-                            deciles: int = 10) -> DataFrame:
+                            deciles: int = 10, segments: list[tuple[int, str]] = CLV_SEGMENTS) -> DataFrame:
     """Revenue, lifespan, monthly value, value segment and decile per customer.
 
     ``sales`` is the line-grain fact, ``customers`` the customer dimension.
@@ -49,7 +49,7 @@ def customer_lifetime_value(sales: DataFrame, customers: DataFrame, as_of: dt.da
     rev = F.col("lifetime_revenue")
     lifespan = F.datediff(F.col("last_purchase_date"), F.col("first_purchase_date"))
     shaped = per_customer.withColumn("customer_lifespan_days", lifespan).withColumns({
-        "customer_segment": first_match([(rev >= lo, label) for lo, label in CLV_SEGMENTS],
+        "customer_segment": first_match([(rev >= lo, label) for lo, label in segments],
                                         CLV_DEFAULT),
         "monthly_value": F.when(F.col("customer_lifespan_days") == 0, rev.cast("double"))
         .otherwise(rev.cast("double") / (F.col("customer_lifespan_days") / F.lit(30.0))),

@@ -183,7 +183,14 @@ def trailing_window(sales: DataFrame, as_of: dt.date, months: int) -> DataFrame:
     return sales.where(F.col("order_date") >= start)
 
 
-def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:
+# Lower bounds of territory and channel classes, highest first.
+ROI_BANDS = [(500000, "High ROI"), (250000, "Medium ROI"), (100000, "Low ROI")]  # revenue per salesperson
+CUSTOMER_VALUE_BANDS = [(2000, "High Value"), (1000, "Medium Value")]  # revenue per customer
+FREQUENCY_BANDS = [(3, "High Frequency"), (2, "Medium Frequency")]  # orders per customer
+
+
+def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24,
+                  bands: list[tuple[int, str]] = ROI_BANDS) -> DataFrame:
     """Territory revenue per salesperson over the trailing window, three ranks,
     ROI class and revenue quartile.  No cost enters the ROI class.
 
@@ -227,8 +234,7 @@ def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFra
         F.rank().over(everything.orderBy(F.desc_nulls_last("avg_order_value")))
         .alias("aov_rank"),
         first_match(
-            [(rps >= 500000, "High ROI"), (rps >= 250000, "Medium ROI"),
-             (rps >= 100000, "Low ROI")],
+            [(rps >= lo, label) for lo, label in bands],
             "Very Low ROI").alias("roi_category"),
         F.ntile(4).over(everything.orderBy(F.desc_nulls_last("total_revenue"),
                                            F.asc("territory_key")))
@@ -237,7 +243,9 @@ def territory_roi(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFra
     )
 
 
-def channel_performance(sales: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:
+def channel_performance(sales: DataFrame, as_of: dt.date, months: int = 24,
+                        value_bands: list[tuple[int, str]] = CUSTOMER_VALUE_BANDS,
+                        frequency_bands: list[tuple[int, str]] = FREQUENCY_BANDS) -> DataFrame:
     """Online against reseller totals over the trailing window, with customer
     value and purchase frequency segments."""
     per_order = (
@@ -271,9 +279,9 @@ def channel_performance(sales: DataFrame, as_of: dt.date, months: int = 24) -> D
                                            F.asc("channel_type"))).alias("channel_key"),
         "channel_type", "total_orders", "unique_customers", "total_revenue",
         "avg_order_value", "total_units_sold", "revenue_per_customer", "orders_per_customer",
-        first_match([(rpc_c >= 2000, "High Value"), (rpc_c >= 1000, "Medium Value")],
+        first_match([(rpc_c >= lo, label) for lo, label in value_bands],
                     "Low Value").alias("customer_value_segment"),
-        first_match([(opc_c >= 3, "High Frequency"), (opc_c >= 2, "Medium Frequency")],
+        first_match([(opc_c >= lo, label) for lo, label in frequency_bands],
                     "Low Frequency").alias("purchase_frequency_segment"),
         F.lit(as_of).alias("updated_at"),
     )

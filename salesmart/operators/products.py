@@ -165,7 +165,12 @@ def product_monthly_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_lifecycle(trend: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:
+# Lower bounds of a product's revenue class, highest first.
+REVENUE_CLASSES = [(100000, "Top Performer"), (50000, "Good Performer"), (10000, "Average Performer")]
+
+
+def product_lifecycle(trend: DataFrame, products: DataFrame, as_of: dt.date,
+                      classes: list[tuple[int, str]] = REVENUE_CLASSES) -> DataFrame:
     """Lifecycle stage from the mean monthly units of the last six months
     against the six before, with revenue quintile and performance class.
 
@@ -216,8 +221,7 @@ def product_lifecycle(trend: DataFrame, products: DataFrame, as_of: dt.date) ->
         staged.withColumns({
             "revenue_quintile": F.ntile(5).over(by_revenue),
             "performance_category": first_match(
-                [(rev >= 100000, "Top Performer"), (rev >= 50000, "Good Performer"),
-                 (rev >= 10000, "Average Performer")],
+                [(rev >= lo, label) for lo, label in classes],
                 "Low Performer"),
         })
         .join(dims, "product_key", "left")

@@ -15,20 +15,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import (basket, clean, cube, customers, dimensions, enrich, facts,
-                                 operations, performance, point_in_time, predictive, products, profit, recommend)
+                                 operations, order_totals, performance, point_in_time, predictive, products,
+                                 profit, recommend, salespeople)
 from salesmart.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
+# Staged tables that the rules guard, with the property that holds each.
+STAGED = {"classify_customers": "classified_customers", "enrich_orders": "enriched_orders", "clean_order_lines": "lines",
+          "clean_territories": "territories", "clean_products": "products", "clean_categories": "categories"}
 
 
 class SalesModel:
     """Every layer of the sales model over one set of raw tables."""
 
     def __init__(self, raw: RawTables, as_of: dt.date = DEFAULT_AS_OF,
-                 sales: DataFrame | None = None):
+                 sales: DataFrame | None = None, staged: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.as_of = as_of
         self._stored_sales = sales
+        self._staged = staged or {}
+        for name, df in self._staged.items():
+            setattr(self, STAGED[name], df)  # takes the place of the property's own result
 
     @classmethod
     def from_folder(cls, spark: SparkSession, location: str,
@@ -37,7 +44,11 @@ class SalesModel:
 
     def with_stored_sales(self, sales: DataFrame) -> "SalesModel":
         """A model whose marts read an already stored line-grain fact."""
-        return SalesModel(self.raw, self.as_of, sales)
+        return SalesModel(self.raw, self.as_of, sales, self._staged)
+
+    def with_staged(self, staged: dict[str, DataFrame]) -> "SalesModel":
+        """A model that builds on the given staged tables instead of its own."""
+        return SalesModel(self.raw, self.as_of, staged=staged)
 
     @property
     def spark(self) -> SparkSession:
@@ -258,6 +269,14 @@ class SalesModel:
     def weekday_season_revenue(self) -> DataFrame:
         return operations.weekday_season_revenue(self.sales, self.calendar_dimension)
 
+    @cached_property
+    def order_total_reconciliation(self) -> DataFrame:
+        return order_totals.order_total_reconciliation(self.orders, self.raw.order_detail)
+
+    @cached_property
+    def salesperson_performance(self) -> DataFrame:
+        return salespeople.salesperson_performance(self.sales, self.territories, self.raw.salesperson, self.as_of)
+
     # learned scores
     @cached_property
     def customer_churn_scoring(self) -> DataFrame:

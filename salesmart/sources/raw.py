@@ -9,6 +9,7 @@ schema, so Catalyst can prune columns and push filters.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import unquote
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesmart.sources.schemas import RAW_TABLES
+from salesmart.sources.schemas import RAW_TABLES, REPORT_TABLES
 
 FILES_PER_TASK = 100
 SHOWN_FILES = 20
@@ -90,22 +91,28 @@ def load_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     Extra stored columns are ignored; a declared column that is missing or has
     another type in any file raises ``SchemaMismatch`` before any data is read.
     """
-    if name not in RAW_TABLES:
-        raise KeyError(f"unknown raw table {name!r}; known: {sorted(RAW_TABLES)}")
-    df = spark.read.schema(RAW_TABLES[name]).parquet(source_path(location, name))
-    check_files(spark, df.inputFiles(), RAW_TABLES[name])
+    known = RAW_TABLES | REPORT_TABLES
+    if name not in known:
+        raise KeyError(f"unknown raw table {name!r}; known: {sorted(known)}")
+    df = spark.read.schema(known[name]).parquet(source_path(location, name))
+    check_files(spark, df.inputFiles(), known[name])
     return df
 
 
 class RawTables:
-    """The seven raw sales tables as lazily read DataFrames.
+    """The raw sales tables as lazily read DataFrames.
 
     A table is listed, checked and opened when it is first asked for, so a
-    result needs only the tables that it reads.
+    result needs only the tables that it reads.  With ``until``, each holds
+    only the rows modified up to then.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location
+    def __init__(self, spark: SparkSession, location: str, until: dt.datetime | None = None):
+        self.spark, self.location, self.until = spark, location, until
+
+    def open(self, name: str) -> DataFrame:
+        rows = load_source(self.spark, name, self.location)
+        return rows if self.until is None else rows.where(F.col("modified_date") <= F.lit(self.until))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "RawTables":
@@ -114,31 +121,35 @@ class RawTables:
 
     @cached_property
     def order_header(self) -> DataFrame:
-        return load_source(self.spark, "sales_order_header", self.location)
+        return self.open("sales_order_header")
 
     @cached_property
     def order_detail(self) -> DataFrame:
-        return load_source(self.spark, "sales_order_detail", self.location)
+        return self.open("sales_order_detail")
 
     @cached_property
     def customer(self) -> DataFrame:
-        return load_source(self.spark, "sales_customer", self.location)
+        return self.open("sales_customer")
 
     @cached_property
     def territory(self) -> DataFrame:
-        return load_source(self.spark, "sales_territory", self.location)
+        return self.open("sales_territory")
 
     @cached_property
     def product(self) -> DataFrame:
-        return load_source(self.spark, "product_master", self.location)
+        return self.open("product_master")
 
     @cached_property
     def subcategory(self) -> DataFrame:
-        return load_source(self.spark, "product_subcategory", self.location)
+        return self.open("product_subcategory")
 
     @cached_property
     def category(self) -> DataFrame:
-        return load_source(self.spark, "product_category", self.location)
+        return self.open("product_category")
+
+    @cached_property
+    def salesperson(self) -> DataFrame:
+        return self.open("sales_person")
 
     def by_name(self) -> dict[str, DataFrame]:
         return {

@@ -110,6 +110,14 @@ CATEGORY = _schema(
     ("modified_date", TS),
 )
 
+SALESPERSON = _schema(
+    ("salesperson_id", T.LongType()),
+    ("territory_id", T.LongType()),
+    ("hire_date", TS),
+    ("sales_quota", MONEY),
+    ("modified_date", TS),
+)
+
 # Raw table name -> declared schema, in the order the sources are documented.
 RAW_TABLES: dict[str, T.StructType] = {
     "sales_order_header": ORDER_HEADER,
@@ -120,3 +128,6 @@ RAW_TABLES: dict[str, T.StructType] = {
     "product_subcategory": SUBCATEGORY,
     "product_category": CATEGORY,
 }
+
+# Tables that only some reports read.
+REPORT_TABLES: dict[str, T.StructType] = {"sales_person": SALESPERSON}

@@ -119,4 +119,5 @@ def publish_table(df: DataFrame, target: str, name: str,
     path = write_version(df, target, name, partition_by)
     mark_published(spark, path)
     back = read_version(spark, path)
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) if f.name in (partition_by or []) else f.name
+                         for f in df.schema.fields])

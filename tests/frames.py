@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-from salesmart.sources.schemas import RAW_TABLES
+from salesmart.sources.schemas import RAW_TABLES, REPORT_TABLES
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB over the raw tables of ``source_dir``."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_TABLES | REPORT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source_dir}/{name}.parquet'")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
