@@ -61,3 +61,13 @@ def test_scans_read_only_needed_columns(spark, tiny):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("comment" not in s and "purchase_order_number" not in s
                            for s in schemas)
+
+
+def test_spread_keys_need_no_union(spark):
+    # A union of two joins is taken for partitioned by order and can fail in the next join.
+    from salesmart.functions.joins import skew_split_left_join
+    orders = spark.range(100).selectExpr("id AS order_id", "if(id < 50, 7, id) AS customer_id")
+    customers = spark.range(60).selectExpr("id AS customer_id", "'Individual' AS customer_type")
+    got = skew_split_left_join(orders, customers, "customer_id", spread_by="order_id")
+    assert "Union" not in plan_text(got)
+    assert got.where("customer_id = 7 AND customer_type IS NOT NULL").count() == 50
