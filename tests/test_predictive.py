@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators import predictive
@@ -38,6 +39,14 @@ def test_churn_scores_every_buyer_once(spark, tiny):
     assert scores.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_churn_is_scored_in_a_session_that_observed_a_result(spark, tiny):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scores = predictive.customer_churn_scoring(SalesModel.from_folder(spark, tiny).sales, AS_OF)
+    assert scores.where(F.col("churn_probability").between(0, 1)).count() == scores.count() > 0
+
+
 def test_forecast_beats_last_month_on_held_out_quarter(spark, small):
     trend = SalesModel.from_folder(spark, small).product_monthly_trend
     cut = dt.date(2024, 9, 30)
