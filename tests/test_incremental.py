@@ -250,3 +250,32 @@ def test_mart_quality_report_covers_every_rule(spark, tiny):
     # Keys the marts promise to be unique are unique.
     assert all(r.failures == 0 for r in rows
                if r.rule == "unique" and r.table_name != "sales_transactions")
+
+
+def test_merge_copies_stored_rows_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    rows = [(i, 1, "first") for i in range(300)]
+    incremental.merge_latest(spark, path, spark.createDataFrame(rows, "id bigint, version int, note string"),
+                             "id", ["version"], "id", 100)
+    newer = spark.createDataFrame([(5, 2, "second"), (7, 0, "older"), (205, None, "undated")],
+                                  "id bigint, version int, note string")
+    stored = spark.read.parquet(path)
+    keys = newer.select("id", incremental.block_of("id", 100).alias(incremental.BLOCK)).localCheckpoint()
+    kept = incremental._kept_rows(stored, keys, keys.select(incremental.BLOCK).distinct(), "id")
+    assert kept.count() == 197
+    assert "Exchange hashpartitioning(id" not in kept._jdf.queryExecution().toString()
+    changed = incremental.merge_latest(spark, path, newer, "id", ["version"], "id", 100)
+    assert [tuple(r) for r in changed.collect()] == [(5, 0)]
+    after = {r["id"]: r["note"] for r in spark.read.parquet(path).collect()}
+    assert after == {i: "second" if i == 5 else "first" for i in range(300)}
+
+
+def test_added_lines_leave_stored_files_alone(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    schema = "order_id bigint, product string"
+    incremental.merge_distinct(spark, path, spark.createDataFrame([(1, "a"), (1, None)], schema), "order_id", 100)
+    before = set(spark.read.parquet(path).inputFiles())
+    incremental.merge_distinct(spark, path, spark.createDataFrame([(1, None), (2, "b")], schema), "order_id", 100)
+    after = spark.read.parquet(path)
+    assert before < set(after.inputFiles())
+    assert sorted((r["order_id"], r["product"] or "") for r in after.collect()) == [(1, ""), (1, "a"), (2, "b")]
