@@ -10,6 +10,8 @@ import io
 import pytest
 
 from salesmart import jobs
+from salesmart.functions.joins import partitions_for
+from salesmart.sources.raw import RawTables
 
 LAZY_JOBS = [
     "clean_customers", "clean_orders", "clean_order_lines", "clean_territories",
@@ -71,3 +73,10 @@ def test_spread_keys_need_no_union(spark):
     got = skew_split_left_join(orders, customers, "customer_id", spread_by="order_id")
     assert "Union" not in plan_text(got)
     assert got.where("customer_id = 7 AND customer_type IS NOT NULL").count() == 50
+
+
+def test_order_lines_are_dealt_by_their_stored_size(spark, small):
+    lines = RawTables.load(spark, small).order_detail
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(lines) == usual
+    assert partitions_for(lines, 10_000) > 2 * partitions_for(lines, 30_000) > 2 * usual
