@@ -80,3 +80,8 @@ def test_order_lines_are_dealt_by_their_stored_size(spark, small):
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(lines) == usual
     assert partitions_for(lines, 10_000) > 2 * partitions_for(lines, 30_000) > 2 * usual
+
+
+def test_product_summary_keeps_no_sets_in_memory(spark, tiny):
+    plan = plan_text(jobs.product_sales_summary(spark, tiny))
+    assert "collect_set" not in plan and "ObjectHashAggregate" not in plan
