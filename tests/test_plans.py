@@ -85,3 +85,8 @@ def test_order_lines_are_dealt_by_their_stored_size(spark, small):
 def test_product_summary_keeps_no_sets_in_memory(spark, tiny):
     plan = plan_text(jobs.product_sales_summary(spark, tiny))
     assert "collect_set" not in plan and "ObjectHashAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["cross_sell_recommendations"])
+def test_results_over_many_marts_join_the_lines_once(spark, tiny, name):
+    assert "sales_order_detail" not in plan_text(getattr(jobs, name)(spark, tiny))
