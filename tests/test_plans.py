@@ -87,6 +87,7 @@ def test_product_summary_keeps_no_sets_in_memory(spark, tiny):
     assert "collect_set" not in plan and "ObjectHashAggregate" not in plan
 
 
-@pytest.mark.parametrize("name", ["cross_mart_revenue_check", "cross_sell_recommendations"])
+@pytest.mark.parametrize("name", ["cross_mart_revenue_check", "mart_quality_report", "sql_assertion_suite",
+                                  "cross_sell_recommendations"])
 def test_results_over_many_marts_join_the_lines_once(spark, tiny, name):
     assert "sales_order_detail" not in plan_text(getattr(jobs, name)(spark, tiny))
