@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
@@ -47,6 +48,32 @@ def test_churn_is_scored_in_a_session_that_observed_a_result(spark, tiny):
     assert scores.where(F.col("churn_probability").between(0, 1)).count() == scores.count() > 0
 
 
+def test_churn_reads_the_sales_lines_once(spark, tiny):
+    sales = SalesModel.from_folder(spark, tiny).sales.localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    scores = predictive.customer_churn_scoring(sales.mapInArrow(counted, sales.schema), AS_OF)
+    assert scores.count() > 0
+    assert read.value == sales.count()
+
+
+def test_customer_features_count_orders_and_products_once(spark):
+    rows = [(1, 10, dt.date(2024, 12, 1), 5, Decimal(4), "Online"), (1, 10, dt.date(2024, 12, 1), 6, None, "Online"),
+            (1, 11, dt.date(2024, 2, 1), 5, Decimal(8), "Offline"), (1, 12, dt.date(2025, 1, 1), 7, Decimal(9), "Online"),
+            (None, 13, dt.date(2024, 1, 1), 7, Decimal(9), "Online")]
+    sales = spark.createDataFrame(rows, "customer_id bigint, order_id bigint, order_date date, product_id bigint, "
+                                        "line_total decimal(19,4), sales_channel string")
+    (got,) = predictive.customer_features(sales, AS_OF).collect()
+    assert tuple(got)[:7] == (1, 30, 334, 2, 12, 6, 2)
+    assert abs(got["online_share"] - 2 / 3) < 1e-12
+    assert (got["orders_last_90_days"], got["orders_last_365_days"]) == (1, 2)
+
+
 def test_forecast_beats_last_month_on_held_out_quarter(spark, small):
     trend = SalesModel.from_folder(spark, small).product_monthly_trend
     cut = dt.date(2024, 9, 30)
