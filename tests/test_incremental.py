@@ -279,3 +279,15 @@ def test_added_lines_leave_stored_files_alone(spark, tmp_path):
     after = spark.read.parquet(path)
     assert before < set(after.inputFiles())
     assert sorted((r["order_id"], r["product"] or "") for r in after.collect()) == [(1, ""), (1, "a"), (2, "b")]
+
+
+def test_first_rows_of_a_table_are_stored_as_they_are_dealt(spark, tmp_path, monkeypatch):
+    hints = []
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *by: hints.append(name) or hint(df, name, *by))
+    rows = spark.range(1000).selectExpr("id % 500 AS id", "id AS version")
+    incremental.merge_latest(spark, str(tmp_path / "orders"), rows, "id", ["version"], "id", 100)
+    incremental.merge_distinct(spark, str(tmp_path / "lines"), rows.unionAll(rows), "id", 100)
+    assert "rebalance" not in hints
+    assert spark.read.parquet(str(tmp_path / "orders")).agg(F.count("id"), F.min("version")).first()[:] == (500, 500)
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == 1000
