@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from pathlib import Path
 
@@ -281,6 +282,25 @@ def test_added_lines_leave_stored_files_alone(spark, tmp_path):
     assert sorted((r["order_id"], r["product"] or "") for r in after.collect()) == [(1, ""), (1, "a"), (2, "b")]
 
 
+def test_rebuilt_orders_are_shuffled_by_order_only(spark, tiny, monkeypatch):
+    state = incremental.FactState(spark, _scratch(), block_size=100)
+    raw = RawTables.load(spark, tiny)
+    plans = []
+    replace = incremental.replace_rows
+
+    def noted(spark, path, keys, key, rows):
+        plans.append(rows._jdf.queryExecution().toString())
+        replace(spark, path, keys, key, rows)
+
+    monkeypatch.setattr(incremental, "replace_rows", noted)
+    monkeypatch.setattr(incremental, "BROADCAST_MAX_ROWS", 10)  # far fewer than the touched orders
+    state.apply(headers=raw.order_header, lines=raw.order_detail, customers=raw.customer,
+                territories=raw.territory, products=raw.product)
+    full = jobs.enrich_sales(spark, tiny)
+    assert_same_rows(_rows(state.fact()), _rows(full), full.columns)
+    assert len(plans) == 1 and not re.search(r"hashpartitioning\(_block#\w+, order_id", plans[0])
+
+
 def test_first_rows_of_a_table_are_stored_as_they_are_dealt(spark, tmp_path, monkeypatch):
     hints = []
     hint = type(spark.range(1)).hint
